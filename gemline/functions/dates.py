@@ -51,4 +51,4 @@ def day_bounds(ts: Column | str, start, end) -> Column:
 def parse_yyyymmdd(text: Column | str) -> Column:
     """Date from 8-character ``yyyymmdd`` text; anything else gives null."""
     t = _col(text)
-    return F.when(F.length(t) == 8, F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(F.length(t) == 8, F.try_to_date(t, "yyyyMMdd"))
