@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -70,3 +71,45 @@ def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], n
     # at most one row per task and group; adaptive execution broadcasts it once its measured size is small
     out = local.join(offsets, ["_part", *group])
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_part", "_local", "_offset")
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str, distinct: bool = False) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over all rows strictly before each row in ``order``.
+
+    With ``distinct`` rows repeating an ``order`` value are kept once; the
+    range partitioning already places them together, so this adds no shuffle.
+
+    A prefix scan without a one-task window: rows are range-partitioned and
+    sorted on ``order``; each task scans its own slice (numpy, vectorised),
+    and a table of one maximum per task gives every slice the maximum of the
+    slices before it.  Null for the first row.
+    """
+    import pandas as pd
+
+    ranged = df.repartitionByRange(F.col(order))
+    if distinct:
+        ranged = ranged.dropDuplicates([order])
+    ranged = ranged.sortWithinPartitions(order).withColumn("_part", F.spark_partition_id())
+    out_schema = StructType([*ranged.schema.fields, StructField(name + "_local", df.schema[value].dataType, True)])
+
+    def scan(batches):
+        carry = {}
+        for pdf in batches:
+            for part, g in pdf.groupby("_part", sort=False):
+                before = g[value].cummax().shift(1)
+                top = g[value].max()
+                if part in carry:
+                    before = before.where(before >= carry[part], carry[part])
+                    top = carry[part] if pd.isna(top) else max(top, carry[part])
+                if pd.notna(top):
+                    carry[part] = top
+                yield g.assign(**{name + "_local": before})
+
+    local = ranged.mapInPandas(scan, out_schema)
+    maxima = ranged.groupBy("_part").agg(F.max(value).alias("_part_max"))
+    # one row per task; the frame runs over at most spark.sql.shuffle.partitions rows
+    prev_w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.select("_part", F.max("_part_max").over(prev_w).alias("_before"))
+    return (local.join(offsets, "_part", "left")
+            .withColumn(name, F.greatest(F.col(name + "_local"), F.col("_before")))
+            .drop("_part", name + "_local", "_before"))

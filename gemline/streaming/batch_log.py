@@ -1,0 +1,63 @@
+"""Exactly-once outputs of a ``foreachBatch`` sink on plain Parquet, without deleting anything.
+
+Every write of micro-batch ``n`` is tagged with the batch id and a fresh
+attempt id, and appended; after all outputs of the batch are written, one
+row ``(batch, attempt)`` is appended to ``_commits``.  Readers keep, per
+batch, only the first committed attempt.  A batch that Spark replays after a
+failure (its outputs may be half written) therefore never shows twice, and a
+batch already committed is skipped.  The commit table holds one row per
+batch, far smaller than the data it guards.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMITS = "_commits"
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _path(self, name: str) -> str:
+        return os.path.join(self.root, name)
+
+    def _exists(self, name: str) -> bool:
+        path = self._path(name)
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return fs.exists(jvm_path)
+
+    def committed(self) -> DataFrame:
+        """``(_batch, _attempt)``: the first committed attempt of every batch."""
+        if not self._exists(COMMITS):
+            return self.spark.createDataFrame([], "_batch bigint, _attempt string")
+        return self.spark.read.parquet(self._path(COMMITS)).groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self.committed().filter(F.col("_batch") == F.lit(batch_id)).limit(1).count() > 0
+
+    def write(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
+        attempt = uuid.uuid4().hex
+        for name, df in outputs.items():
+            (df.withColumn("_batch", F.lit(batch_id).cast("bigint")).withColumn("_attempt", F.lit(attempt))
+             .write.mode("append").parquet(self._path(name)))
+        commit = self.spark.createDataFrame([(int(batch_id), attempt)], "_batch bigint, _attempt string")
+        commit.coalesce(1).write.mode("append").parquet(self._path(COMMITS))
+
+    def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
+        """Committed rows of output ``name``, optionally only of batches before ``before``."""
+        if not self._exists(name):
+            return self.spark.createDataFrame([], schema)
+        commits = self.committed()
+        data = self.spark.read.parquet(self._path(name))
+        if before is not None:
+            commits = commits.filter(F.col("_batch") < F.lit(before))
+            data = data.filter(F.col("_batch") < F.lit(before))
+        return data.join(commits, ["_batch", "_attempt"], "left_semi").drop("_attempt")
