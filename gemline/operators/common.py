@@ -113,3 +113,22 @@ def running_max_before(df: DataFrame, order: str, value: str, name: str, distinc
     return (local.join(offsets, "_part", "left")
             .withColumn(name, F.greatest(F.col(name + "_local"), F.col("_before")))
             .drop("_part", name + "_local", "_before"))
+
+
+def name_lookup(df: DataFrame, names: DataFrame, id_col: str, name_col: str = "nme",
+                names_id: str = "nme_idn") -> DataFrame:
+    """Add ``name_col``: the display name of ``id_col`` from ``names(names_id, name_col)``, null when unknown.
+
+    The name table grows with the buyers, so it is an ordinary left join;
+    adaptive execution broadcasts it when its measured size is small.
+    """
+    n = names.select(F.col(names_id).alias("_nid"), F.col(name_col).alias("_nme")).dropDuplicates(["_nid"])
+    return (df.join(n, F.col(id_col) == F.col("_nid"), "left")
+            .withColumn(name_col, F.col("_nme")).drop("_nid", "_nme"))
+
+
+def outcome_counts(outcomes: DataFrame, keys: Sequence[str], ok: str = "ok") -> DataFrame:
+    """Total, succeeded and failed item counts per ``keys`` (a null outcome is a failure)."""
+    good = F.coalesce(F.col(ok), F.lit(False))
+    return outcomes.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"), F.count_if(good).alias("succeeded"),
+                                       F.count_if(~good).alias("failed"))

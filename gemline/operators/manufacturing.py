@@ -35,8 +35,9 @@ def rough_weight_once(ranked: DataFrame) -> DataFrame:
     first = F.col("cstm_nmbr") == 1
     own_parent = F.coalesce(F.col("parent_pckt_id") == F.col("pckt_id"), F.lit(False))
     count_kept = first & (F.col("attr_id").isNull() | own_parent)
-    return (ranked.withColumn("rgh_cnt", F.when(count_kept, F.col("rgh_cnt")).otherwise(F.lit(0)))
-            .withColumn("rgh_wt", F.when(first, F.col("rgh_wt")).otherwise(F.lit(0))))
+    types = dict(ranked.dtypes)
+    return (ranked.withColumn("rgh_cnt", F.when(count_kept, F.col("rgh_cnt")).otherwise(F.lit(0)).cast(types["rgh_cnt"]))
+            .withColumn("rgh_wt", F.when(first, F.col("rgh_wt")).otherwise(F.lit(0)).cast(types["rgh_wt"])))
 
 
 def retire_duplicate_lots(plans: DataFrame) -> DataFrame:

@@ -92,10 +92,9 @@ def media_reconcile(urls: DataFrame, objects: DataFrame) -> DataFrame:
     'N' (also when the kind has no template).  Output: one patch bag per
     stone, ready for ``attr_patch``, plus the count of objects found.
     """
-    o = objects.select("host", F.col("key").alias("_key")).distinct().withColumn("_found", F.lit(True))
+    o = objects.select("host", F.col("key").alias("_obj")).distinct().withColumn("_found", F.lit(True))
     object_key = F.regexp_replace(F.col("url"), r"^[a-z]+://[^/]+/", "")
-    j = urls.withColumn("_obj", object_key).join(o, (F.col("host") == o.host) & (F.col("_obj") == o._key), "left") \
-        .drop(o.host)
+    j = urls.withColumn("_obj", object_key).join(o, ["host", "_obj"], "left")
     value = F.when(F.coalesce(F.col("_found"), F.lit(False)), F.col("path")).otherwise(F.lit("N"))
     return j.groupBy("stock_idn").agg(
         F.map_from_entries(F.collect_list(F.struct("kind", value.alias("v")))).alias("patch"),
@@ -119,3 +118,26 @@ def media_purge_manifest(urls: DataFrame, objects: DataFrame) -> DataFrame:
     o = objects.select("host", "key", F.concat_ws("/", F.slice(F.split("key", "/"), 1, 2)).alias("_prefix"))
     listed = prefixed.join(o, ["host", "_prefix"]).select("stock_idn", "host", "key")
     return listed.unionByName(single).distinct()
+
+
+PRIVATE_GROUP = "pri"
+TRANSFER_GROUPS = ("cs", "mkt", "lab")
+PRIVATE_EXCLUDED_STATUSES = ("MX_AV", "PCHK", "PLAN_CHK", "PROINV", "MKSL1")
+
+
+def media_missing_by_transfer(stock: DataFrame, statuses: DataFrame, co, as_of=None, days: int = 0,
+                              groups: Sequence[str] = TRANSFER_GROUPS, keys: Sequence[str] = MEDIA_KEYS) -> DataFrame:
+    """Distinct union: stones missing media by transfer date in ``groups``, and private-group stones
+    missing media at any date outside the excluded statuses.  Output ``(stock_idn, co_idn, status, vnm)``.
+    """
+    cols = ["stock_idn", "co_idn", "status", bag_value("attr", "vnm").alias("vnm")]
+    by_date = media_missing(stock, statuses, co, groups, "trf_dte", as_of, days, keys).select(*cols)
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | _misses_media(k)
+    pri = F.broadcast(statuses.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1)
+                                      & (F.col("bi_group") == PRIVATE_GROUP)
+                                      & ~F.col("status").isin(*PRIVATE_EXCLUDED_STATUSES)).select("status").distinct())
+    private = stock.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1) & (F.col("stock_type") == "NR")
+                           & missing).join(pri, "status", "left_semi").select(*cols)
+    return by_date.unionByName(private).distinct()

@@ -68,3 +68,8 @@ SELECT co_idn, currency, poll_id, rate, ts AS valid_from,
        lead(ts) OVER (PARTITION BY co_idn, currency ORDER BY ts, poll_id) AS valid_to,
        CASE WHEN lead(ts) OVER (PARTITION BY co_idn, currency ORDER BY ts, poll_id) IS NULL THEN 1 ELSE 0 END AS stt
 FROM walk WHERE outcome = 'accepted'"""
+
+
+def current_fx_rate(spark: SparkSession, root: str, co=1, currency: str = "INR") -> DataFrame:
+    """The active, open-ended rate of ``currency`` for tenant ``co`` after reading every quote."""
+    return ops.current_fx_rate(ops.fx_history(Tables(spark, root).fx_quotes), co, currency)

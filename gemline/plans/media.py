@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gemline.operators import media as ops
@@ -39,3 +41,41 @@ def media_retention_candidates_sql(co=DEFAULT_TENANT, as_of=None, from_days: int
         f"sal BETWEEN CAST(TIMESTAMP '{as_of}' AS DATE) - {int(to_days)} "
         f"AND CAST(TIMESTAMP '{as_of}' AS DATE) - {int(from_days)}")
     return render(MEDIA_RETENTION_CANDIDATES_SQL, co=int(co), kinds=kinds, range=rng)
+
+
+def media_audit(stock: DataFrame, statuses: DataFrame, templates: DataFrame, objects: DataFrame, co, groups,
+                date_key: str = "recpt_dt", as_of=None, days: int = 0, user: str = "MEDIA",
+                keys=ops.MEDIA_KEYS) -> tuple[DataFrame, DataFrame]:
+    """The media check: candidates missing media are rechecked for every kind against the object listing.
+
+    Returns the next version of ``stock`` (each candidate's media keys set to
+    the found path or 'N') and the count of objects found per stone.
+    """
+    from gemline.operators.attributes import attr_patch
+
+    candidates = ops.media_missing(stock, statuses, co, groups, date_key, as_of, days, keys)
+    found = ops.media_reconcile(ops.media_urls(candidates, templates, keys), objects)
+    stamp = as_of if as_of is not None else dt.datetime.now()
+    return attr_patch(stock, found.select("stock_idn", "patch"), stamp, user), found.select("stock_idn",
+                                                                                            "assets_found")
+
+
+def media_purge(stock: DataFrame, templates: DataFrame, objects: DataFrame, co, as_of=None, from_days: int = 0,
+                to_days: int = 0, user: str = "MEDIA", keys=ops.MEDIA_KEYS) -> tuple[DataFrame, DataFrame]:
+    """The media purge: object keys to delete for sold stones, and the stock with their media keys set to 'N'.
+
+    Only the kinds a stone still holds are purged and reset.
+    """
+    from pyspark.sql import functions as F
+
+    from gemline.operators.attributes import attr_patch
+
+    cands = ops.media_retention_candidates(stock, co, as_of, from_days, to_days, keys)
+    stones = stock.join(cands.select("stock_idn", "kinds"), "stock_idn", "left_semi")
+    urls = ops.media_urls(stones, templates, keys).join(
+        cands.select("stock_idn", F.explode("kinds").alias("kind")), ["stock_idn", "kind"], "left_semi")
+    manifest = ops.media_purge_manifest(urls, objects)
+    reset = cands.select("stock_idn", F.map_from_arrays(
+        "kinds", F.transform("kinds", lambda _: F.lit("N"))).alias("patch"))
+    stamp = as_of if as_of is not None else dt.datetime.now()
+    return manifest, attr_patch(stock, reset, stamp, user)
