@@ -115,8 +115,10 @@ def decode_attributes(df: DataFrame, attr_def: DataFrame, attr_code: DataFrame,
     number = F.when(digits.isNull(), F.col("value")).otherwise(fixed)
     shown = (F.when(F.col("kind") == "c", F.when(passthrough, F.col("value")).otherwise(label))
              .when(F.col("kind") == "d", F.coalesce(
-                 F.date_format(F.coalesce(F.try_to_date(F.col("value"), "yyyyMMdd"),
-                                          F.try_to_date(F.col("value"))), "dd-MMM-yyyy"), F.col("value")))
+                 F.date_format(F.coalesce(
+                     F.when(F.length("value") == 8, F.try_to_date(F.col("value"), "yyyyMMdd")),
+                     F.when(F.col("value").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(F.col("value")))),
+                     "dd-MMM-yyyy"), F.col("value")))
              .when(F.col("kind") == "n", F.when(F.col("value") == "", F.col("value")).otherwise(number))
              .otherwise(F.col("value")))
     decoded = j.select(key, "attr", shown.alias("shown"))

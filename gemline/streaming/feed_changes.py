@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +68,15 @@ def route_batch(log: BatchLog, batch: DataFrame, batch_id: int, lateness_minutes
     watermark = F.col("_seen") - F.make_dt_interval(mins=F.lit(int(lateness_minutes)))
     scanned = scanned.withColumn("watermark", watermark).withColumn(
         "_late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)))
-    late = scanned.filter("_late").select("change_id", "co_idn", "pkt_code", "ts", "watermark")
-    kept = scanned.filter(~F.col("_late"))
-    mark = batch.agg(F.max("ts").alias("max_ts"))
-    log.write(batch_id, {"partials": _partials(kept, listed), "late": late, "marks": mark})
+    # three outputs read the scanned batch; keep it instead of scanning the files three times
+    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        late = scanned.filter("_late").select("change_id", "co_idn", "pkt_code", "ts", "watermark")
+        kept = scanned.filter(~F.col("_late"))
+        mark = scanned.agg(F.max("ts").alias("max_ts"))
+        log.write(batch_id, {"partials": _partials(kept, listed), "late": late, "marks": mark})
+    finally:
+        scanned.unpersist()
 
 
 def run(spark: SparkSession, changes_path: str, out_dir: str, lateness_minutes: int = DEFAULT_LATENESS_MINUTES,
