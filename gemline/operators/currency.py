@@ -149,3 +149,47 @@ def invoice_dual_currency(items: DataFrame, start=None, end=None) -> DataFrame:
                     .otherwise(F.col("rate")).cast(DecimalType(14, 2)).alias("fe"),
                     F.when(rs, F.col("rate")).otherwise(trunc_to(F.col("rate") * F.col("bank_rate"), 2))
                     .cast(DecimalType(14, 2)).alias("rs"))
+
+
+def apply_invoice_rates(stock: DataFrame, rates: DataFrame, as_of, user: str = "SYNC", latest: bool = False
+                        ) -> DataFrame:
+    """Write each stone's invoice date, number and two-currency rates into its bag, as ``user``.
+
+    ``rates`` is the output of ``invoice_dual_currency``; a stone with
+    several invoice items takes the earliest date, then the lowest invoice
+    number (``latest`` takes the newest).  The choice is an aggregate with a
+    map-side step, so a stone sold many times never gathers in one task.
+    Stones match on ``pkt_code = mstk_idn``, for every tenant.
+    """
+    from gemline.operators.attributes import attr_patch
+
+    order = F.struct("inv_date", "inv_no")
+    pick = F.max_by if latest else F.min_by
+    per_stone = rates.groupBy(F.col("mstk_idn").cast("string").alias("pkt_code")).agg(
+        pick(F.struct("inv_date", "inv_no", "rs", "fe"), order).alias("r"))
+    patch = per_stone.select("pkt_code", F.create_map(
+        F.lit("acc_inv_date"), F.date_format("r.inv_date", "yyyyMMdd"), F.lit("acc_inv_no"), F.col("r.inv_no"),
+        F.lit("acc_per_rs"), F.col("r.rs").cast("string"), F.lit("acc_per_fe"), F.col("r.fe").cast("string"))
+        .alias("patch"))
+    keyed = stock.select("stock_idn", "pkt_code").join(patch, "pkt_code")
+    return attr_patch(stock, keyed.select("stock_idn", "patch"), as_of, user)
+
+
+def rates_from_pages(pages: DataFrame, start_marker: str, end_marker: str) -> DataFrame:
+    """A rate per poll from saved rate pages: the text after the first ``start_marker`` and before
+    ``end_marker``, cut to 2 decimals; the page of lowest ``priority`` with a usable (positive) number wins.
+
+    ``pages(poll_id, co_idn, currency, priority, page)``; polls whose pages
+    give no usable number come out with a null rate.
+    """
+    at = F.instr(F.col("page"), start_marker)
+    after = F.col("page").substr(at + F.lit(len(start_marker)), F.lit(1 << 30))
+    text = F.trim(F.substring_index(after, end_marker, 1))
+    found = F.when(at > 0, text)
+    num = F.regexp_extract(found, r"^-?[0-9]+(\.[0-9]+)?", 0)
+    value = trunc_to(F.nullif(num, F.lit("")).try_cast(DecimalType(20, 6)), 2).cast(DecimalType(10, 2))
+    usable = pages.select("poll_id", "co_idn", "currency", "priority", value.alias("rate"))
+    best = usable.filter(F.col("rate") > 0).groupBy("poll_id").agg(F.min_by("rate", "priority").alias("rate"),
+                                                                  F.min("priority").alias("page_used"))
+    polls = pages.select("poll_id", "co_idn", "currency").dropDuplicates(["poll_id"])
+    return polls.join(best, "poll_id", "left")

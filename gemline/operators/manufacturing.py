@@ -62,3 +62,89 @@ def retire_stocked_plans(plans: DataFrame, stock: DataFrame, co, packet: str = "
     j = plans.join(codes, F.col(packet).cast("string") == F.col("_code"), "left")
     retire = (F.col("stt") == 1) & F.coalesce(F.col("_stocked"), F.lit(False))
     return j.withColumn("stt", F.when(retire, F.lit(0)).otherwise(F.col("stt"))).select(*plans.columns)
+
+
+def parent_packet(packets: DataFrame) -> DataFrame:
+    """Add ``parent_pckt_id``: the packet of the same lot whose number is this packet's assortment number.
+
+    Null when none matches; several matches raise an error.  The lookup side
+    is an aggregate per lot and number, so a lot never gathers in one task.
+    """
+    by_number = packets.groupBy(F.col("lot_id").alias("_lot"), F.col("pckt_nmbr").alias("_nmbr")).agg(
+        F.min("pckt_id").alias("_parent"), F.count(F.lit(1)).alias("_n"))
+    j = packets.join(by_number, (F.col("lot_id") == F.col("_lot")) & (F.col("asrt_pckt_nmbr") == F.col("_nmbr")),
+                     "left")
+    parent = F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("several parents for packet "),
+                                                            F.col("pckt_id").cast("string")))) \
+        .otherwise(F.col("_parent"))
+    return j.withColumn("parent_pckt_id", parent.cast("bigint")).drop("_lot", "_nmbr", "_parent", "_n")
+
+
+def flow_manager_lookup(packets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``prfn_nm``: the lowest manager name of the open flow-manager rules for factory, unit and flow type."""
+    keys = ["factory", "unit", "flow_type"]
+    open_rules = rules.filter((F.col("rule_type") == "GM_FLW_MGR") & F.col("end_dt").isNull()) \
+        .groupBy(*keys).agg(F.min("prfn_nm").alias("prfn_nm"))
+    return packets.join(open_rules, keys, "left")
+
+
+def size_bands(plans: DataFrame, bands: DataFrame, co, as_of=None) -> DataFrame:
+    """Add ``sz`` and ``gsz`` codes to the day's plan rows from ``crtwt``; 0 when no band holds it.
+
+    ``bands(co_idn, kind, lo, hi, code)`` are closed, non-overlapping ranges
+    per tenant and kind - configuration of a few hundred rows - joined on
+    tenant and kind with the range as a condition.
+    """
+    rows = plans.filter(F.col("co_idn") == F.lit(co))
+    if as_of is not None:
+        rows = rows.filter(F.to_date("created_ts") == F.lit(as_of).cast("timestamp_ntz").cast("date"))
+    out = rows
+    for kind in ("sz", "gsz"):
+        b = bands.filter(F.col("kind") == kind).select(F.col("co_idn").alias("_co"), F.col("lo").alias("_lo"),
+                                                       F.col("hi").alias("_hi"), F.col("code").alias(kind))
+        out = out.join(F.broadcast(b), (F.col("co_idn") == F.col("_co"))
+                       & F.col("crtwt").between(F.col("_lo"), F.col("_hi")), "left") \
+            .withColumn(kind, F.coalesce(F.col(kind), F.lit(0))).drop("_co", "_lo", "_hi")
+    return out
+
+
+SNAPSHOT_PLAN_COLUMNS = ("pckt_id", "pln_id", "pln_sqnc_nmbr", "attr_id", "rgh_cnt", "rgh_wt", "prcs_cd", "fnct_cd",
+                         "next_prcs_cd", "next_fnct_cd", "block")
+
+
+def plan_snapshot(packets: DataFrame, classes: DataFrame, plans: DataFrame, finals: DataFrame, eav: DataFrame,
+                  rules: DataFrame) -> DataFrame:
+    """The manufacturing plan snapshot: active packets with their chosen final plan's ranked rows.
+
+    Packets with ``actv_flg = 'Y'`` outside ``RE`` stages, left-joined to
+    their ``GM`` class and to every row of the plan ``latest_final_plan``
+    picks; then parent, flow manager, rank, rough weight once and the folded
+    attribute bag with ``lot``, ``rough_cts``, ``prcs_cd`` and ``fnct_cd``
+    laid over it.  Process and function fall back to the next ones.  The
+    packet number shown is ``ref_nmbr``; a null plan value becomes 0 and a
+    null manager or block ''.  Every join is on the packet (or plan) id.
+    """
+    from gemline.functions.bags import bag_merge
+    from gemline.operators.attributes import attrs_to_map
+
+    live = packets.filter((F.col("actv_flg") == "Y") & ~F.coalesce(F.col("stage").startswith("RE"), F.lit(False)))
+    live = flow_manager_lookup(parent_packet(live), rules)
+    gm = classes.filter(F.col("class_type") == "GM").select("pckt_id", F.col("class_cd").alias("gm_class"))
+    chosen = latest_final_plan(finals).select("pckt_id", "pln_id")
+    rows = plans.select(*SNAPSHOT_PLAN_COLUMNS).join(chosen, ["pckt_id", "pln_id"], "left_semi")
+    j = live.join(gm, "pckt_id", "left").join(rows, "pckt_id", "left")
+    ranked = rough_weight_once(plan_rank(j))
+    bags = attrs_to_map(eav, ["pckt_id", "pln_id"])
+    j = ranked.join(bags, ["pckt_id", "pln_id"], "left")
+    entries = [("lot", F.col("lot_id").cast("string")), ("rough_cts", F.col("rgh_wt").cast("string")),
+               ("prcs_cd", F.coalesce("prcs_cd", "next_prcs_cd")), ("fnct_cd", F.coalesce("fnct_cd", "next_fnct_cd"))]
+    overlay = F.map_from_entries(F.filter(F.array(*[F.struct(F.lit(k).alias("k"), v.alias("v")) for k, v in entries]),
+                                          lambda e: e["v"].isNotNull()))
+    bag = bag_merge(F.coalesce(F.col("attr"), F.create_map().cast("map<string,string>")), overlay)
+    return j.select(
+        "pckt_id", F.col("ref_nmbr").alias("pckt_nmbr"), "lot_id", "parent_pckt_id", "gm_class",
+        F.coalesce("pln_id", F.lit(0)).cast("bigint").alias("pln_id"),
+        F.coalesce("pln_sqnc_nmbr", F.lit(0)).alias("pln_sqnc_nmbr"), "cstm_nmbr",
+        F.coalesce("rgh_cnt", F.lit(0)).alias("rgh_cnt"), F.coalesce("rgh_wt", F.lit(0)).cast("decimal(12,3)")
+        .alias("rgh_wt"), F.coalesce("prfn_nm", F.lit("")).alias("prfn_nm"), F.coalesce("block", F.lit(""))
+        .alias("block"), bag.alias("attr"))
