@@ -148,3 +148,40 @@ def plan_snapshot(packets: DataFrame, classes: DataFrame, plans: DataFrame, fina
         F.coalesce("rgh_cnt", F.lit(0)).alias("rgh_cnt"), F.coalesce("rgh_wt", F.lit(0)).cast("decimal(12,3)")
         .alias("rgh_wt"), F.coalesce("prfn_nm", F.lit("")).alias("prfn_nm"), F.coalesce("block", F.lit(""))
         .alias("block"), bag.alias("attr"))
+
+
+FIRST_CHECK_TYPES = ("AS", "MCK")
+
+
+def first_check_plans(packets: DataFrame, issues: DataFrame, plans: DataFrame, finals: DataFrame,
+                      employees: DataFrame, as_of, from_days: int, to_days: int) -> DataFrame:
+    """Rough packets whose first first-check issue came back 'OK' within ``[as_of - from_days, as_of - to_days]``.
+
+    The first issue is the lowest serial among ``AS``/``MCK`` issues
+    returned 'OK', found before the date filter.  Each is joined to its
+    final plan's rows, its parent and the parent's reference number, and to
+    the issue one serial lower with that issue's employee (a self-join on
+    ``trns_srno - 1``, so a gap in serials finds nothing).  Only a packet
+    that is its own parent keeps its rough carats; the stage is 'MKB'.
+    """
+    ok = issues.filter(F.col("issue_type").isin(*FIRST_CHECK_TYPES) & (F.col("rtn_status") == "OK"))
+    first = ok.groupBy("pckt_id").agg(F.min("trns_srno").alias("trns_srno"))
+    first = first.join(ok.select("pckt_id", "trns_srno", "returned_ts"), ["pckt_id", "trns_srno"]) \
+        .groupBy("pckt_id", "trns_srno").agg(F.min("returned_ts").alias("returned_ts"))
+    today = F.lit(as_of).cast("timestamp_ntz").cast("date")
+    first = first.filter(F.to_date("returned_ts").between(F.date_sub(today, int(from_days)),
+                                                          F.date_sub(today, int(to_days))))
+    prev = issues.select("pckt_id", (F.col("trns_srno") + 1).alias("trns_srno"), F.col("emp_idn").alias("prev_emp_idn"),
+                         F.col("trns_srno").alias("prev_srno"))
+    emp = employees.select(F.col("emp_idn").alias("prev_emp_idn"), F.col("emp_nm").alias("prev_emp_nm"))
+    fam = parent_packet(packets).select("pckt_id", "ref_nmbr", "parent_pckt_id")
+    parents = packets.select(F.col("pckt_id").alias("parent_pckt_id"), F.col("ref_nmbr").alias("parent_ref_nmbr"))
+    chosen = latest_final_plan(finals).select("pckt_id", "pln_id")
+    rows = plans.select("pckt_id", "pln_id", "pln_sqnc_nmbr", "rgh_wt").join(chosen, ["pckt_id", "pln_id"], "left_semi")
+    j = (first.join(rows, "pckt_id").join(fam, "pckt_id").join(parents, "parent_pckt_id")
+         .join(prev, ["pckt_id", "trns_srno"]).join(emp, "prev_emp_idn"))
+    own = F.coalesce(F.col("parent_pckt_id") == F.col("pckt_id"), F.lit(False))
+    return j.select("pckt_id", "ref_nmbr", "parent_pckt_id", "parent_ref_nmbr", "pln_id", "pln_sqnc_nmbr",
+                    "trns_srno", "returned_ts", "prev_srno", "prev_emp_idn", "prev_emp_nm",
+                    F.when(own, F.col("rgh_wt")).otherwise(F.lit(0)).cast("decimal(12,3)").alias("rgh_wt"),
+                    F.lit("MKB").alias("stage"))
