@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gemline.functions.dates import as_date
 from gemline.operators import sales as ops
+from gemline.runtime import cut_lineage
 from gemline.sources.tables import Tables
 from gemline.sql import period_params, render, tenant_condition
 
@@ -120,6 +121,8 @@ def sales_summary_report(spark: SparkSession, root: str, co=None, as_of=None, da
     start, end = report_period(as_of, days)
     keys = ("co_idn",)
     facts = ops.stone_facts(h, ln, s, p, co, start, end, ops.ALL_SALE_PROCESSES, keys=("emp_idn",))
+    # six sections read the fold; written once to the shared checkpoint folder, the lines are scanned once
+    facts = cut_lineage(facts, spark)
     tenants = p.filter(ops.tenant_filter("co_idn", co)).select("co_idn").distinct()
     sold = ops.summary_with_total(ops.sold_by_shape_from_facts(facts, keys), ops.parcel_sold_from_facts(facts, keys),
                                   keys, tenants).withColumn("section", F.lit("sold"))
