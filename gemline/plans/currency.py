@@ -73,3 +73,15 @@ FROM walk WHERE outcome = 'accepted'"""
 def current_fx_rate(spark: SparkSession, root: str, co=1, currency: str = "INR") -> DataFrame:
     """The active, open-ended rate of ``currency`` for tenant ``co`` after reading every quote."""
     return ops.current_fx_rate(ops.fx_history(Tables(spark, root).fx_quotes), co, currency)
+
+
+RATE_ALERTS_SQL = "SELECT * FROM (" + FX_GUARD_SQL + ") WHERE outcome IN ('rejected', 'missing')"
+
+CURRENT_FX_RATE_SQL = "SELECT * FROM (" + EXCHANGE_RATE_UPDATE_SQL + """)
+WHERE co_idn = $co AND currency = '$currency' AND stt = 1 AND valid_to IS NULL"""
+
+
+def current_fx_rate_sql(co=1, currency: str = "INR") -> str:
+    from gemline.sql import render
+
+    return render(CURRENT_FX_RATE_SQL, co=int(co), currency=currency)
