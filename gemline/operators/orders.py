@@ -150,7 +150,14 @@ def return_packets(requests: DataFrame, stock: DataFrame, lines: DataFrame, head
 
 def approve_packets(requests: DataFrame, stock: DataFrame, offers: DataFrame, terms: DataFrame,
                     last_inv_id: DataFrame, as_of) -> dict[str, DataFrame]:
-    """The approval job: terms, availability, invalid ids, quotes and invoices, with one outcome per request."""
+    """The approval job: terms, availability, invalid ids, quotes and invoices, with one outcome per request.
+
+    Requests feed five steps; they are written once to the shared checkpoint
+    folder so their source is read once.
+    """
+    from gemline.runtime import cut_lineage
+
+    requests = cut_lineage(requests, requests.sparkSession)
     dflt = default_terms(requests, terms)
     ok = requests.join(dflt.filter(F.col("reason").isNull()).select("req_id"), "req_id", "left_semi")
     avail = available_packets(stock, ok)
