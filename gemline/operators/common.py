@@ -4,13 +4,61 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-def _cols(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+LOOKUP_MAX_ROWS = 200_000  # lookup sides are a few narrow columns, so this stays well under executor memory
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows.
+
+    The count runs over ``limit(max_rows + 1)``, so a large table stops the
+    scan early instead of being read whole.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint once its row count is checked, else unchanged.
+
+    Lookup and configuration tables (processes, dictionaries, templates,
+    accounts) are small by nature, but a hint would broadcast them whatever
+    their size.  Beyond the bound the join is left to the planner and
+    adaptive execution, which shuffle both sides.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def range_join(left: DataFrame, ranges: DataFrame, keys: Sequence[str], value: str, lo: str, hi: str,
+               how: str = "left", max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Join ``left`` to the ``ranges`` rows with equal ``keys`` whose ``[lo, hi]`` holds ``left[value]``.
+
+    ``ranges`` must not share column names with ``left`` other than ``keys``.
+    A small range table is broadcast, so each task tests its rows against
+    all ranges of the key.  A large one is cut into unit buckets
+    ``floor(lo) .. floor(hi)`` and joined on keys and bucket, with the range
+    test as the join condition: an equi-join that shuffles on the bucket
+    instead of putting every row of a key into one nested loop.  Buckets
+    suit ranges a few units wide, such as carat bands.
+    """
+    cond_cols = [F.col(f"_r_{k}") for k in keys]
+    r = ranges.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in ranges.columns if c not in keys])
+    in_range = F.col(value).between(F.col(lo), F.col(hi))
+    if fits_broadcast(r, max_rows):
+        cond = in_range
+        for k, c in zip(keys, cond_cols):
+            cond = cond & (F.col(k) == c)
+        return left.join(F.broadcast(r), cond, how).drop(*[f"_r_{k}" for k in keys])
+    bucketed = r.filter(F.col(lo) <= F.col(hi)).withColumn(
+        "_r_bucket", F.explode(F.sequence(F.floor(lo).cast("bigint"), F.floor(hi).cast("bigint"))))
+    l = left.withColumn("_l_bucket", F.floor(F.col(value)).cast("bigint"))
+    cond = in_range & (F.col("_l_bucket") == F.col("_r_bucket"))
+    for k, c in zip(keys, cond_cols):
+        cond = cond & (F.col(k) == c)
+    return l.join(bucketed, cond, how).drop("_l_bucket", "_r_bucket", *[f"_r_{k}" for k in keys])
 
 
 def active_rows(df: DataFrame, co, **filters) -> DataFrame:
@@ -41,10 +89,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
-def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key under ``order`` (a ``LIMIT 1`` per key, for all keys at once)."""
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
+                      ) -> DataFrame:
+    """The first row of each key under ``order`` (a ``LIMIT 1`` per key, for all keys at once).
+
+    Ascending order puts nulls first, descending puts them last.  The pick is
+    ``min_by``/``max_by`` over a struct of the whole row, an aggregate with a
+    map-side step, so a key holding a third of all rows is reduced in every
+    task before the shuffle.  Which row wins among equal ``order`` tuples is
+    not fixed; give ``order`` a unique tail when it matters.
+    """
+    others = [c for c in df.columns if c not in keys]
+    pick = F.max_by if descending else F.min_by
+    row = pick(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order])).alias("_row")
+    picked = df.groupBy(*keys).agg(row).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+    return picked.select(*df.columns)
 
 
 def ordered_report(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
@@ -73,6 +132,37 @@ def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], n
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_part", "_local", "_offset")
 
 
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank",
+                nulls_last: bool = True) -> DataFrame:
+    """Add ``name``: SQL ``rank()`` within each group in ascending ``order``; ties share a rank.
+
+    A row's rank is 1 plus the number of rows of its group with a smaller
+    ``order`` key.  Rows are first counted per distinct key (an aggregate with
+    a map-side step, so a key repeated by a third of all rows collapses to
+    one row).  The counts are summed before each key with range-partitioned
+    slices and a per-slice offset table, as in ``sequence_within``, and the
+    ranks join back on the key.  Neither a large group nor a hot key ever
+    lands whole in one task.  Nulls in ``order`` sort last unless
+    ``nulls_last`` is false; null keys and groups match null-safely.
+    """
+    keys = [*group, *order]
+    direction = [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in order]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (counts.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group], *direction)
+              .withColumn("_part", F.spark_partition_id()))
+    before_w = Window.partitionBy("_part", *group).orderBy(*direction) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before_w), F.lit(0)))
+    slices = ranged.groupBy("_part", *group).agg(F.sum("_n").alias("_slice_n"))
+    offset_w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_offset", F.coalesce(F.sum("_slice_n").over(offset_w), F.lit(0))).drop("_slice_n")
+    ranks = (local.join(offsets, [local[c].eqNullSafe(offsets[c]) for c in ["_part", *group]])
+             .select(*[local[c].alias(f"_k{i}") for i, c in enumerate(keys)],
+                     (F.col("_offset") + F.col("_before") + F.lit(1)).cast("int").alias(name)))
+    cond = [df[c].eqNullSafe(ranks[f"_k{i}"]) for i, c in enumerate(keys)]
+    return df.join(ranks, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
+
+
 def running_max_before(df: DataFrame, order: str, value: str, name: str, distinct: bool = False) -> DataFrame:
     """Add ``name``: the greatest ``value`` over all rows strictly before each row in ``order``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from gemline.functions.decimals import trunc_to
+from gemline.operators.common import broadcast_if_small
 
 RATE = DecimalType(10, 4)
 RATE_UNITS = 10_000
@@ -82,7 +83,7 @@ def _prepared(quotes: DataFrame, seed: DataFrame | None) -> DataFrame:
         q = q.withColumn("seed_u", F.lit(None).cast("bigint"))
     else:
         s = seed.select("co_idn", "currency", (F.col("rate") * F.lit(RATE_UNITS)).cast("bigint").alias("seed_u"))
-        q = q.join(F.broadcast(s), ["co_idn", "currency"], "left")
+        q = q.join(broadcast_if_small(s), ["co_idn", "currency"], "left")
     return (q.repartition("co_idn", "currency")
             .sortWithinPartitions("co_idn", "currency", "ts", "poll_id"))
 
@@ -98,7 +99,7 @@ def fx_guard(quotes: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     currency, rate)`` gives each group's current rate before the first
     quote (the open row of an existing history); without it the first
     positive quote is accepted.  A rejected quote never becomes the reference.
-    ``seed`` holds one row per tenant and currency, so it is broadcast.
+    ``seed`` holds one row per tenant and currency, broadcast once its row count is checked.
     """
     folded = _prepared(quotes, seed).mapInPandas(lambda it: _fold(it, history=False), OUTCOME_SCHEMA)
     return folded.select("poll_id", "co_idn", "currency", "ts", _rate("rate_u").alias("rate"),
@@ -119,7 +120,7 @@ def fx_history(quotes: DataFrame, seed: DataFrame | None = None) -> DataFrame:
 def close_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Type-2 update: close every open row of ``history`` at the first new row of its group and append."""
     first_new = new_rows.groupBy("co_idn", "currency").agg(F.min("valid_from").alias("_close_at"))
-    h = history.join(F.broadcast(first_new), ["co_idn", "currency"], "left")
+    h = history.join(first_new, ["co_idn", "currency"], "left")
     closing = (F.col("stt") == 1) & F.col("_close_at").isNotNull()
     h = (h.withColumn("valid_to", F.when(closing, F.col("_close_at")).otherwise(F.col("valid_to")))
          .withColumn("stt", F.when(closing, F.lit(0)).otherwise(F.col("stt"))).drop("_close_at"))

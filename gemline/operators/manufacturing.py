@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gemline.operators.common import range_join, rank_within
+
 FINAL_PLAN_TYPES = ("MF", "F")
 
 
@@ -24,9 +26,12 @@ def latest_final_plan(finals: DataFrame) -> DataFrame:
 
 
 def plan_rank(plan_rows: DataFrame, packet: str = "pckt_id") -> DataFrame:
-    """Rank plan rows within their packet by plan id, then sequence number; ties share a rank."""
-    w = Window.partitionBy(packet).orderBy(F.col("pln_id").asc_nulls_last(), F.col("pln_sqnc_nmbr").asc_nulls_last())
-    return plan_rows.withColumn("cstm_nmbr", F.rank().over(w))
+    """Rank plan rows within their packet by plan id, then sequence number; ties share a rank, nulls last.
+
+    ``rank_within`` counts rows per key and sums the counts in range slices,
+    so a packet with very many plan rows never gathers in one window task.
+    """
+    return rank_within(plan_rows.drop("cstm_nmbr"), [packet], ["pln_id", "pln_sqnc_nmbr"], "cstm_nmbr")
 
 
 def rough_weight_once(ranked: DataFrame) -> DataFrame:
@@ -93,18 +98,18 @@ def size_bands(plans: DataFrame, bands: DataFrame, co, as_of=None) -> DataFrame:
 
     ``bands(co_idn, kind, lo, hi, code)`` are closed, non-overlapping ranges
     per tenant and kind - configuration of a few hundred rows - joined on
-    tenant and kind with the range as a condition.
+    tenant with the range as a condition (``range_join``: broadcast once the
+    row count is checked, unit carat buckets beyond it).
     """
     rows = plans.filter(F.col("co_idn") == F.lit(co))
     if as_of is not None:
         rows = rows.filter(F.to_date("created_ts") == F.lit(as_of).cast("timestamp_ntz").cast("date"))
     out = rows
     for kind in ("sz", "gsz"):
-        b = bands.filter(F.col("kind") == kind).select(F.col("co_idn").alias("_co"), F.col("lo").alias("_lo"),
-                                                       F.col("hi").alias("_hi"), F.col("code").alias(kind))
-        out = out.join(F.broadcast(b), (F.col("co_idn") == F.col("_co"))
-                       & F.col("crtwt").between(F.col("_lo"), F.col("_hi")), "left") \
-            .withColumn(kind, F.coalesce(F.col(kind), F.lit(0))).drop("_co", "_lo", "_hi")
+        b = bands.filter(F.col("kind") == kind).select("co_idn", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
+                                                       F.col("code").alias(kind))
+        out = range_join(out, b, ["co_idn"], "crtwt", "_lo", "_hi") \
+            .withColumn(kind, F.coalesce(F.col(kind), F.lit(0))).drop("_lo", "_hi")
     return out
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gemline.functions.bags import bag_merge, bag_value
 from gemline.functions.decimals import trunc_to
+from gemline.operators.common import broadcast_if_small
 
 GRADE_KEYS = ("sh", "col", "clr", "cut", "pol", "sym", "flr")
 PROPORTION_KEYS = ("dp", "tbl", "cr_ang", "cr_hgt", "pav_ang", "pav_dp", "str_ln", "lr_hlf", "grdl_pct")
@@ -21,7 +22,7 @@ def plan_price_requests(plans: DataFrame, labels: DataFrame, co, as_of=None) ->
     """One JSON pricing request per active plan row of the day: decoded grades on top, proportions under ``para``.
 
     ``labels(co_idn, attr, code, label)`` decodes the coded grades (a small
-    dictionary, broadcast); ``pol_sym`` carries the polish grade only.
+    dictionary, broadcast after a row-count check); ``pol_sym`` carries the polish grade only.
     """
     rows = plans.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1))
     if as_of is not None:
@@ -29,7 +30,7 @@ def plan_price_requests(plans: DataFrame, labels: DataFrame, co, as_of=None) ->
     long = rows.select("attr_id", "co_idn", F.explode(F.array(*[
         F.struct(F.lit(k).alias("attr"), bag_value("attr", k).alias("code")) for k in GRADE_KEYS])).alias("g")) \
         .select("attr_id", "co_idn", "g.attr", "g.code")
-    lab = F.broadcast(labels.select("co_idn", "attr", F.col("code").cast("string").alias("code"), "label"))
+    lab = broadcast_if_small(labels.select("co_idn", "attr", F.col("code").cast("string").alias("code"), "label"))
     decoded = long.join(lab, ["co_idn", "attr", "code"], "left").groupBy("attr_id").pivot("attr", list(GRADE_KEYS)) \
         .agg(F.first("label"))
     j = rows.select("attr_id", "crtwt", "attr").join(decoded, "attr_id", "left")
@@ -47,7 +48,7 @@ def apply_plan_prices(plans: DataFrame, responses: DataFrame, list_rates: DataFr
 
     ``cr_dis = trunc(ppc * 100 / rap_rte - 100, 2)``, null without a list
     rate.  ``list_rates(shape, color, clarity, lo, hi, rap_rte)`` is a price
-    list of closed carat ranges (broadcast; equi-join on the grades with the
+    list of closed carat ranges (broadcast after a row-count check; equi-join on the grades with the
     range as a condition).
     """
     ppc = F.get_json_object("body", "$.ppc").try_cast("decimal(14,2)")
@@ -55,7 +56,7 @@ def apply_plan_prices(plans: DataFrame, responses: DataFrame, list_rates: DataFr
         .dropDuplicates(["attr_id"])
     keyed = plans.select("attr_id", "crtwt", bag_value("attr", "sh").alias("_sh"), bag_value("attr", "col").alias("_col"),
                          bag_value("attr", "clr").alias("_clr")).join(priced, "attr_id")
-    lr = F.broadcast(list_rates.select(F.col("shape").alias("_sh"), F.col("color").alias("_col"),
+    lr = broadcast_if_small(list_rates.select(F.col("shape").alias("_sh"), F.col("color").alias("_col"),
                                        F.col("clarity").alias("_clr"), "lo", "hi", "rap_rte"))
     in_range = F.col("crtwt").between(F.col("lo"), F.col("hi"))
     rated = keyed.join(lr, ["_sh", "_col", "_clr"], "left").groupBy("attr_id", "ppc").agg(

@@ -28,6 +28,7 @@ from pyspark.sql.types import DecimalType
 from gemline.functions.bags import bag_value
 from gemline.functions.dates import day_bounds
 from gemline.functions.decimals import dec, thousandths, trunc_to
+from gemline.operators.common import broadcast_if_small
 
 SALE_PROCESSES = ("lsale", "sale", "branch_sale")
 DELIVERY_PROCESSES = ("delivery", "branch_delivery")
@@ -58,7 +59,7 @@ def qualifying_headers(headers: DataFrame, process: DataFrame, co=None, start=No
                        process_names: Iterable[str] | None = None) -> DataFrame:
     """Headers of the tenant and period whose process is a row of the same tenant.
 
-    ``stock_process`` is a fixed lookup of a few dozen rows, so it is broadcast.
+    ``stock_process`` is a fixed lookup of a few dozen rows, broadcast once its row count is checked.
     """
     h = headers.filter(tenant_filter("co_idn", co) & day_bounds("trns_ts", start, end)).select(
         "transaction_sales_idn", "co_idn", "process_idn", "emp_idn", "buyer_terms_idn", "trns_ts")
@@ -66,7 +67,7 @@ def qualifying_headers(headers: DataFrame, process: DataFrame, co=None, start=No
     if process_names is not None:
         p = p.filter(F.col("nme").isin(list(process_names)))
     p = p.select("process_idn", F.col("co_idn").alias("p_co_idn"), "nme")
-    return (h.join(F.broadcast(p), (h.process_idn == p.process_idn) & (h.co_idn == p.p_co_idn))
+    return (h.join(broadcast_if_small(p), (h.process_idn == p.process_idn) & (h.co_idn == p.p_co_idn))
             .drop(p.process_idn).drop("p_co_idn"))
 
 

@@ -71,8 +71,14 @@ FROM walk WHERE outcome = 'accepted'"""
 
 
 def current_fx_rate(spark: SparkSession, root: str, co=1, currency: str = "INR") -> DataFrame:
-    """The active, open-ended rate of ``currency`` for tenant ``co`` after reading every quote."""
-    return ops.current_fx_rate(ops.fx_history(Tables(spark, root).fx_quotes), co, currency)
+    """The active, open-ended rate of ``currency`` for tenant ``co`` after reading every quote.
+
+    The guard folds each tenant and currency on its own, so only that
+    group's quotes are read: the filter reaches the Parquet scan and the
+    sequential fold runs over one group instead of all of them.
+    """
+    quotes = Tables(spark, root).fx_quotes.filter((F.col("co_idn") == F.lit(co)) & (F.col("currency") == F.lit(currency)))
+    return ops.current_fx_rate(ops.fx_history(quotes), co, currency)
 
 
 RATE_ALERTS_SQL = "SELECT * FROM (" + FX_GUARD_SQL + ") WHERE outcome IN ('rejected', 'missing')"
