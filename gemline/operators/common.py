@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from gemline.runtime import cut_lineage
+
 
 LOOKUP_MAX_ROWS = 200_000  # lookup sides are a few narrow columns, so this stays well under executor memory
 
@@ -112,6 +114,18 @@ def ordered_report(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame
     return df.orderBy(*cols)
 
 
+def _sliced(ranged: DataFrame) -> DataFrame:
+    """Tag each row of a range-partitioned frame with its slice (``_part``) and store it once.
+
+    The slice table is read twice, by the per-slice pass and by the
+    per-slice totals.  Each read of a range repartition samples its own
+    bounds, so two reads could put a key into different slices; a
+    checkpoint in the shared checkpoint folder makes both see the same
+    slices, also after an executor is lost.
+    """
+    return cut_lineage(ranged.withColumn("_part", F.spark_partition_id()), ranged.sparkSession)
+
+
 def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "seq") -> DataFrame:
     """Number rows 1, 2, ... within each group in ``order``, without a one-task window.
 
@@ -121,15 +135,17 @@ def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], n
     per-task counts (one row per task and group) gives each slice its offset.
     """
     keys = [*group, *order]
-    ranged = df.repartitionByRange(*[F.col(c) for c in keys]).withColumn("_part", F.spark_partition_id())
+    ranged = _sliced(df.repartitionByRange(*[F.col(c) for c in keys]))
     local_w = Window.partitionBy("_part", *group).orderBy(*[F.col(c) for c in order])
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     counts = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     offset_w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(offset_w), F.lit(0))).drop("_n")
     # at most one row per task and group; adaptive execution broadcasts it once its measured size is small
-    out = local.join(offsets, ["_part", *group])
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_part", "_local", "_offset")
+    out = local.join(offsets.withColumnsRenamed({c: f"_o_{c}" for c in ["_part", *group]}),
+                     [local[c].eqNullSafe(F.col(f"_o_{c}")) for c in ["_part", *group]])
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_part", "_local", "_offset", *[f"_o_{c}" for c in ["_part", *group]])
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank",
@@ -148,8 +164,7 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name:
     keys = [*group, *order]
     direction = [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in order]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = (counts.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group], *direction)
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = _sliced(counts.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group], *direction))
     before_w = Window.partitionBy("_part", *group).orderBy(*direction) \
         .rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before_w), F.lit(0)))
@@ -179,7 +194,7 @@ def running_max_before(df: DataFrame, order: str, value: str, name: str, distinc
     ranged = df.repartitionByRange(F.col(order))
     if distinct:
         ranged = ranged.dropDuplicates([order])
-    ranged = ranged.sortWithinPartitions(order).withColumn("_part", F.spark_partition_id())
+    ranged = _sliced(ranged.sortWithinPartitions(order))
     out_schema = StructType([*ranged.schema.fields, StructField(name + "_local", df.schema[value].dataType, True)])
 
     def scan(batches):

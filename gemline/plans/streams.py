@@ -24,8 +24,15 @@ def stream_fx_guard(spark: SparkSession, root: str, out_dir: str | None = None,
     return spark.read.parquet(sink).select("poll_id", "co_idn", "currency", "ts", "rate", "outcome")
 
 
-def stream_fx_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rate history kept by a quote-guard stream in ``out_dir``."""
+def stream_fx_history(spark: SparkSession, root: str, out_dir: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    """The versioned rate history kept by the quote-guard stream: one row per accepted quote,
+    valid until the next accepted quote of its tenant and currency (``stt = 1`` for the open one).
+
+    Runs (or, with an existing ``out_dir``, resumes) the stream over the quotes first.
+    """
+    out_dir = out_dir or new_run_dir(spark, "stream_fx_guard")
+    fx_guard.run(spark, table_path(root, "fx_quotes"), out_dir, max_files)
     return fx_guard.history(spark.read.parquet(f"{out_dir}/outcomes"))
 
 
@@ -38,9 +45,17 @@ def stream_feed_changes(spark: SparkSession, root: str, out_dir: str | None = No
     return feed_changes.routes(log)
 
 
-def stream_feed_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Changes the feed-change stream in ``out_dir`` dropped as late."""
-    return feed_changes.late_rows(feed_changes.BatchLog(spark, f"{out_dir}/out"))
+def stream_feed_late_rows(spark: SparkSession, root: str, out_dir: str | None = None,
+                          lateness_minutes: int = feed_changes.DEFAULT_LATENESS_MINUTES,
+                          max_files: int | None = None) -> DataFrame:
+    """The stock changes the feed-change stream dropped as late, each change once, with the
+    watermark it missed; the next full feed repairs what they would have changed.
+
+    Runs (or, with an existing ``out_dir``, resumes) the stream over the changes first.
+    """
+    out_dir = out_dir or new_run_dir(spark, "stream_feed_changes")
+    log = feed_changes.run(spark, table_path(root, "stock_changes"), out_dir, lateness_minutes, max_files)
+    return feed_changes.late_rows(log)
 
 
 def stream_unanswered_requests(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -53,8 +68,8 @@ def stream_unanswered_requests(spark: SparkSession, root: str, out_dir: str | No
 
 
 # Quotes walked per tenant and currency in poll_id order; last_acc and last_ts belong to the last accepted quote.
-STREAM_FX_GUARD_SQL = """
-WITH RECURSIVE q AS (
+STREAM_FX_WALK_CTE = """
+RECURSIVE q AS (
   SELECT *, row_number() OVER (PARTITION BY co_idn, currency ORDER BY poll_id) AS rn FROM fx_quotes
 ),
 walk AS (
@@ -73,9 +88,18 @@ walk AS (
            WHEN floor(abs(q.rate - w.last_acc) * 100) < 150 THEN 'accepted' ELSE 'rejected' END AS o
     FROM walk w JOIN q ON q.co_idn = w.co_idn AND q.currency = w.currency AND q.rn = w.rn + 1
   )
-)
+)"""
+
+STREAM_FX_GUARD_SQL = "WITH " + STREAM_FX_WALK_CTE + """
 SELECT poll_id, co_idn, currency, ts, rate, outcome FROM walk"""
 
+# each accepted quote is valid until the next accepted quote of its group in arrival (poll_id) order
+STREAM_FX_HISTORY_SQL = "WITH " + STREAM_FX_WALK_CTE + """
+SELECT co_idn, currency, poll_id, rate, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY co_idn, currency ORDER BY poll_id) AS valid_to,
+       CASE WHEN lead(ts) OVER (PARTITION BY co_idn, currency ORDER BY poll_id) IS NULL THEN 1 ELSE 0 END AS stt
+FROM walk WHERE outcome = 'accepted'"""
+
 STREAM_FEED_CHANGES_SQL = """
 WITH c AS (SELECT DISTINCT * FROM stock_changes),
 m AS (SELECT *, max(ts) OVER (ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM c),
@@ -91,6 +115,13 @@ SELECT pkt_code, window_start, status,
        CASE WHEN status IN ($listed) THEN 'upsert' WHEN left_listing THEN 'delete' ELSE 'status' END AS route
 FROM g"""
 
+# a change is late when its ts lies more than the lateness before the greatest ts of the changes before it
+STREAM_FEED_LATE_ROWS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM stock_changes),
+m AS (SELECT *, max(ts) OVER (ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM c)
+SELECT change_id, co_idn, pkt_code, ts, seen - INTERVAL $lateness MINUTE AS watermark
+FROM m WHERE ts < seen - INTERVAL $lateness MINUTE"""
+
 STREAM_UNANSWERED_REQUESTS_SQL = """
 SELECT access_log_idn, form_nme, request_method, request_ts, request_ts + INTERVAL $timeout MINUTE AS due
 FROM appl_access_log
@@ -104,3 +135,7 @@ def stream_feed_changes_sql(lateness_minutes: int = feed_changes.DEFAULT_LATENES
 
 def stream_unanswered_requests_sql(timeout_minutes: int = requests.DEFAULT_TIMEOUT_MINUTES) -> str:
     return render(STREAM_UNANSWERED_REQUESTS_SQL, timeout=int(timeout_minutes))
+
+
+def stream_feed_late_rows_sql(lateness_minutes: int = feed_changes.DEFAULT_LATENESS_MINUTES) -> str:
+    return render(STREAM_FEED_LATE_ROWS_SQL, lateness=int(lateness_minutes))

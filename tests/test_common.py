@@ -40,8 +40,9 @@ def test_rank_within_nulls_first_and_all_ties(spark):
 
 
 def test_sequence_within_numbers_each_group_densely(spark):
-    df = _skewed(spark).filter(F.col("g").isNotNull())
+    df = _skewed(spark)
     got = sequence_within(df, ["g"], ["id"]).collect()
+    assert len(got) == df.count()
     by_group: dict = {}
     for r in got:
         by_group.setdefault(r.g, []).append((r.id, r.seq))
@@ -95,3 +96,19 @@ def test_range_join_buckets_match_the_broadcast_path(spark):
     assert codes(range_join(left, bands, ["co_idn"], "crtwt", "lo", "hi", max_rows=0)) == brute
     # a lookup over the bound keeps its plain join
     assert "ResolvedHint" not in broadcast_if_small(bands, max_rows=2)._jdf.queryExecution().analyzed().toString()
+
+
+def test_slices_agree_without_exchange_reuse(spark):
+    # every read of a range repartition samples its own bounds; the slice table must be read once
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 60000, numPartitions=6).select(
+            (F.col("id") % 3 == 0).cast("int").alias("g"), (F.xxhash64("id") % 5000).alias("a"), "id")
+        w = Window.partitionBy("g").orderBy("a")
+        want = {r.id: r.rk for r in df.withColumn("rk", F.rank().over(w)).collect()}
+        assert {r.id: r.rk for r in rank_within(df, ["g"], ["a"], "rk").collect()} == want
+        seq = sequence_within(df, ["g"], ["a", "id"]).collect()
+        wn = Window.partitionBy("g").orderBy("a", "id")
+        assert {r.id: r.seq for r in seq} == {r.id: r.s for r in df.withColumn("s", F.row_number().over(wn)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

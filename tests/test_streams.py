@@ -90,7 +90,7 @@ def test_late_quote_changes_nothing(spark):
     out_dir = tempfile.mkdtemp(prefix="guard-")
     got = {r.poll_id: r.outcome for r in streams.stream_fx_guard(spark, folder, out_dir=out_dir).collect()}
     assert got == {1: "accepted", 2: "late", 3: "accepted", 4: "late", 5: "rejected"}
-    hist = {r.poll_id: (r.valid_to, r.stt) for r in streams.stream_fx_history(spark, out_dir).collect()}
+    hist = {r.poll_id: (r.valid_to, r.stt) for r in streams.stream_fx_history(spark, folder, out_dir=out_dir).collect()}
     assert hist == {1: (t0 + dt.timedelta(hours=1), 0), 3: (None, 1)}
 
 
