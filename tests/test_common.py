@@ -95,7 +95,8 @@ def test_range_join_buckets_match_the_broadcast_path(spark):
     assert codes(range_join(left, bands, ["co_idn"], "crtwt", "lo", "hi")) == brute
     assert codes(range_join(left, bands, ["co_idn"], "crtwt", "lo", "hi", max_rows=0)) == brute
     # a lookup over the bound keeps its plain join
-    assert "ResolvedHint" not in broadcast_if_small(bands, max_rows=2)._jdf.queryExecution().analyzed().toString()
+    assert broadcast_if_small(bands, max_rows=2) is bands
+    assert broadcast_if_small(bands, max_rows=5) is not bands
 
 
 def test_slices_agree_without_exchange_reuse(spark):
