@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from gemline.runtime import new_run_dir
 
 #: How the rank files of byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 SEQUENCES = "part int, number long, doc_ids array<long>, n_tokens int, ids binary"
 
 
@@ -63,7 +64,7 @@ def slots(index: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndarray
 
 
 def sequences(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
-    """Packed sequences: ``part`` and ``number`` (place), ``doc_ids`` it touches, ``n_tokens`` and ``ids``.
+    """Packed sequences: ``part`` and ``number`` (place), ``doc_ids`` it touches, ``n_tokens`` and ``ids`` (compressed).
 
     Each task packs its documents one after another; the last sequence of a task is filled up with end tokens.
     """
@@ -72,7 +73,7 @@ def sequences(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encode = tokenizer(shared.value).encode_ordinary
+        encode, small = tokenizer(shared.value).encode_ordinary, zstandard.ZstdCompressor().compress
         end = len(shared.value)
         if end > 0xFFFF:
             raise ValueError("ids of this vocabulary do not fit in 16 bits")
@@ -91,7 +92,7 @@ def sequences(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
                 holds.append(None if pd.isna(doc) else int(doc))
                 at = 0
                 while len(rest) - at >= size:
-                    ready.append((part, number, holds, length, rest[at:at + size]))
+                    ready.append((part, number, holds, length, small(rest[at:at + size])))
                     number, at = number + 1, at + size
                     holds = holds[-1:]
                 if at:
@@ -103,13 +104,19 @@ def sequences(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
             yield rows(ready)
         if rest:
             fill = np.full(length - len(rest) // 2, end, "<u2").tobytes()
-            yield rows([(part, number, holds, len(rest) // 2, rest + fill)])
+            yield rows([(part, number, holds, len(rest) // 2, small(rest + fill))])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(pack, SEQUENCES)
 
 
-def write_shards(docs: DataFrame, path: str, ranks_path: str | None = None, length: int = 2048,
-                 shard_rows: int = 16384, key: int = 1) -> DataFrame:
+def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    read = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        yield batch.assign(ids=[read(x) for x in batch["ids"]])
+
+
+def write_shards(docs: DataFrame, path: str, ranks_path: str | None = None, length: int = 4096,
+                 shard_rows: int = 8192, key: int = 1) -> DataFrame:
     """Write all texts as shards under ``path`` and return where each sequence lies.
 
     ``ranks_path`` is a rank file, by default the one named ``RANKS`` in the folder TOKENIZER_DIR names.
@@ -135,7 +142,7 @@ def write_shards(docs: DataFrame, path: str, ranks_path: str | None = None, leng
     shards = -(-total // shard_rows)
     if total:
         (placed.select("shard", "slot", "ids").repartitionById(shards, F.col("shard"))
-         .sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string").alias("value"))
+         .mapInPandas(_records, "shard int, slot long, ids binary").sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string").alias("value"))
          .write.partitionBy("shard").option("compression", "none").text(path))
     return placed.select("slot", "shard", (F.col("slot") % shard_rows * (2 * length + 1)).alias("byte_start"),
                          "n_tokens", "doc_ids")
