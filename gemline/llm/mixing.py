@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gemline.llm.rows import WORD, packed, row_key, stored
 from gemline.operators.common import sequence_within
 
-SLICE_ROWS = 100_000
+SLICE_ROWS = 20_000
 #: So many documents of a slice, and two more at most, are left for the landing.
 LANDING = 10
 _UNITS = "doc_id long, key long, size long, source string, source_size long, target double, whole long, " \
