@@ -29,9 +29,9 @@ SENTENCES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
     ' documentation files (the "Software"), to deal in the Software without restriction, including without limitation'
     " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and"
-    " to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
-    " The above copyright notice and this permission notice shall be included in all copies or substantial portions of"
-    " the Software": "mit-grant",
+    " to permit persons to whom the Software is furnished to do so, subject to the following conditions:": "mit-grant",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of"
+    " the Software": "mit-notice",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
     " following conditions are met:": "bsd-grant",
     "Redistributions of source code must retain the above copyright notice, this list of conditions and the following"
@@ -65,8 +65,7 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache2", "apache2-copy")),
     ("Apache-2.0", ("apache2",)),
-    ("MIT", ("mit", "mit-grant")),
-    ("MIT", ("mit-grant",)),
+    ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit",)),
     ("BSD-3-Clause", ("bsd3",)),
     ("BSD-2-Clause", ("bsd2",)),
@@ -82,7 +81,10 @@ RULES = (
 #: What a licence sentence contains; other sentences are passed over.
 CUE = r"(?i)licen[sc]e|redistribut|free software|permission|copyright|rights reserved|endorse|CC BY"
 _END = r"(?<=[.;!?])[\s]+(?=[^a-z])"
-_LINE = r"[ \t]*\r?\n[ \t]*(?:(?://|[#*;]|--|[0-9]\.)[ \t]*)*"
+#: What may start a line besides text: comment signs and item numbers.
+_PREFIX = r"[ \t]*(?:(?://|[#*;]|--|[0-9]\.)[ \t]*)*"
+_LINE = r"\s*\n\s*" + _PREFIX
+_WRAP = r"(?<!\n)\r?\n(?![ \t]*\r?\n)" + _PREFIX
 
 
 def normalised(sentence: str) -> str:
@@ -113,13 +115,13 @@ def _licences(identifiers: Column) -> Column:
 def find_licences(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``licences``, ``sentences`` (their identifiers) and ``n_unknown``.
 
-    Line ends may wrap a sentence or end it, so texts are read both ways.  ``n_unknown`` counts
+    Single line ends may wrap a sentence or end it, so texts are read both ways.  ``n_unknown`` counts
     sentences that speak of licences but are not known.  Null and empty texts have empty lists and 0.  Repeated rows
     stay repeated.
     """
     empty = F.array().cast("array<string>")
     cued = F.coalesce(F.col("text").rlike(CUE), F.lit(False))
-    wrapped = F.split(F.regexp_replace("text", _LINE, " "), _END)
+    wrapped = F.split(F.regexp_replace("text", _WRAP, " "), rf"{_END}|{_LINE}")
     lines = F.split("text", rf"{_END}|{_LINE}")
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.when(cued, _identifiers(lines)).otherwise(empty).alias("by_line"),
