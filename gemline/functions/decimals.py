@@ -38,11 +38,13 @@ def dec(c: Column | str, precision: int, scale: int) -> Column:
     return _col(c).cast(DecimalType(precision, scale))
 
 
-def thousandths(c: Column | str, precision: int = 28, scale: int = 5) -> Column:
+def thousandths(c: Column | str, precision: int = 34, scale: int = 12) -> Column:
     """``c / 1000`` computed exactly.
 
     The sum is first narrowed to ``decimal(precision, scale)`` so the product
     with 0.001 keeps every digit; a wide operand would make Spark drop
-    decimals and round before the caller can truncate.
+    decimals and round before the caller can truncate.  Twelve decimals are
+    enough that three thirds make a whole again and that no other sum is
+    lifted over a cent.
     """
     return dec(c, precision, scale) * F.lit(0.001).cast(DecimalType(3, 3))

@@ -19,7 +19,7 @@ from gemline.operators.common import broadcast_if_small
 
 PARCEL_TYPES = ("MIX", "SMX")
 CARAT_KEY = "crtwt"
-MAX_DECIMALS = 6
+NUMBER_SCALE = 18
 
 
 def _default(default: str | None) -> Column:
@@ -107,11 +107,14 @@ def decode_attributes(df: DataFrame, attr_def: DataFrame, attr_code: DataFrame,
     else:
         label = F.col("web")
     passthrough = F.col("value").isNull() | (F.col("value") == "") | (F.col("value") == "0")
-    num = F.coalesce(F.col("value").try_cast(DecimalType(38, 10)), F.lit(0).cast(DecimalType(38, 10)))
-    digits = F.when((F.col("attr") == CARAT_KEY) & F.col("stock_type").isin(*PARCEL_TYPES), F.lit(3)) \
-        .otherwise(F.col("decimals"))
-    fixed = F.lit(None).cast("string")
-    for k in range(MAX_DECIMALS, -1, -1):
+    number_type = DecimalType(38, NUMBER_SCALE)
+    num = F.coalesce(F.col("value").try_cast(number_type), F.lit(0).cast(number_type))
+    parcel_carats = (F.col("attr") == CARAT_KEY) & F.col("stock_type").isin(*PARCEL_TYPES)
+    digits = F.when(parcel_carats, F.lit(3)).otherwise(F.col("decimals"))
+    if partner is None:  # a parcel's carats are cut to cents before they are shown with 3 decimals
+        num = F.when(parcel_carats, trunc_to(num, 2).cast(number_type)).otherwise(num)
+    fixed = F.concat(num.cast("string"), F.repeat(F.lit("0"), digits - NUMBER_SCALE))
+    for k in range(NUMBER_SCALE, -1, -1):
         fixed = F.when(digits == k, F.floor(num, F.lit(k)).cast(DecimalType(38, k)).cast("string")).otherwise(fixed)
     number = F.when(digits.isNull(), F.col("value")).otherwise(fixed)
     shown = (F.when(F.col("kind") == "c", F.when(passthrough, F.col("value")).otherwise(label))
@@ -120,7 +123,7 @@ def decode_attributes(df: DataFrame, attr_def: DataFrame, attr_code: DataFrame,
                      F.when(F.length("value") == 8, F.try_to_date(F.col("value"), "yyyyMMdd")),
                      F.when(F.col("value").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(F.col("value")))),
                      "dd-MMM-yyyy"), F.col("value")))
-             .when(F.col("kind") == "n", F.when(F.col("value") == "", F.col("value")).otherwise(number))
+             .when(F.col("kind") == "n", F.when(F.col("value").isin("", "0"), F.col("value")).otherwise(number))
              .otherwise(F.col("value")))
     decoded = j.select(key, "attr", shown.alias("shown"))
     return decoded.groupBy(key).pivot("attr", list(attrs)).agg(F.first("shown"))

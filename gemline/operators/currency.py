@@ -184,7 +184,7 @@ def rates_from_pages(pages: DataFrame, start_marker: str, end_marker: str) -> Da
     give no usable number come out with a null rate.
     """
     at = F.instr(F.col("page"), start_marker)
-    after = F.col("page").substr(at + F.lit(len(start_marker)), F.lit(1 << 30))
+    after = F.substr("page", at + F.lit(len(start_marker)))
     text = F.trim(F.substring_index(after, end_marker, 1))
     found = F.when(at > 0, text)
     num = F.regexp_extract(found, r"^-?[0-9]+(\.[0-9]+)?", 0)

@@ -108,8 +108,10 @@ def latest_invoice(stock: DataFrame, lines: DataFrame, headers: DataFrame, reque
     wanted = requested_ids(requests).join(requests.select("req_id", "nme_idn"), "req_id")
     stones = stock.select("stock_idn", "co_idn", bag_value("attr", "vnm").alias("pkt_id"))
     hits = wanted.join(stones, ["co_idn", "pkt_id"])
+    # a stone sold to one customer many times is one row for each memo before it meets the requests
     own = lines.filter(F.col("status").isin(*INVOICE_STATUSES) & F.col("memo_id").isNotNull()) \
-        .join(headers.select("inv_id", "nme_idn"), "inv_id")
+        .join(headers.select("inv_id", "nme_idn"), "inv_id") \
+        .groupBy("stock_idn", "nme_idn", "memo_id").agg(F.max("inv_id").alias("inv_id"))
     return hits.join(own, ["stock_idn", "nme_idn"]).groupBy("req_id", "pkt_id", "stock_idn", "memo_id") \
         .agg(F.max("inv_id").alias("inv_id"))
 
@@ -118,12 +120,14 @@ def return_packets(requests: DataFrame, stock: DataFrame, lines: DataFrame, head
                    memos: DataFrame) -> dict[str, DataFrame]:
     """Returns: the latest invoice line becomes 'RT', then its memo line, then the stone 'MKAV'.
 
-    Each step needs the one before to have matched.  Returns the next
+    A packet on several memos returns the one with the highest invoice id.  Each step needs the one before to have matched.  Returns the next
     versions of ``lines``, ``memos`` and ``stock`` and one outcome per
     requested packet.
     """
     rt = requests.filter(F.col("req_status") == "RT")
-    inv = latest_invoice(stock, lines, headers, rt)
+    newest = F.max(F.struct("inv_id", "memo_id", "stock_idn")).alias("_latest")
+    inv = latest_invoice(stock, lines, headers, rt).groupBy("req_id", "pkt_id").agg(newest) \
+        .select("req_id", "pkt_id", "_latest.*")
     memo_hit = inv.join(memos.filter(F.col("status").isin(*INVOICE_STATUSES)).select("memo_id", "stock_idn"),
                         ["memo_id", "stock_idn"], "left_semi")
     keys_inv = inv.select("inv_id", "stock_idn", F.lit(True).alias("_hit")).distinct()

@@ -20,8 +20,8 @@ def stream_fx_guard(spark: SparkSession, root: str, out_dir: str | None = None,
                     max_files: int | None = None) -> DataFrame:
     """Outcome of every quote, judged in arrival order against the last accepted rate."""
     out_dir = out_dir or new_run_dir(spark, "stream_fx_guard")
-    sink = fx_guard.run(spark, table_path(root, "fx_quotes"), out_dir, max_files)
-    return spark.read.parquet(sink).select("poll_id", "co_idn", "currency", "ts", "rate", "outcome")
+    outcomes = fx_guard.run(spark, table_path(root, "fx_quotes"), out_dir, max_files)
+    return outcomes.select("poll_id", "co_idn", "currency", "ts", "rate", "outcome")
 
 
 def stream_fx_history(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -32,8 +32,7 @@ def stream_fx_history(spark: SparkSession, root: str, out_dir: str | None = None
     Runs (or, with an existing ``out_dir``, resumes) the stream over the quotes first.
     """
     out_dir = out_dir or new_run_dir(spark, "stream_fx_guard")
-    fx_guard.run(spark, table_path(root, "fx_quotes"), out_dir, max_files)
-    return fx_guard.history(spark.read.parquet(f"{out_dir}/outcomes"))
+    return fx_guard.history(fx_guard.run(spark, table_path(root, "fx_quotes"), out_dir, max_files))
 
 
 def stream_feed_changes(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -74,7 +74,7 @@ def route_batch(log: BatchLog, batch: DataFrame, batch_id: int, lateness_minutes
         late = scanned.filter("_late").select("change_id", "co_idn", "pkt_code", "ts", "watermark")
         kept = scanned.filter(~F.col("_late"))
         mark = scanned.agg(F.max("ts").alias("max_ts"))
-        log.write(batch_id, {"partials": _partials(kept, listed), "late": late, "marks": mark})
+        log.write(batch_id, {"partials": _partials(kept, listed), "late": late, "marks": mark, "kept": kept.select("change_id")})
     finally:
         scanned.unpersist()
 
@@ -97,5 +97,6 @@ def routes(log: BatchLog, listed=LISTED_STATUSES) -> DataFrame:
 
 
 def late_rows(log: BatchLog) -> DataFrame:
-    """Changes dropped as late, each change once."""
-    return log.read("late", LATE_SCHEMA).drop("_batch").dropDuplicates(["change_id"])
+    """Changes dropped as late, each change once.  A repeated delivery of a change that was kept is not late."""
+    late = log.read("late", LATE_SCHEMA).drop("_batch").dropDuplicates(["change_id"])
+    return late.join(log.read("kept", "change_id bigint, _batch bigint"), "change_id", "left_anti").select(late.columns)

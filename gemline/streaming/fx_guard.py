@@ -1,14 +1,14 @@
 """The quote guard over the quote table read as a stream.
 
-State per ``(co_idn, currency)`` is the last accepted rate and its time,
-kept by ``applyInPandasWithState`` in the checkpoint.  Quotes arrive in
-``poll_id`` order; inside a micro-batch a group's quotes are taken in that
-order.  A quote older than the group's last accepted quote is ``late`` and
-changes nothing; every other quote follows the batch guard's rules.
-
-The output goes to Spark's Parquet file sink, whose commit log makes every
-row appear once across restarts.  Accepted rows are the rate history's
-appends, one set per batch; ``history`` turns them into versions.
+Each micro-batch is sorted by Spark and folded in ``poll_id`` order within its
+tenant and currency, row by row, so no group is held in memory.  The fold
+starts from the last rate accepted in earlier batches.  A quote older than
+the group's last accepted quote is ``late`` and changes nothing; every other
+quote follows the batch guard's rules.
+
+Outcomes and last accepted rates go through a ``BatchLog``, so a restart
+repeats nothing.  Accepted rows are the rate history's appends, one set per
+batch; ``history`` turns them into versions.
 """
 
 from __future__ import annotations
@@ -19,62 +19,77 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gemline.operators.currency import GUARD_LIMIT_UNITS, RATE, RATE_UNITS
+from gemline.runtime import cut_lineage
+from gemline.streaming.batch_log import BatchLog
 from gemline.streaming.sources import file_stream
 
-OUTPUT_SCHEMA = ("poll_id bigint, co_idn int, currency string, ts timestamp_ntz, rate_u bigint, outcome string, "
+_COLUMNS = ["poll_id", "co_idn", "currency", "ts", "rate_u", "outcome", "prev_accepted"]
+JUDGED_SCHEMA = ("poll_id bigint, co_idn int, currency string, ts timestamp_ntz, rate_u bigint, outcome string, "
                  "prev_accepted bigint")
-STATE_SCHEMA = "last_u bigint, last_ts timestamp_ntz, last_poll bigint"
-
-
-def _judge(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("poll_id", kind="stable")
-    last_u, last_ts, last_poll = (None, None, None)
-    if state.exists:
-        last_u, last_ts, last_poll = state.get
-        last_ts = pd.Timestamp(last_ts)
-    outcomes, closes = [], []
-    for poll_id, ts, rate_u in zip(pdf.poll_id, pdf.ts, pdf.rate_u):
-        r = None if pd.isna(rate_u) else int(rate_u)
-        if last_u is not None and ts < last_ts:
-            outcome = "late"
-        elif last_u is None:
-            outcome = "accepted" if r is not None and r > 0 else "no_current"
-        elif r is None or r == 0:
-            outcome = "missing"
-        else:
-            outcome = "accepted" if (abs(r - last_u) // 100) * 100 < GUARD_LIMIT_UNITS else "rejected"
-        outcomes.append(outcome)
-        closes.append(last_poll if outcome == "accepted" else None)
-        if outcome == "accepted":
-            last_u, last_ts, last_poll = r, ts, int(poll_id)
-    if last_u is not None:
-        state.update((last_u, last_ts.to_pydatetime(), last_poll))
-    out = pdf.assign(outcome=outcomes, prev_accepted=pd.array(closes, dtype="Int64"))
-    yield out[["poll_id", "co_idn", "currency", "ts", "rate_u", "outcome", "prev_accepted"]]
-
-
-def guard_stream(quotes: DataFrame) -> DataFrame:
-    """Streaming outcome per quote, rates as decimals."""
-    q = quotes.select("poll_id", "co_idn", "currency", "ts",
-                      (F.col("rate") * F.lit(RATE_UNITS)).cast("bigint").alias("rate_u"))
-    judged = q.groupBy("co_idn", "currency").applyInPandasWithState(
-        _judge, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return judged.select("poll_id", "co_idn", "currency", "ts",
-                         (F.col("rate_u").cast("decimal(20,0)") / F.lit(RATE_UNITS)).cast(RATE).alias("rate"),
-                         "outcome", "prev_accepted")
-
-
-def run(spark: SparkSession, quotes_path: str, out_dir: str, max_files: int | None = None) -> str:
-    """Run the guard over every quote present now, then stop; a later call resumes after it."""
-    sink = os.path.join(out_dir, "outcomes")
-    query = (guard_stream(file_stream(spark, quotes_path, max_files)).writeStream.format("parquet")
-             .outputMode("append").option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-             .trigger(availableNow=True).start(sink))
+OUTCOME_SCHEMA = ("poll_id bigint, co_idn int, currency string, ts timestamp_ntz, rate decimal(10,4), outcome string, "
+                  "prev_accepted bigint, _batch bigint")
+LAST_SCHEMA = "co_idn int, currency string, last struct<rate_u:bigint,ts:timestamp_ntz,poll_id:bigint>, _batch bigint"
+
+
+def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Outcomes of rows sorted by tenant, currency and ``poll_id``; the state is one accepted quote."""
+    group, last_u, last_ts, last_poll = None, None, None, None
+    for pdf in batches:
+        rows = []
+        for poll_id, co, cur, ts, rate_u, seed_u, seed_ts, seed_poll in zip(*[pdf[c] for c in pdf.columns]):
+            if (co, cur) != group:
+                group = (co, cur)
+                last_u, last_ts, last_poll = (None, None, None) if pd.isna(seed_u) else (int(seed_u), seed_ts, int(seed_poll))
+            r, closes = None if pd.isna(rate_u) else int(rate_u), None
+            if last_u is not None and ts < last_ts:
+                outcome = "late"
+            elif last_u is None:
+                outcome = "accepted" if r is not None and r > 0 else "no_current"
+            elif r is None or r == 0:
+                outcome = "missing"
+            else:
+                outcome = "accepted" if (abs(r - last_u) // 100) * 100 < GUARD_LIMIT_UNITS else "rejected"
+            if outcome == "accepted":
+                closes, last_u, last_ts, last_poll = last_poll, r, ts, int(poll_id)
+            rows.append((poll_id, co, cur, ts, r, outcome, closes))
+        out = pd.DataFrame(rows, columns=_COLUMNS)
+        yield out.astype({"rate_u": "Int64", "prev_accepted": "Int64"})
+
+
+def judge_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Judge one micro-batch of quotes and log its outcomes and last accepted rates."""
+    if log.is_committed(batch_id):
+        return
+    last = log.read("last", LAST_SCHEMA, before=batch_id).groupBy("co_idn", "currency").agg(
+        F.max_by("last", "_batch").alias("last"))
+    q = batch.select("poll_id", "co_idn", "currency", "ts",
+                     (F.col("rate") * F.lit(RATE_UNITS)).cast("bigint").alias("rate_u"))
+    q = q.join(last, ["co_idn", "currency"], "left").select(
+        "poll_id", "co_idn", "currency", "ts", "rate_u", F.col("last.rate_u").alias("seed_u"),
+        F.col("last.ts").alias("seed_ts"), F.col("last.poll_id").alias("seed_poll"))
+    judged = cut_lineage(q.repartition("co_idn", "currency").sortWithinPartitions("co_idn", "currency", "poll_id")
+                         .mapInPandas(_judge, JUDGED_SCHEMA), log.spark)
+    accepted = judged.filter("outcome = 'accepted'").groupBy("co_idn", "currency").agg(
+        F.max_by(F.struct("rate_u", "ts", "poll_id"), "poll_id").alias("last"))
+    outcomes = judged.select("poll_id", "co_idn", "currency", "ts",
+                             (F.col("rate_u").cast("decimal(20,0)") / F.lit(RATE_UNITS)).cast(RATE).alias("rate"),
+                             "outcome", "prev_accepted")
+    log.write(batch_id, {"outcomes": outcomes, "last": accepted})
+
+
+def run(spark: SparkSession, quotes_path: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+    """Run the guard over every quote present now, then stop; a later call resumes after it.
+
+    Returns the outcomes of all batches so far.
+    """
+    log = BatchLog(spark, os.path.join(out_dir, "out"))
+    query = (file_stream(spark, quotes_path, max_files).writeStream
+             .foreachBatch(lambda df, bid: judge_batch(log, df, bid))
+             .option("checkpointLocation", os.path.join(out_dir, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
-    return sink
+    return log.read("outcomes", OUTCOME_SCHEMA).drop("_batch")
 
 
 def history(outcomes: DataFrame) -> DataFrame:
