@@ -132,8 +132,10 @@ def plan_snapshot(packets: DataFrame, classes: DataFrame, plans: DataFrame, fina
     from gemline.functions.bags import bag_merge
     from gemline.operators.attributes import attrs_to_map
 
-    live = packets.filter((F.col("actv_flg") == "Y") & ~F.coalesce(F.col("stage").startswith("RE"), F.lit(False)))
-    live = flow_manager_lookup(parent_packet(live), rules)
+    # a parent need not be active itself
+    live = parent_packet(packets).filter(
+        (F.col("actv_flg") == "Y") & ~F.coalesce(F.col("stage").startswith("RE"), F.lit(False)))
+    live = flow_manager_lookup(live, rules)
     gm = classes.filter(F.col("class_type") == "GM").select("pckt_id", F.col("class_cd").alias("gm_class"))
     chosen = latest_final_plan(finals).select("pckt_id", "pln_id")
     rows = plans.select(*SNAPSHOT_PLAN_COLUMNS).join(chosen, ["pckt_id", "pln_id"], "left_semi")
@@ -160,7 +162,7 @@ FIRST_CHECK_TYPES = ("AS", "MCK")
 
 def first_check_plans(packets: DataFrame, issues: DataFrame, plans: DataFrame, finals: DataFrame,
                       employees: DataFrame, as_of, from_days: int, to_days: int) -> DataFrame:
-    """Rough packets whose first first-check issue came back 'OK' within ``[as_of - from_days, as_of - to_days]``.
+    """Active rough packets whose first first-check issue came back 'OK' within ``[as_of - from_days, as_of - to_days]``.
 
     The first issue is the lowest serial among ``AS``/``MCK`` issues
     returned 'OK', found before the date filter.  Each is joined to its
@@ -179,7 +181,7 @@ def first_check_plans(packets: DataFrame, issues: DataFrame, plans: DataFrame, f
     prev = issues.select("pckt_id", (F.col("trns_srno") + 1).alias("trns_srno"), F.col("emp_idn").alias("prev_emp_idn"),
                          F.col("trns_srno").alias("prev_srno"))
     emp = employees.select(F.col("emp_idn").alias("prev_emp_idn"), F.col("emp_nm").alias("prev_emp_nm"))
-    fam = parent_packet(packets).select("pckt_id", "ref_nmbr", "parent_pckt_id")
+    fam = parent_packet(packets).filter("actv_flg = 'Y'").select("pckt_id", "ref_nmbr", "parent_pckt_id")
     parents = packets.select(F.col("pckt_id").alias("parent_pckt_id"), F.col("ref_nmbr").alias("parent_ref_nmbr"))
     chosen = latest_final_plan(finals).select("pckt_id", "pln_id")
     rows = plans.select("pckt_id", "pln_id", "pln_sqnc_nmbr", "rgh_wt").join(chosen, ["pckt_id", "pln_id"], "left_semi")

@@ -82,7 +82,7 @@ def media_urls(stones: DataFrame, templates: DataFrame, keys: Sequence[str] = ME
     j = kinds.join(t, ["co_idn", "kind"], "left")
     url = F.replace(F.replace(F.col("template"), F.lit("vnm"), F.coalesce("vnm", F.lit(""))),
                     F.lit("cert_no"), F.coalesce("cert_no", F.lit("")))
-    path = F.when(F.startswith(url, F.col("base")), F.substring(url, F.length("base") + 1, 1 << 20)).otherwise(url)
+    path = F.when(F.startswith(url, F.col("base")), F.substr(url, F.length("base") + 1)).otherwise(url)
     return j.select("stock_idn", "co_idn", "vnm", "kind", "host", "base", url.alias("url"), path.alias("path"))
 
 

@@ -22,18 +22,17 @@ def plan_price_requests(plans: DataFrame, labels: DataFrame, co, as_of=None) ->
     """One JSON pricing request per active plan row of the day: decoded grades on top, proportions under ``para``.
 
     ``labels(co_idn, attr, code, label)`` decodes the coded grades (a small
-    dictionary, broadcast after a row-count check); ``pol_sym`` carries the polish grade only.
+    configuration dictionary); ``pol_sym`` carries the polish grade only.
     """
     rows = plans.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1))
     if as_of is not None:
         rows = rows.filter(F.to_date("created_ts") == F.lit(as_of).cast("timestamp_ntz").cast("date"))
-    long = rows.select("attr_id", "co_idn", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("attr"), bag_value("attr", k).alias("code")) for k in GRADE_KEYS])).alias("g")) \
-        .select("attr_id", "co_idn", "g.attr", "g.code")
-    lab = broadcast_if_small(labels.select("co_idn", "attr", F.col("code").cast("string").alias("code"), "label"))
-    decoded = long.join(lab, ["co_idn", "attr", "code"], "left").groupBy("attr_id").pivot("attr", list(GRADE_KEYS)) \
-        .agg(F.first("label"))
-    j = rows.select("attr_id", "crtwt", "attr").join(decoded, "attr_id", "left")
+    # the tenant's dictionary as one map row; each plan's grades are read from it inside the plan's own row
+    coded = F.struct(F.concat_ws("=", "attr", F.col("code").cast("string")), F.first("label"))
+    lab = labels.filter(F.col("co_idn") == F.lit(co)).groupBy("attr", "code").agg(coded.alias("e")) \
+        .agg(F.map_from_entries(F.collect_list("e")).alias("_labels"))
+    j = rows.select("attr_id", "crtwt", "attr").join(F.broadcast(lab)).select("attr_id", "crtwt", "attr", *[
+        F.try_element_at("_labels", F.concat(F.lit(f"{k}="), bag_value("attr", k))).alias(k) for k in GRADE_KEYS])
     body = F.to_json(F.struct(
         F.col("attr_id").alias("id"), F.col("sh").alias("shape"), F.col("crtwt").cast("string").alias("carat"),
         F.col("col").alias("color"), F.col("clr").alias("clarity"), F.col("cut").alias("cut"),
@@ -59,13 +58,17 @@ def apply_plan_prices(plans: DataFrame, responses: DataFrame, list_rates: DataFr
     lr = broadcast_if_small(list_rates.select(F.col("shape").alias("_sh"), F.col("color").alias("_col"),
                                        F.col("clarity").alias("_clr"), "lo", "hi", "rap_rte"))
     in_range = F.col("crtwt").between(F.col("lo"), F.col("hi"))
-    rated = keyed.join(lr, ["_sh", "_col", "_clr"], "left").groupBy("attr_id", "ppc").agg(
+    # plans that share an attribute set may differ in grades or carats, so these are part of the key
+    own = ["attr_id", "crtwt", "_sh", "_col", "_clr"]
+    rated = keyed.distinct().join(lr, ["_sh", "_col", "_clr"], "left").groupBy(*own, "ppc").agg(
         F.min(F.when(in_range, F.col("rap_rte"))).alias("rap_rte"))
     dis = trunc_to(F.try_divide(F.col("ppc") * 100, F.col("rap_rte")) - 100, 2)
-    patch = rated.select("attr_id", F.create_map(
+    patch = rated.select(*[F.col(c).alias(f"_k_{c}") for c in own], F.create_map(
         F.lit("cr_ppc"), F.col("ppc").cast("string"), F.lit("rap_rte"), F.col("rap_rte").cast("string"),
         F.lit("cr_dis"), dis.cast("decimal(14,2)").cast("string")).alias("_patch"))
-    j = plans.join(patch, "attr_id", "left")
+    grades = {"attr_id": F.col("attr_id"), "crtwt": F.col("crtwt"), "_sh": bag_value("attr", "sh"),
+              "_col": bag_value("attr", "col"), "_clr": bag_value("attr", "clr")}
+    j = plans.join(patch, [v.eqNullSafe(F.col(f"_k_{c}")) for c, v in grades.items()], "left")
     hit = F.col("_patch").isNotNull()
     out = j.withColumn("attr", F.when(hit, bag_merge(F.coalesce("attr", F.create_map().cast("map<string,string>")),
                                                      "_patch")).otherwise(F.col("attr")))

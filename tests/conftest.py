@@ -23,7 +23,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gemline-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gemline-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -69,3 +69,17 @@ def test_returns_cascade_needs_each_step(spark):
                                                                       (903, "IS")}
     assert {r.stock_idn: r.status for r in out["stock"].collect()}[2] == "MKSD"
     assert [r.status for r in out["memos"].collect()] == ["RT"]
+
+
+def test_packet_on_two_memos_has_one_outcome(spark):
+    """The memo of the newest invoice decides; the other memo and invoice stay as they are."""
+    reqs = spark.createDataFrame([(20, 1, 7, "RT", ["S1"])],
+                                 "req_id bigint, co_idn int, nme_idn bigint, req_status string, pkt_ids array<string>")
+    lines = spark.createDataFrame([(900, 1, "IS", 55), (901, 1, "IS", 57)],
+                                  "inv_id bigint, stock_idn bigint, status string, memo_id bigint")
+    headers = spark.createDataFrame([(900, 7), (901, 7)], "inv_id bigint, nme_idn bigint")
+    memos = spark.createDataFrame([(55, 1, "IS")], "memo_id bigint, stock_idn bigint, status string")
+    out = ops.return_packets(reqs, _stock(spark), lines, headers, memos)
+    assert [(r.inv_id, r.memo_marked, r.stock_available) for r in out["outcome"].collect()] == [(901, False, False)]
+    assert {(r.inv_id, r.status) for r in out["lines"].collect()} == {(900, "IS"), (901, "RT")}
+    assert [r.status for r in out["memos"].collect()] == ["IS"]

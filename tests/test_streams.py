@@ -103,3 +103,23 @@ def test_running_max_before_any_partitioning(spark):
         expected[k] = best
         best = v if best is None else max(best, v)
     assert got == expected
+
+
+def test_quotes_in_shuffled_files_are_judged_in_poll_order(spark):
+    """Many small files that hold the quotes in no order, named by a URI, give what one file gives."""
+    root = data_root("sf0.001")
+    staged = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(table_path(root, "fx_quotes")).repartition(70).write.parquet(table_path(staged, "fx_quotes"))
+    assert same_bag(rows_of(streams.stream_fx_guard(spark, f"file://{staged}")), sql_rows(root, streams.STREAM_FX_GUARD_SQL))
+
+
+def test_change_delivered_again_is_not_late(spark):
+    folder, out_dir = tempfile.mkdtemp(prefix="changes-"), tempfile.mkdtemp(prefix="feed-")
+    t0 = dt.datetime(2024, 1, 1, 12)
+    day = dt.timedelta(days=1)
+    schema = "change_id bigint, co_idn int, pkt_code string, old_status string, status string, ts timestamp_ntz"
+    for batch in ([(1, 1, "7", None, "MKAV", t0), (2, 1, "8", None, "MKAV", t0 + day)],
+                  [(1, 1, "7", None, "MKAV", t0), (3, 1, "9", None, "MKAV", t0)]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(table_path(folder, "stock_changes"))
+        late = streams.stream_feed_late_rows(spark, folder, out_dir=out_dir).collect()
+    assert [r.change_id for r in late] == [3]
