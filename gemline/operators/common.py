@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -126,6 +126,33 @@ def _sliced(ranged: DataFrame) -> DataFrame:
     return cut_lineage(ranged.withColumn("_part", F.spark_partition_id()), ranged.sparkSession)
 
 
+def time_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` cut into ranges of ``order``, the range's number in ``_part``; stored once, so that every reader
+    sees the same ranges."""
+    return _sliced(df.repartitionByRange(*[F.col(c) for c in order]))
+
+
+def last_within(df: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str,
+                itself: bool = False) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not null among the rows before each row of its group in ``order``.
+
+    ``itself`` counts the row's own value too.  ``order`` must be unique within a group.  Each range of rows is
+    scanned in a task of its own, and one row per range and group hands the last value on to later ranges, so
+    a group that holds a third of all rows is never in one task.
+    """
+    slices = time_slices(df.withColumn("_value", value), [*group, *order])
+    keys = ["_part", *group]
+    near = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    tails = slices.groupBy(*keys).agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_tail"))
+    tails = tails.withColumn("_tail", F.last("_tail", ignorenulls=True).over(earlier)).withColumnsRenamed(
+        {c: f"_t{c}" for c in keys})
+    local = slices.withColumn("_near", F.last("_value", ignorenulls=True).over(near))
+    return (local.join(tails, [F.col(c).eqNullSafe(F.col(f"_t{c}")) for c in keys])
+            .withColumn(name, F.coalesce("_near", "_tail"))
+            .drop("_value", "_near", "_tail", "_part", *[f"_t{c}" for c in keys]))
+
+
 def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "seq") -> DataFrame:
     """Number rows 1, 2, ... within each group in ``order``, without a one-task window.
 

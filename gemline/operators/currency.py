@@ -1,11 +1,12 @@
-"""Exchange rates: the quote guard, the versioned rate history and invoice rates.
+"""Exchange rates: the quote guard, the versioned rate history, invoice rates and revalued sales.
 
 The guard compares each quote with the last *accepted* rate of its tenant
-and currency, so it is a sequential fold: a quote's outcome depends on every
-earlier outcome of its group, which rules out ``lag`` or any window formula.
-Groups are hash-partitioned, sorted inside their partition, and folded by
-``mapInPandas`` batch by batch, keeping one small state per group - a group
-streams through its task instead of being collected.
+and currency, so a quote's outcome depends on every earlier outcome of its
+group, which rules out ``lag`` or any window formula.  It is still computed in
+parallel.  Quotes are cut into ranges of time (slices).  One pass states for every slice
+which rate it would end with for each rate it could begin with.  This
+table is short, because two different starts end alike once they accept the same quote.
+Chaining the tables gives each slice its true first rate, and a second pass judges all slices side by side.
 """
 
 from __future__ import annotations
@@ -18,80 +19,145 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from gemline.functions.decimals import trunc_to
-from gemline.operators.common import broadcast_if_small
+from gemline.operators.common import broadcast_if_small, last_within, time_slices
+from gemline.runtime import cut_lineage
 
 RATE = DecimalType(10, 4)
 RATE_UNITS = 10_000
 GUARD_LIMIT_UNITS = 15_000  # 1.50 in rate units: |diff| floored to 2 decimals must stay below it
+#: Stands for "no rate accepted yet"; an accepted rate is never zero.
+NO_RATE = 0
+_FAR = 1 << 50  # beyond any rate
 
+_GROUP = ["_part", "co_idn", "currency"]
+SLICE_SCHEMA = "_part int, co_idn int, currency string, lo bigint, hi bigint, rate_u bigint, poll_id bigint"
+ENTRY_SCHEMA = "_part int, co_idn int, currency string, first_u bigint, first_poll bigint"
 OUTCOME_SCHEMA = ("poll_id bigint, co_idn int, currency string, ts timestamp_ntz, rate_u bigint, "
-                  "reference_u bigint, outcome string")
-HISTORY_SCHEMA = "co_idn int, currency string, poll_id bigint, rate_u bigint, valid_from timestamp_ntz, " \
-                 "valid_to timestamp_ntz, stt int"
-
-
-def _accepts(rate_u: int, reference_u: int) -> bool:
-    diff = abs(rate_u - reference_u)
-    return (diff // 100) * 100 < GUARD_LIMIT_UNITS
-
-
-def _fold(batches: Iterator[pd.DataFrame], history: bool) -> Iterator[pd.DataFrame]:
-    """Fold quotes sorted by group, ts, poll_id.  State per group: last accepted rate.
-
-    With ``history`` the accepted quotes are emitted one step late, so each
-    carries the time of the next accepted quote as ``valid_to``.
-    """
-    last: dict[tuple, int | None] = {}
-    held: dict[tuple, list] = {}
+                  "reference_u bigint, outcome string, prev_accepted bigint")
+
+
+def accepts(rate_u: int, reference_u: int) -> bool:
+    """Whether two rates, in rate units, are close enough."""
+    return abs(rate_u - reference_u) // 100 * 100 < GUARD_LIMIT_UNITS
+
+
+class SliceEnds:
+    """The last accepted quote of a slice for every rate that the slice can begin with."""
+
+    def __init__(self) -> None:
+        self.untouched = [(-_FAR, NO_RATE - 1), (NO_RATE + 1, _FAR)]  # first rates that no quote was close to
+        self.unset = True  # without a first rate, none was accepted so far
+        self.ends: list[tuple[int, int, list[tuple[int, int]]]] = []  # rate, poll_id, first rates leading to it
+
+    def add(self, rate_u: int, poll_id: int) -> None:
+        if rate_u == 0:
+            return
+        joined = [r for end in self.ends if accepts(rate_u, end[0]) for r in end[2]]
+        if self.unset and rate_u > 0:
+            joined.append((NO_RATE, NO_RATE))
+            self.unset = False
+        low, high = rate_u - GUARD_LIMIT_UNITS + 1, rate_u + GUARD_LIMIT_UNITS - 1
+        if any(a <= high and low <= b for a, b in self.untouched):
+            joined += [(max(a, low), min(b, high)) for a, b in self.untouched if a <= high and low <= b]
+            self.untouched = [r for a, b in self.untouched for r in ((a, min(b, low - 1)), (max(a, high + 1), b))
+                              if r[0] <= r[1]]
+        if joined:
+            self.ends = [end for end in self.ends if not accepts(rate_u, end[0])]
+            self.ends.append((rate_u, poll_id, _merged(joined)))
+
+    def rows(self) -> list[tuple[int, int, int, int]]:
+        """``lo``, ``hi``, ``rate_u`` and ``poll_id``; first rates in no row stay as they are."""
+        return [(lo, hi, rate, poll) for rate, poll, firsts in self.ends for lo, hi in firsts] or [(_FAR, _FAR, 0, 0)]
+
+
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for lo, hi in sorted(ranges):
+        if out and lo <= out[-1][1] + 1:
+            out[-1] = (out[-1][0], max(hi, out[-1][1]))
+        else:
+            out.append((lo, hi))
+    return out
+
+
+def _slice_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``SliceEnds`` of each slice; rows come sorted by slice, tenant, currency and time."""
+    columns = [*_GROUP, "lo", "hi", "rate_u", "poll_id"]
+    group, ends = None, SliceEnds()
+    for pdf in batches:
+        done = []
+        for *at, rate_u, poll_id in zip(*[pdf[c] for c in (*_GROUP, "rate_u", "poll_id")]):
+            if at != group:
+                done += [(*group, *row) for row in ends.rows()] if group else []
+                group, ends = at, SliceEnds()
+            ends.add(0 if pd.isna(rate_u) else int(rate_u), int(poll_id))
+        yield pd.DataFrame(done, columns=columns)
+    if group:
+        yield pd.DataFrame([(*group, *row) for row in ends.rows()], columns=columns)
+
+
+def _chain(slices: pd.DataFrame) -> pd.DataFrame:
+    """The first rate of every slice of one tenant and currency; a few rows a slice come in."""
+    rate, poll, rows = int(slices["seed_u"].iloc[0]), -1, []
+    for part, ends in slices.groupby("_part", sort=True):
+        rows.append((part, ends["co_idn"].iloc[0], ends["currency"].iloc[0], rate, poll))
+        hit = ends[(ends["lo"] <= rate) & (rate <= ends["hi"])]
+        if len(hit):
+            rate, poll = int(hit["rate_u"].iloc[0]), int(hit["poll_id"].iloc[0])
+    return pd.DataFrame(rows, columns=[*_GROUP, "first_u", "first_poll"])
+
+
+def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Outcomes of quotes sorted by slice, tenant, currency and time; the state is one accepted quote."""
+    group, last, last_poll = None, NO_RATE, -1
     for pdf in batches:
-        out = []
-        for poll_id, co, cur, ts, rate_u, seed_u in zip(pdf.poll_id, pdf.co_idn, pdf.currency, pdf.ts,
-                                                       pdf.rate_u, pdf.seed_u):
-            key = (co, cur)
-            if key not in last:
-                last[key] = None if pd.isna(seed_u) else int(seed_u)
-            ref = last[key]
+        rows = []
+        for *at, poll_id, ts, rate_u, first_u, first_poll in zip(
+                *[pdf[c] for c in (*_GROUP, "poll_id", "ts", "rate_u", "first_u", "first_poll")]):
+            if at != group:
+                group, last, last_poll = at, int(first_u), int(first_poll)
             r = None if pd.isna(rate_u) else int(rate_u)
-            if ref is None:
-                outcome, reference = ("accepted" if r is not None and r > 0 else "no_current"), None
-            elif r is None or r == 0:
-                outcome, reference = "missing", None
+            reference = closes = None
+            if last == NO_RATE:
+                outcome = "accepted" if r is not None and r > 0 else "no_current"
+            elif not r:
+                outcome = "missing"
             else:
-                outcome, reference = ("accepted" if _accepts(r, ref) else "rejected"), ref
+                outcome, reference = "accepted" if accepts(r, last) else "rejected", last
             if outcome == "accepted":
-                last[key] = r
-                if history:
-                    prev = held.get(key)
-                    if prev is not None:
-                        out.append([prev[0], prev[1], prev[2], prev[3], prev[4], ts, 0])
-                    held[key] = [co, cur, poll_id, r, ts]
-            if not history:
-                out.append([poll_id, co, cur, ts, r, reference, outcome])
-        if out:
-            cols = (["co_idn", "currency", "poll_id", "rate_u", "valid_from", "valid_to", "stt"] if history
-                    else ["poll_id", "co_idn", "currency", "ts", "rate_u", "reference_u", "outcome"])
-            yield pd.DataFrame(out, columns=cols)
-    if history and held:
-        yield pd.DataFrame([[v[0], v[1], v[2], v[3], v[4], None, 1] for v in held.values()],
-                           columns=["co_idn", "currency", "poll_id", "rate_u", "valid_from", "valid_to", "stt"])
-
-
-def _prepared(quotes: DataFrame, seed: DataFrame | None) -> DataFrame:
-    q = quotes.select("poll_id", "co_idn", "currency", "ts",
-                      (F.col("rate") * F.lit(RATE_UNITS)).cast("bigint").alias("rate_u"))
-    if seed is None:
-        q = q.withColumn("seed_u", F.lit(None).cast("bigint"))
-    else:
-        s = seed.select("co_idn", "currency", (F.col("rate") * F.lit(RATE_UNITS)).cast("bigint").alias("seed_u"))
-        q = q.join(broadcast_if_small(s), ["co_idn", "currency"], "left")
-    return (q.repartition("co_idn", "currency")
-            .sortWithinPartitions("co_idn", "currency", "ts", "poll_id"))
+                closes, last, last_poll = None if last_poll < 0 else last_poll, r, int(poll_id)
+            rows.append((poll_id, at[1], at[2], ts, r, reference, outcome, closes))
+        out = pd.DataFrame(rows, columns=["poll_id", "co_idn", "currency", "ts", "rate_u", "reference_u", "outcome",
+                                          "prev_accepted"])
+        yield out.astype({"rate_u": "Int64", "reference_u": "Int64", "prev_accepted": "Int64"})
 
 
 def _rate(col: str) -> F.Column:
     return (F.col(col).cast(DecimalType(20, 0)) / F.lit(RATE_UNITS)).cast(RATE)
 
 
+def _units(col: str) -> F.Column:
+    return (F.col(col) * F.lit(RATE_UNITS)).cast("bigint")
+
+
+def _outcomes(quotes: DataFrame, seed: DataFrame | None) -> DataFrame:
+    q = quotes.select("poll_id", "co_idn", "currency", "ts", _units("rate").alias("rate_u"))
+    order = ["co_idn", "currency", "ts", "poll_id"]
+    slices = time_slices(q, order)
+
+    def by_slice(df: DataFrame) -> DataFrame:
+        return df.repartition(*_GROUP).sortWithinPartitions("_part", *order)
+
+    ends = by_slice(slices).mapInPandas(_slice_ends, SLICE_SCHEMA)
+    if seed is None:
+        ends = ends.withColumn("seed_u", F.lit(NO_RATE).cast("bigint"))
+    else:
+        s = seed.select("co_idn", "currency", _units("rate").alias("seed_u"))
+        ends = ends.join(s, ["co_idn", "currency"], "left").fillna({"seed_u": NO_RATE})
+    first = ends.groupBy("co_idn", "currency").applyInPandas(_chain, ENTRY_SCHEMA)
+    return by_slice(slices.join(first, _GROUP)).mapInPandas(_judge, OUTCOME_SCHEMA)
+
+
 def fx_guard(quotes: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Outcome of every quote: accepted, rejected, missing or no_current.
 
@@ -99,22 +165,53 @@ def fx_guard(quotes: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     currency, rate)`` gives each group's current rate before the first
     quote (the open row of an existing history); without it the first
     positive quote is accepted.  A rejected quote never becomes the reference.
-    ``seed`` holds one row per tenant and currency, broadcast once its row count is checked.
     """
-    folded = _prepared(quotes, seed).mapInPandas(lambda it: _fold(it, history=False), OUTCOME_SCHEMA)
-    return folded.select("poll_id", "co_idn", "currency", "ts", _rate("rate_u").alias("rate"),
-                         _rate("reference_u").alias("reference"), "outcome")
+    return _outcomes(quotes, seed).select("poll_id", "co_idn", "currency", "ts", _rate("rate_u").alias("rate"),
+                                          _rate("reference_u").alias("reference"), "outcome")
 
 
-def fx_history(quotes: DataFrame, seed: DataFrame | None = None) -> DataFrame:
-    """Versioned rate history: one row per accepted quote, valid until the next accepted one.
+def rate_versions(outcomes: DataFrame) -> DataFrame:
+    """Versions of the accepted rates: each valid until the next accepted quote of its group.
 
+    Every accepted quote names the one it closes (``prev_accepted``), so the end of a
+    version is an equi-join on ``poll_id``, not a window over one group.
     The open row (``valid_to`` null) has ``stt = 1``; closed rows ``stt = 0``.
-    An unchanged rate still adds a row.
     """
-    folded = _prepared(quotes, seed).mapInPandas(lambda it: _fold(it, history=True), HISTORY_SCHEMA)
-    return folded.select("co_idn", "currency", "poll_id", _rate("rate_u").alias("rate"), "valid_from", "valid_to",
-                         "stt")
+    acc = outcomes.filter(F.col("outcome") == "accepted")
+    closers = acc.filter(F.col("prev_accepted").isNotNull()).select(
+        F.col("prev_accepted").alias("poll_id"), F.col("ts").alias("valid_to"))
+    return acc.join(closers, "poll_id", "left").select(
+        "co_idn", "currency", "poll_id", "rate", F.col("ts").alias("valid_from"), "valid_to",
+        F.when(F.col("valid_to").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("stt"))
+
+
+def fx_history(quotes: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+    """Versioned rate history: one row per accepted quote; an unchanged rate still adds a row."""
+    judged = cut_lineage(_outcomes(quotes, seed), quotes.sparkSession)
+    return rate_versions(judged.withColumn("rate", _rate("rate_u")))
+
+
+def sales_in_currencies(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly sales of each tenant in each of its currencies, at the rate in force when they were sold.
+
+    ``sales(co_idn, trns_ts, lines, valued, dollars)`` sums up the lines of each moment; ``valued`` counts
+    those with a dollar value.  ``unrated`` lines have none, or were sold before the first rate.  The rate in
+    force is carried forward along time, so no line meets more than one rate a currency.
+    """
+    rates = history.select("co_idn", "currency", F.col("valid_from").alias("at"), "poll_id", "rate")
+    own = rates.select("co_idn", "currency").distinct()
+    sold = sales.join(own, "co_idn").withColumnRenamed("trns_ts", "at")
+    # at equal times rates come first: a rate is in force from its own moment on
+    events = rates.withColumn("sale", F.lit(False)).unionByName(
+        sold.withColumn("sale", F.lit(True)), allowMissingColumns=True)
+    rated = last_within(events, ["co_idn", "currency"], ["at", "sale", "poll_id"], F.col("rate"), "in_force",
+                        itself=True).where("sale")
+    known = F.col("in_force").isNotNull()
+    value = F.col("dollars").cast(DecimalType(24, 5)) * F.col("in_force")
+    return rated.groupBy("co_idn", F.trunc("at", "month").alias("month"), "currency").agg(
+        F.sum("lines").alias("lines"),
+        (F.sum("lines") - F.sum(F.when(known, F.col("valued")).otherwise(0))).alias("unrated"),
+        trunc_to(F.coalesce(F.sum(value), F.lit(0)).cast(DecimalType(38, 9)), 2).cast(DecimalType(38, 2)).alias("vlu"))
 
 
 def close_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:

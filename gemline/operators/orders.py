@@ -175,3 +175,22 @@ def approve_packets(requests: DataFrame, stock: DataFrame, offers: DataFrame, te
                .select("req_id", "req_status", "reason", F.coalesce("available", F.lit(0)).alias("available"),
                        F.coalesce("invalid", F.lit(0)).alias("invalid"), "inv_id"))
     return {"headers": heads, "lines": lines, "outcome": outcome}
+
+
+def approval_memos(headers: DataFrame, lines: DataFrame, terms: DataFrame, stock: DataFrame) -> DataFrame:
+    """The consignment memos of an approval: one row per accepted request and available stone.
+
+    A transaction with confirmed or issued lines requests their stones; without known terms it is refused.  A
+    single stone goes to the lowest accepted request only, other stock to every request.  One aggregate does
+    both, so a stone that very many requests want is reduced before the shuffle.
+    """
+    wanted = lines.where(F.col("status").isin(*INVOICE_STATUSES)).select("transaction_sales_idn", "stock_idn")
+    accepted = (headers.select("transaction_sales_idn", "buyer_terms_idn")
+                .join(terms.select("buyer_terms_idn", "nme_idn"), "buyer_terms_idn"))
+    free = stock.where((F.col("stt") == 1) & F.col("status").isin(*AVAILABLE_STATUSES)).select("stock_idn", "stock_type")
+    request = F.col("transaction_sales_idn")
+    shared = F.when(F.coalesce(F.col("stock_type") != "NR", F.lit(True)), request)
+    first = F.min(F.struct(request, "nme_idn")).alias("first")
+    return (wanted.distinct().join(accepted, "transaction_sales_idn").join(free, "stock_idn")
+            .groupBy("stock_idn", shared.alias("shared")).agg(first)
+            .select("first.transaction_sales_idn", "stock_idn", "first.nme_idn"))

@@ -143,6 +143,8 @@ def stone_facts(headers: DataFrame, lines: DataFrame, stock: DataFrame, process:
         F.sum("w").alias("w"),
         F.sum(trunc_to("w", 3)).alias("w3"),
         F.sum("v_unit").alias("v_unit"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count("v_unit").alias("valued"),
         F.sum("v_exact").alias("v_exact"),
         F.sum("v_parcel").alias("v_parcel"),
         F.sum("v_parcel_fx").alias("v_parcel_fx"),
@@ -263,13 +265,13 @@ def sold_by_shape_daily(headers, lines, stock, process, co=None, start=None, end
 
 
 def distinct_buyers(headers, lines, terms, process, co=None, start=None, end=None,
-                    keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct buyers over the six sale and delivery processes; a null buyer counts once.
+                    keys: Sequence[str] = (), process_names: Iterable[str] = BUYER_PROCESSES) -> DataFrame:
+    """Distinct buyers over the sale and delivery processes; a null buyer counts once.
 
     Headers are reduced to distinct terms before the terms join, so a buyer
     who trades very often does not make a hot join key.
     """
-    h = qualifying_headers(headers, process, co, start, end, BUYER_PROCESSES)
+    h = qualifying_headers(headers, process, co, start, end, process_names)
     open_lines = lines.filter(F.col("status").isin(*OPEN_LINE_STATUSES)).select("transaction_sales_idn")
     h = h.join(open_lines, "transaction_sales_idn", "left_semi")
     group = ["co_idn"] if keys else []

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemline.operators import currency as ops
+from gemline.operators import sales
 from gemline.sources.tables import Tables
 
 
@@ -91,3 +92,42 @@ def current_fx_rate_sql(co=1, currency: str = "INR") -> str:
     from gemline.sql import render
 
     return render(CURRENT_FX_RATE_SQL, co=int(co), currency=currency)
+
+
+def sales_in_local_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly single-stone sales of every tenant in each of its currencies, at the rate in force at each sale."""
+    t = Tables(spark, root)
+    facts = sales.stone_facts(t.transaction_sales, t.transaction_d_sales, t.stock_m, t.stock_process,
+                              process_names=sales.SALE_PROCESSES, keys=("trns_ts",))
+    moments = facts.where(F.col("stock_type").isin(*sales.SINGLE_STONE_TYPES)).groupBy("co_idn", "trns_ts").agg(
+        F.sum("lines").alias("lines"), F.sum("valued").alias("valued"), F.sum("v_unit").alias("dollars"))
+    return ops.sales_in_currencies(moments, ops.fx_history(t.fx_quotes))
+
+
+# cents * thousandths of a carat * 1/10000 rate units = 1/10^9 of the currency
+SALES_IN_LOCAL_CURRENCY_SQL = "WITH " + FX_WALK_CTE + """,
+rates AS (
+  SELECT co_idn, currency, rate, ts AS valid_from,
+         lead(ts) OVER (PARTITION BY co_idn, currency ORDER BY ts, poll_id) AS valid_to
+  FROM walk WHERE outcome = 'accepted'
+),
+sold AS (
+  SELECT row_number() OVER () AS line, h.co_idn, h.trns_ts, CAST(d.weight * 1000 AS HUGEINT) AS wm,
+         CAST(coalesce(d.sal_rte, d.quot) * 100 AS HUGEINT) * 10000
+           // CAST(nullif(coalesce(d.sal_exh_rte, d.quot_exh_rte), 0) * 10000 AS HUGEINT) AS cents
+  FROM transaction_d_sales d JOIN transaction_sales h USING (transaction_sales_idn)
+  JOIN stock_process p ON p.process_idn = h.process_idn AND p.co_idn = h.co_idn
+  JOIN stock_m s ON s.stock_idn = d.stock_idn AND s.co_idn = h.co_idn
+  WHERE d.status IN ('CF', 'IS') AND p.nme IN ('lsale', 'sale', 'branch_sale') AND s.stock_type = 'NR'
+    AND coalesce(s.attr['special'], '10') <> '60'
+),
+valued AS (
+  SELECT sold.co_idn, CAST(date_trunc('month', trns_ts) AS DATE) AS month, c.currency,
+         cents * wm * CAST(r.rate * 10000 AS HUGEINT) AS v
+  FROM sold JOIN (SELECT DISTINCT co_idn, currency FROM rates) c ON c.co_idn = sold.co_idn
+  LEFT JOIN rates r ON r.co_idn = sold.co_idn AND r.currency = c.currency AND r.valid_from <= trns_ts
+    AND (r.valid_to IS NULL OR r.valid_to > trns_ts)
+)
+SELECT co_idn, month, currency, count(*), count(*) - count(v),
+       CAST(CAST(coalesce(sum(v), 0) AS HUGEINT) // 10000000 AS DECIMAL(36,0)) * CAST(0.01 AS DECIMAL(2,2))
+FROM valued GROUP BY ALL"""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemline.operators import attributes
+from gemline.operators import attributes, stock_control
 from gemline.operators.common import active_rows
 from gemline.sources.tables import Tables
 from gemline.sql import render
@@ -63,3 +63,48 @@ def attr_project_sql(keys: Sequence[str] = PROJECTED_KEYS, default: str | None =
         else:
             cols.append(f"coalesce(attr['{k}'], {d}) AS {k}")
     return f"SELECT stock_idn, {', '.join(cols)} FROM stock_m"
+
+
+def stock_sales_check(spark: SparkSession, root: str) -> DataFrame:
+    """Single stones still offered though sold, marked as sold without a sale, or sold more than once."""
+    t = Tables(spark, root)
+    return stock_control.stock_sales_issues(t.stock_m, t.transaction_sales, t.transaction_d_sales, t.stock_process)
+
+
+STOCK_SALES_CHECK_SQL = """
+WITH sale AS (
+  SELECT d.stock_idn, h.co_idn, count(DISTINCT h.transaction_sales_idn) AS sales, max(h.trns_ts) AS last_sale
+  FROM transaction_d_sales d JOIN transaction_sales h USING (transaction_sales_idn)
+  JOIN stock_process p ON p.process_idn = h.process_idn AND p.co_idn = h.co_idn
+  WHERE d.status = 'CF' AND p.nme IN ('lsale', 'sale', 'branch_sale') GROUP BY ALL
+),
+stone AS (
+  SELECT s.stock_idn, s.co_idn, s.status, coalesce(sales, 0) AS sales, last_sale
+  FROM stock_m s LEFT JOIN sale USING (stock_idn, co_idn) WHERE s.stock_type = 'NR' AND s.stt = 1
+)
+SELECT stock_idn, 'listed', co_idn, status, sales, last_sale FROM stone
+WHERE sales > 0 AND status IN ('MKAV', 'BRAV', 'LB_PRI')
+UNION ALL SELECT stock_idn, 'unsold', co_idn, status, sales, last_sale FROM stone
+WHERE sales = 0 AND status IN ('MKSD', 'BRC_MKSD')
+UNION ALL SELECT stock_idn, 'resold', co_idn, status, sales, last_sale FROM stone WHERE sales > 1"""
+
+
+def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long stones stay in each status, per tenant, from the whole change history."""
+    return stock_control.status_dwell_times(Tables(spark, root).stock_changes)
+
+
+STATUS_DWELL_TIMES_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (change_id) change_id, co_idn, trim(pkt_code, chr(32) || chr(9) || chr(10) || chr(13)) AS code, status, ts
+  FROM stock_changes
+),
+m AS (SELECT *, lag(status) OVER w AS before FROM c WINDOW w AS (PARTITION BY co_idn, code ORDER BY ts, change_id)),
+e AS (
+  SELECT co_idn, status, ts, lead(ts) OVER (PARTITION BY co_idn, code ORDER BY ts, change_id) AS until
+  FROM m WHERE before IS NULL OR before <> status
+),
+l AS (SELECT co_idn, status, until IS NULL AS still, (epoch_us(until) - epoch_us(ts)) // 1000000 AS seconds FROM e)
+SELECT co_idn, status, count(*) FILTER (NOT still), count(*) FILTER (still), CAST(coalesce(sum(seconds), 0) AS BIGINT),
+       quantile_disc(seconds, 0.5)
+FROM l GROUP BY co_idn, status"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gemline.operators.currency import rate_versions
 from gemline.operators.feeds import LISTED_STATUSES
 from gemline.runtime import new_run_dir
 from gemline.sources.tables import table_path
@@ -32,7 +33,7 @@ def stream_fx_history(spark: SparkSession, root: str, out_dir: str | None = None
     Runs (or, with an existing ``out_dir``, resumes) the stream over the quotes first.
     """
     out_dir = out_dir or new_run_dir(spark, "stream_fx_guard")
-    return fx_guard.history(fx_guard.run(spark, table_path(root, "fx_quotes"), out_dir, max_files))
+    return rate_versions(fx_guard.run(spark, table_path(root, "fx_quotes"), out_dir, max_files))
 
 
 def stream_feed_changes(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -8,7 +8,7 @@ quote follows the batch guard's rules.
 
 Outcomes and last accepted rates go through a ``BatchLog``, so a restart
 repeats nothing.  Accepted rows are the rate history's appends, one set per
-batch; ``history`` turns them into versions.
+batch; ``rate_versions`` turns them into versions.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemline.operators.currency import GUARD_LIMIT_UNITS, RATE, RATE_UNITS
+from gemline.operators.currency import RATE, RATE_UNITS, accepts
 from gemline.runtime import cut_lineage
 from gemline.streaming.batch_log import BatchLog
 from gemline.streaming.sources import file_stream
@@ -50,7 +50,7 @@ def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             elif r is None or r == 0:
                 outcome = "missing"
             else:
-                outcome = "accepted" if (abs(r - last_u) // 100) * 100 < GUARD_LIMIT_UNITS else "rejected"
+                outcome = "accepted" if accepts(r, last_u) else "rejected"
             if outcome == "accepted":
                 closes, last_u, last_ts, last_poll = last_poll, r, ts, int(poll_id)
             rows.append((poll_id, co, cur, ts, r, outcome, closes))
@@ -90,17 +90,3 @@ def run(spark: SparkSession, quotes_path: str, out_dir: str, max_files: int | No
              .option("checkpointLocation", os.path.join(out_dir, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
     return log.read("outcomes", OUTCOME_SCHEMA).drop("_batch")
-
-
-def history(outcomes: DataFrame) -> DataFrame:
-    """Versions of the accepted rates: each valid until the next accepted quote of its group.
-
-    Every accepted quote names the accepted quote it closes, so the end of a
-    version is an equi-join on ``poll_id``, not a window over one group.
-    """
-    acc = outcomes.filter(F.col("outcome") == "accepted")
-    closers = acc.filter(F.col("prev_accepted").isNotNull()).select(
-        F.col("prev_accepted").alias("poll_id"), F.col("ts").alias("valid_to"))
-    h = acc.join(closers, "poll_id", "left")
-    return h.select("co_idn", "currency", "poll_id", "rate", F.col("ts").alias("valid_from"), "valid_to",
-                    F.when(F.col("valid_to").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("stt"))
