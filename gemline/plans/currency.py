@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gemline.operators import currency as ops
 from gemline.operators import sales
+from gemline.runtime import exists, new_run_dir
+from gemline.sources.snapshots import publish, read_snapshot
 from gemline.sources.tables import Tables
 
 
@@ -15,17 +17,25 @@ def fx_guard(spark: SparkSession, root: str) -> DataFrame:
     return ops.fx_guard(Tables(spark, root).fx_quotes)
 
 
-def exchange_rate_update(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
-    """The rate history after reading the quotes: one row per accepted quote.
+def exchange_rate_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Bring the rate history in the versioned table ``target`` up to date with the quotes; returns the history.
 
-    With an existing ``history`` (same columns) its open rows seed the guard
-    and are closed at the first new accepted quote of their group.
+    Only quotes after the open rate of their tenant and currency are judged, against that rate.  The first one
+    accepted closes it.  Running the job again adds nothing.
     """
     quotes = Tables(spark, root).fx_quotes
-    if history is None:
-        return ops.fx_history(quotes)
-    seed = history.filter(F.col("stt") == 1).select("co_idn", "currency", "rate")
-    return ops.close_history(history, ops.fx_history(quotes, seed))
+    target = target or new_run_dir(spark, "exchange_rate_update")
+    if not exists(spark, target):
+        publish(ops.fx_history(quotes), target)
+        return read_snapshot(spark, target)
+    history = read_snapshot(spark, target)
+    current = history.where("stt = 1")
+    after = current.select("co_idn", "currency", F.struct(F.col("valid_from").alias("ts"), "poll_id").alias("last"))
+    fresh = quotes.join(after, ["co_idn", "currency"], "left").where(
+        F.col("last").isNull() | (F.struct("ts", "poll_id") > F.col("last"))).drop("last")
+    added = ops.fx_history(fresh, current.select("co_idn", "currency", "rate"))
+    publish(ops.close_history(history, added), target)
+    return read_snapshot(spark, target)
 
 
 def rate_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -33,12 +43,6 @@ def rate_alerts(spark: SparkSession, root: str) -> DataFrame:
     return fx_guard(spark, root).filter(F.col("outcome").isin("rejected", "missing"))
 
 
-def write_history(history: DataFrame, path: str) -> str:
-    """Write a new version of the history table; readers switch to it once the write succeeded."""
-    history.write.mode("errorifexists").parquet(path)
-    return path
-
-
 # Sequential walk per tenant and currency in (ts, poll_id) order; last_acc is the last accepted rate.
 FX_WALK_CTE = """
 RECURSIVE q AS (

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gemline.operators import attributes, stock_control
 from gemline.operators.common import active_rows
+from gemline.runtime import new_run_dir
+from gemline.sources.snapshots import publish, read_snapshot
 from gemline.sources.tables import Tables
 from gemline.sql import render
 
@@ -26,10 +28,11 @@ def attr_project(spark: SparkSession, root: str, keys: Sequence[str] = PROJECTED
     return attributes.attr_project(Tables(spark, root).stock_m, keys, default)
 
 
-def write_stock_version(df: DataFrame, path: str) -> str:
-    """Write the next version of ``stock_m`` to a new folder; readers switch only after it succeeds."""
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def next_stock_version(stock: DataFrame, target: str | None = None) -> DataFrame:
+    """Write patched ``stock`` as the next version of the versioned table ``target`` and read it back."""
+    target = target or new_run_dir(stock.sparkSession, "stock")
+    publish(stock, target)
+    return read_snapshot(stock.sparkSession, target)
 
 
 ACTIVE_TENANT_ROWS_SQL = "SELECT stock_idn FROM stock_m WHERE co_idn = $co AND stt = 1 $extra"

@@ -24,6 +24,8 @@ TABLE_NAMES = (
     "pkt_fnlpln_t",
     "bid_alloc",
     "bid_alloc_d",
+    "mail_format",
+    "employee",
 )
 
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from gemline.operators import currency, stock_control
+from gemline.operators import currency, reports, stock_control
 from gemline.operators.common import last_within
 from gemline.plans import bids, currency as currency_jobs, orders, stock
 from gemline.sources.snapshots import append_new
@@ -92,3 +92,45 @@ def test_memos_are_written_once(spark, scratch):
     assert first and orders.approval_memos(spark, data_root("sf0.001"), scratch + "/memos").count() == first
     more = spark.createDataFrame([(-1, -1, 5)], "transaction_sales_idn long, stock_idn long, nme_idn long")
     assert append_new(more, scratch + "/memos", ["transaction_sales_idn", "stock_idn"]).count() == first + 1
+
+
+def test_rate_history_grows_only_by_new_quotes(spark, scratch):
+    start = dt.datetime(2024, 1, 1)
+    rates = ["70.00", "75.00", "70.50", "71.00", "74.00"]
+    quotes = spark.createDataFrame([(i, 1, "INR", start + dt.timedelta(days=i), Decimal(r)) for i, r in enumerate(rates)],
+                                   "poll_id bigint, co_idn int, currency string, ts timestamp_ntz, rate decimal(10,4)")
+    for folder, n in (("early", 3), ("late", 5)):
+        quotes.where(F.col("poll_id") < n).write.parquet(f"{scratch}/{folder}/fx_quotes.parquet")
+    first = currency_jobs.exchange_rate_update(spark, scratch + "/early", scratch + "/history")
+    assert sorted((r.poll_id, r.stt) for r in first.collect()) == [(0, 0), (2, 1)]
+    for _ in range(2):
+        later = currency_jobs.exchange_rate_update(spark, scratch + "/late", scratch + "/history")
+        assert sorted(rows_of(later), key=lambda r: r[2]) == sorted(
+            rows_of(currency_jobs.exchange_rate_update(spark, scratch + "/late")), key=lambda r: r[2])
+
+
+def test_sales_mail_fills_the_newest_template(spark):
+    # addresses, names and templates are made up for the test
+    formats = spark.createDataFrame(
+        [(1, 1, "saleSummary", "old", "old", (["a@x.test"], [], []), 1),
+         (2, 1, "saleSummary", "~mailsubj ~dte", "~soldDetails|~deliveredDetails|~salePersonDetails|~custSoldCnt ~custSoldCnt",
+          ([" A@x.test", "b@x.test", None, ""], ["a@X.test"], None), 1),
+         (3, 1, "saleSummary", "off", "off", (["a@x.test"], [], []), 0)],
+        "mail_format_idn long, co_idn int, nme string, subject string, body string, "
+        "recipientlist struct<to:array<string>,cc:array<string>,bcc:array<string>>, stt int")
+    rows = spark.createDataFrame(
+        [(1, "sold", "Total", 3, Decimal("2.500"), Decimal("4.00")), (1, "sold", "Parcel", 2, Decimal("1.250"), None),
+         (1, "sold", "Round", 1, Decimal("1.250"), Decimal("4.00")), (1, "delivered", "Total", None, None, None),
+         (1, "employee", "7", 1, Decimal("1.250"), Decimal("4.00")), (1, "employee", "none", 1, None, None)],
+        "co_idn int, section string, label string, qty long, crtwt decimal(24,3), vlu decimal(24,2)")
+    people = spark.createDataFrame([(7, "~custSoldCnt")], "emp_idn long, nme string")
+    buyers = spark.createDataFrame([(1, 9)], "co_idn int, buyers long")
+    mails = reports.sales_mails(formats, reports.sales_mail_tables(rows, people), buyers, dt.date(2024, 1, 1), dt.date(2024, 1, 6))
+    got = {r.recipient: (r.subject, r.body) for r in mails.collect()}
+    head = "<th>Qty</th><th>Crtwt</th><th>Value</th></tr>"
+    sold = (f"<table><tr><th>Shape</th>{head}<tr><td>Round</td><td>1</td><td>1.25</td><td>4.00</td></tr>"
+            "<tr><td>Parcel</td><td>2</td><td>1.250</td><td>0.00</td></tr><tr><td>Total</td><td>3</td><td>2.50</td><td>4.00</td></tr></table>")
+    staff = (f"<table><tr><th>Employee</th>{head}<tr><td></td><td>1</td><td>0.00</td><td>0.00</td></tr>"
+             "<tr><td>~custSoldCnt</td><td>1</td><td>1.25</td><td>4.00</td></tr></table>")
+    want = ("Weekly 01-01-2024 To 06-01-2024", f"{sold}||{staff}|9 ~custSoldCnt")
+    assert got == {"a@x.test": want, "b@x.test": want}
