@@ -80,11 +80,12 @@ RULES = (
 )
 #: What a licence sentence contains; other sentences are passed over.
 CUE = r"(?i)licen[sc]e|redistribut|free software|permission|copyright|rights reserved|endorse|CC BY"
-_END = r"(?<=[.;!?])[\s]+(?=[^a-z])"
+#: Loops in these patterns never give back what they read, so a long run of blanks or comment signs takes linear time.
+_END = r"(?<=[.;!?])\s++(?=[^a-z])"
 #: What may start a line besides text: comment signs and item numbers.
-_PREFIX = r"[ \t]*(?:(?://|[#*;]|--|[0-9]\.)[ \t]*)*"
-_LINE = r"\s*\n\s*" + _PREFIX
-_WRAP = r"(?<!\n)\r?\n(?![ \t]*\r?\n)" + _PREFIX
+_PREFIX = r"(?:[ \t#*;]++|//|--|[0-9]\.)*+"
+_LINE = r"\n\s*+" + _PREFIX
+_WRAP = r"(?<!\n)\r?\n(?![ \t]*+\r?\n)" + _PREFIX
 
 
 def normalised(sentence: str) -> str:

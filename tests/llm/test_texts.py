@@ -153,3 +153,9 @@ def test_licences_follow_their_rules(spark, odd, none):
     assert got[5] == (["Apache-2.0", "all-rights-reserved"], 0)
     assert all(r.licences == [] and r.n_unknown == 0 for r in licenses.find_licences(odd).collect())
     assert licenses.find_licences(none).count() == 0
+
+
+def test_long_runs_in_licence_texts(spark):
+    runs = [" ", "#", "\n# ", "# ", "1.", "//", "-- ", "\r\n", " \n", ". "]
+    rows = [(i, "Licence " + run * 50_000 + "\n" + "Released under the MIT License.") for i, run in enumerate(runs)]
+    assert all(r.licences == ["MIT"] for r in licenses.find_licences(table(spark, rows)).collect())
