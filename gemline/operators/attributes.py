@@ -2,7 +2,7 @@
 
 A bag is an open ``map<string,string>`` (``stock_m.attr``).  Dictionaries
 that decode codes to labels (``attr_def``, ``attr_code``) are per-tenant
-configuration of a few thousand rows at most, broadcast once their row count is checked.
+configuration of a few thousand rows at most.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql.types import DecimalType
 
 from gemline.functions.bags import bag_merge, bag_value
 from gemline.functions.decimals import trunc_to
-from gemline.operators.common import broadcast_if_small
 
 PARCEL_TYPES = ("MIX", "SMX")
 CARAT_KEY = "crtwt"
@@ -96,9 +95,9 @@ def decode_attributes(df: DataFrame, attr_def: DataFrame, attr_code: DataFrame,
     long = df.select(key, "co_idn", "stock_type", F.explode(F.array(*[
         F.struct(F.lit(a).alias("attr"), bag_value("attr", a).alias("value")) for a in attrs])).alias("_kv")) \
         .select(key, "co_idn", "stock_type", "_kv.attr", "_kv.value")
-    defs = broadcast_if_small(attr_def.select("co_idn", "attr", "kind", "decimals"))
-    codes = broadcast_if_small(attr_code.select("co_idn", "attr", F.col("code").cast("string").alias("value"), "print",
-                                         "web", "out_map"))
+    defs = attr_def.select("co_idn", "attr", "kind", "decimals")
+    codes = attr_code.select("co_idn", "attr", F.col("code").cast("string").alias("value"), "print", "web",
+                             "out_map")
     j = long.join(defs, ["co_idn", "attr"], "left").join(codes, ["co_idn", "attr", "value"], "left")
     if partner is not None:
         label = F.coalesce(F.nullif(F.col("out_map").getItem(partner), F.lit("")), F.upper("print"))

@@ -11,56 +11,26 @@ from pyspark.sql.types import StructField, StructType
 from gemline.runtime import cut_lineage
 
 
-LOOKUP_MAX_ROWS = 200_000  # lookup sides are a few narrow columns, so this stays well under executor memory
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    The count runs over ``limit(max_rows + 1)``, so a large table stops the
-    scan early instead of being read whole.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint once its row count is checked, else unchanged.
-
-    Lookup and configuration tables (processes, dictionaries, templates,
-    accounts) are small by nature, but a hint would broadcast them whatever
-    their size.  Beyond the bound the join is left to the planner and
-    adaptive execution, which shuffle both sides.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def range_join(left: DataFrame, ranges: DataFrame, keys: Sequence[str], value: str, lo: str, hi: str,
-               how: str = "left", max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+               how: str = "left") -> DataFrame:
     """Join ``left`` to the ``ranges`` rows with equal ``keys`` whose ``[lo, hi]`` holds ``left[value]``.
 
     ``ranges`` must not share column names with ``left`` other than ``keys``.
-    A small range table is broadcast, so each task tests its rows against
-    all ranges of the key.  A large one is cut into unit buckets
-    ``floor(lo) .. floor(hi)`` and joined on keys and bucket, with the range
-    test as the join condition: an equi-join that shuffles on the bucket
-    instead of putting every row of a key into one nested loop.  Buckets
-    suit ranges a few units wide, such as carat bands.
+    The ranges are cut into unit buckets ``floor(lo) .. floor(hi)`` and joined
+    on keys and bucket, with the range test as the join condition.  This is an
+    equi-join that spreads over the buckets instead of putting every row of a
+    key into one nested loop.  Buckets suit ranges a few units wide, such as
+    carat bands.
     """
-    cond_cols = [F.col(f"_r_{k}") for k in keys]
-    r = ranges.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in ranges.columns if c not in keys])
-    in_range = F.col(value).between(F.col(lo), F.col(hi))
-    if fits_broadcast(r, max_rows):
-        cond = in_range
-        for k, c in zip(keys, cond_cols):
-            cond = cond & (F.col(k) == c)
-        return left.join(F.broadcast(r), cond, how).drop(*[f"_r_{k}" for k in keys])
-    bucketed = r.filter(F.col(lo) <= F.col(hi)).withColumn(
-        "_r_bucket", F.explode(F.sequence(F.floor(lo).cast("bigint"), F.floor(hi).cast("bigint"))))
-    l = left.withColumn("_l_bucket", F.floor(F.col(value)).cast("bigint"))
-    cond = in_range & (F.col("_l_bucket") == F.col("_r_bucket"))
-    for k, c in zip(keys, cond_cols):
-        cond = cond & (F.col(k) == c)
-    return l.join(bucketed, cond, how).drop("_l_bucket", "_r_bucket", *[f"_r_{k}" for k in keys])
+    own = [f"_r_{k}" for k in keys]
+    bucketed = (ranges.select(*[F.col(k).alias(r) for k, r in zip(keys, own)], *[c for c in ranges.columns if c not in keys])
+                .filter(F.col(lo) <= F.col(hi))
+                .withColumn("_r_bucket", F.explode(F.sequence(F.floor(lo).cast("bigint"), F.floor(hi).cast("bigint")))))
+    cond = F.col(value).between(F.col(lo), F.col(hi)) & (F.col("_l_bucket") == F.col("_r_bucket"))
+    for k, r in zip(keys, own):
+        cond = cond & (F.col(k) == F.col(r))
+    return (left.withColumn("_l_bucket", F.floor(F.col(value)).cast("bigint")).join(bucketed, cond, how)
+            .drop("_l_bucket", "_r_bucket", *own))
 
 
 def active_rows(df: DataFrame, co, **filters) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from gemline.functions.decimals import trunc_to
-from gemline.operators.common import broadcast_if_small, last_within, time_slices
+from gemline.operators.common import last_within, time_slices
 from gemline.runtime import cut_lineage
 
 RATE = DecimalType(10, 4)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gemline.functions.bags import bag_value
-from gemline.operators.common import broadcast_if_small, latest_per_key, sequence_within
+from gemline.operators.common import latest_per_key, sequence_within
 
 LISTED_STATUSES = ("MKAV", "BRAV", "LB_PRI")
 NA_VALUES = ("null", "NA", "na")
@@ -108,12 +108,11 @@ def delete_outbox(ids: DataFrame, accounts: DataFrame, batch_size: int | None =
     """Withdrawal messages: one per stone and account of its tenant, or one comma list per account and batch.
 
     ``ids(co_idn, key)`` are the stones to withdraw and ``accounts(co_idn,
-    account)`` the marketplace logins per tenant - a handful each, so they
-    are broadcast (after a row-count check) into an equi-join on the tenant.  With ``batch_size`` each
+    account)`` the marketplace logins per tenant, a handful each.  With ``batch_size`` each
     account gets consecutive batches of at most that many ids, numbered
     without a one-task window.
     """
-    acc = broadcast_if_small(accounts.select("co_idn", "account"))
+    acc = accounts.select("co_idn", "account")
     pairs = ids.select("co_idn", F.col(key).cast("string").alias("item")).join(acc, "co_idn").drop("co_idn")
     if batch_size is None:
         return pairs.select("account", "item")

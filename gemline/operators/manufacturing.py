@@ -97,9 +97,8 @@ def size_bands(plans: DataFrame, bands: DataFrame, co, as_of=None) -> DataFrame:
     """Add ``sz`` and ``gsz`` codes to the day's plan rows from ``crtwt``; 0 when no band holds it.
 
     ``bands(co_idn, kind, lo, hi, code)`` are closed, non-overlapping ranges
-    per tenant and kind - configuration of a few hundred rows - joined on
-    tenant with the range as a condition (``range_join``: broadcast once the
-    row count is checked, unit carat buckets beyond it).
+    per tenant and kind, joined on tenant and unit carat buckets with the
+    range as a condition (``range_join``).
     """
     rows = plans.filter(F.col("co_idn") == F.lit(co))
     if as_of is not None:

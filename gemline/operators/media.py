@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gemline.functions.bags import bag_value
 from gemline.functions.dates import parse_yyyymmdd
-from gemline.operators.common import broadcast_if_small
 
 MEDIA_KEYS = ("img", "vdo", "cert_img", "3d")
 SOLD_STATUSES = ("MKSD", "BRC_MKSD")
@@ -58,8 +57,8 @@ def media_missing(stock: DataFrame, statuses: DataFrame, co, groups: Sequence[st
     today = F.lit(as_of).cast("timestamp_ntz").cast("date") if as_of is not None else F.current_date()
     d = F.when(raw.isNull(), F.lit(None).cast("date")).when(F.length(raw) != 8, today) \
         .otherwise(F.try_to_date(raw, "yyyyMMdd"))
-    st = broadcast_if_small(statuses.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1)
-                                     & F.col("bi_group").isin(list(groups))).select("status").distinct())
+    st = statuses.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1)
+                         & F.col("bi_group").isin(list(groups))).select("status").distinct()
     missing = F.lit(False)
     for k in keys:
         missing = missing | _misses_media(k)
@@ -78,7 +77,7 @@ def media_urls(stones: DataFrame, templates: DataFrame, keys: Sequence[str] = ME
     kinds = stones.select("stock_idn", "co_idn", bag_value("attr", "vnm").alias("vnm"),
                           bag_value("attr", "certno").alias("cert_no"),
                           F.explode(F.array(*[F.lit(k) for k in keys])).alias("kind"))
-    t = broadcast_if_small(templates.select("co_idn", "kind", "host", "base", "template"))
+    t = templates.select("co_idn", "kind", "host", "base", "template")
     j = kinds.join(t, ["co_idn", "kind"], "left")
     url = F.replace(F.replace(F.col("template"), F.lit("vnm"), F.coalesce("vnm", F.lit(""))),
                     F.lit("cert_no"), F.coalesce("cert_no", F.lit("")))
@@ -136,9 +135,9 @@ def media_missing_by_transfer(stock: DataFrame, statuses: DataFrame, co, as_of=N
     missing = F.lit(False)
     for k in keys:
         missing = missing | _misses_media(k)
-    pri = broadcast_if_small(statuses.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1)
-                                      & (F.col("bi_group") == PRIVATE_GROUP)
-                                      & ~F.col("status").isin(*PRIVATE_EXCLUDED_STATUSES)).select("status").distinct())
+    pri = statuses.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1)
+                          & (F.col("bi_group") == PRIVATE_GROUP)
+                          & ~F.col("status").isin(*PRIVATE_EXCLUDED_STATUSES)).select("status").distinct()
     private = stock.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1) & (F.col("stock_type") == "NR")
                            & missing).join(pri, "status", "left_semi").select(*cols)
     return by_date.unionByName(private).distinct()

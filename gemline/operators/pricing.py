@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from gemline.functions.bags import bag_merge, bag_value
 from gemline.functions.decimals import trunc_to
-from gemline.operators.common import broadcast_if_small
 
 GRADE_KEYS = ("sh", "col", "clr", "cut", "pol", "sym", "flr")
 PROPORTION_KEYS = ("dp", "tbl", "cr_ang", "cr_hgt", "pav_ang", "pav_dp", "str_ln", "lr_hlf", "grdl_pct")
@@ -47,16 +46,15 @@ def apply_plan_prices(plans: DataFrame, responses: DataFrame, list_rates: DataFr
 
     ``cr_dis = trunc(ppc * 100 / rap_rte - 100, 2)``, null without a list
     rate.  ``list_rates(shape, color, clarity, lo, hi, rap_rte)`` is a price
-    list of closed carat ranges (broadcast after a row-count check; equi-join on the grades with the
-    range as a condition).
+    list of closed carat ranges, joined on the grades.
     """
     ppc = F.get_json_object("body", "$.ppc").try_cast("decimal(14,2)")
     priced = responses.select("attr_id", ppc.alias("ppc")).filter(F.col("ppc").isNotNull()) \
         .dropDuplicates(["attr_id"])
     keyed = plans.select("attr_id", "crtwt", bag_value("attr", "sh").alias("_sh"), bag_value("attr", "col").alias("_col"),
                          bag_value("attr", "clr").alias("_clr")).join(priced, "attr_id")
-    lr = broadcast_if_small(list_rates.select(F.col("shape").alias("_sh"), F.col("color").alias("_col"),
-                                       F.col("clarity").alias("_clr"), "lo", "hi", "rap_rte"))
+    lr = list_rates.select(F.col("shape").alias("_sh"), F.col("color").alias("_col"),
+                            F.col("clarity").alias("_clr"), "lo", "hi", "rap_rte")
     in_range = F.col("crtwt").between(F.col("lo"), F.col("hi"))
     # plans that share an attribute set may differ in grades or carats, so these are part of the key
     own = ["attr_id", "crtwt", "_sh", "_col", "_clr"]

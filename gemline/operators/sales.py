@@ -28,7 +28,7 @@ from pyspark.sql.types import DecimalType
 from gemline.functions.bags import bag_value
 from gemline.functions.dates import day_bounds
 from gemline.functions.decimals import dec, thousandths, trunc_to
-from gemline.operators.common import broadcast_if_small
+from gemline.operators.common import ordered_report
 
 SALE_PROCESSES = ("lsale", "sale", "branch_sale")
 DELIVERY_PROCESSES = ("delivery", "branch_delivery")
@@ -59,7 +59,7 @@ def qualifying_headers(headers: DataFrame, process: DataFrame, co=None, start=No
                        process_names: Iterable[str] | None = None) -> DataFrame:
     """Headers of the tenant and period whose process is a row of the same tenant.
 
-    ``stock_process`` is a fixed lookup of a few dozen rows, broadcast once its row count is checked.
+    ``stock_process`` is a lookup of a few dozen rows.
     """
     h = headers.filter(tenant_filter("co_idn", co) & day_bounds("trns_ts", start, end)).select(
         "transaction_sales_idn", "co_idn", "process_idn", "emp_idn", "buyer_terms_idn", "trns_ts")
@@ -67,7 +67,7 @@ def qualifying_headers(headers: DataFrame, process: DataFrame, co=None, start=No
     if process_names is not None:
         p = p.filter(F.col("nme").isin(list(process_names)))
     p = p.select("process_idn", F.col("co_idn").alias("p_co_idn"), "nme")
-    return (h.join(broadcast_if_small(p), (h.process_idn == p.process_idn) & (h.co_idn == p.p_co_idn))
+    return (h.join(p, (h.process_idn == p.process_idn) & (h.co_idn == p.p_co_idn))
             .drop(p.process_idn).drop("p_co_idn"))
 
 
@@ -166,11 +166,11 @@ def _select_facts(facts: DataFrame, processes: Iterable[str], stock_types: Itera
 
 def _shape_summary(facts: DataFrame, processes, keys: Sequence[str]) -> DataFrame:
     f = _select_facts(facts, processes, SINGLE_STONE_TYPES).withColumn("shape", shape_of("sh"))
-    return (f.groupBy(*keys, "shape").agg(
+    totals = f.groupBy(*keys, "shape").agg(
         F.sum("qty").cast("bigint").alias("qty"),
         trunc_to(F.sum("weight"), 2).cast(MONEY).alias("crtwt"),
         trunc_to(thousandths(F.sum("v_unit")), 2).cast(MONEY).alias("vlu"))
-        .orderBy(*keys, F.col("shape").desc()))
+    return ordered_report(totals, [*[(k, False) for k in keys], ("shape", True)])
 
 
 def sold_by_shape_from_facts(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -214,11 +214,11 @@ def parcel_sold_rounded_from_facts(facts: DataFrame, keys: Sequence[str] = ()) -
 
 def sales_by_employee_from_facts(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     f = _select_facts(facts, SALE_PROCESSES, SINGLE_STONE_TYPES)
-    return (f.groupBy(*keys, "emp_idn").agg(
+    totals = f.groupBy(*keys, "emp_idn").agg(
         F.sum("qty").cast("bigint").alias("qty"),
         trunc_to(F.sum("weight"), 2).cast(MONEY).alias("crtwt"),
         trunc_to(thousandths(F.sum("v_exact")), 2).cast(MONEY).alias("vlu"))
-        .orderBy(*keys, F.col("vlu").desc_nulls_first()))
+    return ordered_report(totals, [*[(k, False) for k in keys], ("vlu", True)])
 
 
 def sold_by_shape(headers, lines, stock, process, co, start=None, end=None) -> DataFrame:

@@ -67,10 +67,10 @@ def test_first_row_per_key_picks_the_smallest_and_largest_order(spark):
     assert first_row_per_key(df, ["g"], ["a", "id"]).columns == df.columns
 
 
-def test_range_join_buckets_match_the_broadcast_path(spark):
+def test_range_join_matches_brute_force(spark):
     from decimal import Decimal
 
-    from gemline.operators.common import broadcast_if_small, range_join
+    from gemline.operators.common import range_join
 
     rnd = random.Random(3)
     left = spark.createDataFrame(
@@ -93,10 +93,6 @@ def test_range_join_buckets_match_the_broadcast_path(spark):
         return {k: sorted(v, key=lambda x: (x is None, x)) for k, v in out.items()}
 
     assert codes(range_join(left, bands, ["co_idn"], "crtwt", "lo", "hi")) == brute
-    assert codes(range_join(left, bands, ["co_idn"], "crtwt", "lo", "hi", max_rows=0)) == brute
-    # a lookup over the bound keeps its plain join
-    assert broadcast_if_small(bands, max_rows=2) is bands
-    assert broadcast_if_small(bands, max_rows=5) is not bands
 
 
 def test_slices_agree_without_exchange_reuse(spark):
@@ -113,3 +109,11 @@ def test_slices_agree_without_exchange_reuse(spark):
         assert {r.id: r.seq for r in seq} == {r.id: r.s for r in df.withColumn("s", F.row_number().over(wn)).collect()}
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_ordered_report_counts_nulls_as_largest(spark):
+    from gemline.operators.common import ordered_report
+
+    df = spark.createDataFrame([(1, 5), (1, None), (2, 7), (None, 1), (1, 9)], "k int, v int")
+    assert [tuple(r) for r in ordered_report(df, [("k", False), ("v", True)]).collect()] == [
+        (1, None), (1, 9), (1, 5), (2, 7), (None, 1)]
