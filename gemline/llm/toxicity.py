@@ -30,6 +30,8 @@ from gemline.llm.rows import packed, row_key, stored
 STEM = 4
 #: The model keeps so many tokens at most, the most significant first.  It is sent to every task.
 MODEL_TOKENS = 50_000
+#: Words are learned from about so many labelled documents, drawn evenly by hash; every document is scored.
+SAMPLE_DOCS = 50_000
 _WORDS = re.compile(r"[^\W\d_]+")
 MODEL_SCHEMA = "token string, toxic long, clean long"
 
@@ -183,17 +185,21 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """Per document: ``doc_id``, ``key``, ``held_out``, ``score``, ``predicted`` and its toxic ``passages``.
 
-    Learns from the labelled documents that are not held out.  Empty and null
+    Learns words from about ``sample_docs`` of the labelled documents that are not held out, and the
+    statistics of passages from all of them.  Empty and null
     texts have no evidence and get the lowest score.  Repeated rows stay
     repeated.  Without a usable label every document counts as clean.
     """
     marks = (labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy(F.col("doc_id").alias("_id"))
              .agg(F.max("toxic").cast("int").alias("toxic")))
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), "text")
-    model = learn(own.join(marks, F.col("doc_id") == F.col("_id")).select("text", "toxic"))
+    share = min(1.0, sample_docs / max(marks.count(), 1))
+    # the ids drawn are few at any size, so they go to the texts and no text is shuffled
+    drawn = marks.where(F.shiftrightunsigned(F.xxhash64("_id", F.lit(3)), 11) / F.lit(float(1 << 53)) < share)
+    model = learn(own.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("text", "toxic"))
     found = stored(passages(own, model), "toxicity")
 
     # how many segments clean text shows by chance, for each word scanned
