@@ -2,9 +2,11 @@
 
 Documents and benchmark items are compared as lower-cased words.  Runs of
 ``min_match`` words that a document shares with an item are the seeds; a
-document without seeds is done after one pass.  For every item that its seeds can
-cover well enough, the longest common run is marked again and again until no free
-run of ``min_match`` words is left.  The marked runs (tiles) may lie in any
+document without seeds is done after one pass.  An item made of shorter sentences has
+shorter seeds, so that moving its sentences about leaves some of them whole.
+
+The words around an item's seeds, as far as the item is long, are then compared with the item: the longest common run is
+marked again and again until no free run of ``MIN_TILE`` words is left.  The marked runs (tiles) may lie in any
 order, so a passage with its sentences moved about is still found.  An item leaks into
 a document if tiles cover at least ``min_coverage`` of its words.
 
@@ -14,6 +16,7 @@ size, and each block meets all documents.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from itertools import repeat
@@ -29,6 +32,9 @@ from gemline.llm.rows import packed, row_key
 #: Characters of benchmark text in one block; a longer item is a block of its own.
 BLOCK_CHARS = 8_000_000
 MIN_MATCH, MIN_COVERAGE = 5, 0.8
+#: Words in the shortest tile; single words occur everywhere and prove nothing.
+MIN_TILE = 2
+_SENTENCE_END = re.compile(r"[.!?\n]+")
 _BREAKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 LEAKS = "doc_id long, key long, item_id long, coverage double, tiles int, longest_tile int"
 
@@ -74,49 +80,87 @@ def tiles(item: np.ndarray, text: np.ndarray, min_match: int = MIN_MATCH) -> lis
     return found
 
 
+def seed_length(text: str, min_match: int, min_coverage: float) -> int:
+    """The greatest run length, up to ``min_match``, that whole sentences covering ``min_coverage`` of ``text`` must hold."""
+    lengths = [len(words_of(sentence)) for sentence in _SENTENCE_END.split(text)]
+    for size in range(min_match, MIN_TILE, -1):
+        if sum(n for n in lengths if n >= size) > (1 - min_coverage) * sum(lengths):
+            return size
+    return MIN_TILE
+
+
+def _known_runs(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the runs of ``size`` words without a negative number."""
+    if len(ids) < size:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    unknown = np.concatenate(([0], np.cumsum(ids < 0, dtype=np.int32)))
+    at = np.flatnonzero(unknown[size:] == unknown[:-size])
+    return at, windows(spread(ids)[at[:, None] + np.arange(size)].T, size).reshape(-1)
+
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``hashes`` are in ``known``, which is sorted and not empty."""
+    return known[np.searchsorted(known[:-1], hashes)] == hashes
+
+
 class Items:
-    """A block of benchmark items with an index of their seeds."""
+    """A block of benchmark items with an index of their seeds for each seed length."""
 
-    def __init__(self, items: list[tuple[int, list[bytes]]], min_match: int):
-        self.min_match = min_match
+    def __init__(self, items: list[tuple[int, str]], min_match: int, min_coverage: float):
+        self.min_coverage = min_coverage
         self.vocabulary: dict[bytes, int] = {}
         number = self.vocabulary.setdefault
-        self.items = [(i, np.array([number(w, len(self.vocabulary)) for w in words], np.int64)) for i, words in items]
-        seeds = [np.unique(windows(spread(ids), min_match)) for _, ids in self.items]
-        owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
-        every = np.concatenate([*seeds, np.empty(0, np.uint64)])
-        order = np.argsort(every, kind="stable")
-        self.seeds, self.owner = every[order], owner[order]
-
-    def leaks(self, words: list[bytes], min_coverage: float) -> Iterator[tuple[int, float, int, int]]:
-        if len(words) < self.min_match or not len(self.seeds):
-            return
+        self.items, self.pairs, by_size = [], [], {}
+        for item_id, text in items:
+            ids = np.array([number(w, len(self.vocabulary)) for w in words_of(text)], np.int64)
+            if len(ids) < min_match:
+                continue
+            size = seed_length(text, min_match, min_coverage)
+            seeds = np.unique(windows(spread(ids), size))
+            by_size.setdefault(size, []).append((len(self.items), seeds))
+            self.items.append((item_id, ids, size, seeds))
+            # the pair before and after each word; 0 stands for none
+            self.pairs.append(np.pad(windows(spread(ids), 2), 1))
+        self.index = {}
+        for size, own in by_size.items():
+            every = np.concatenate([seeds for _, seeds in own])
+            order = np.argsort(every, kind="stable")
+            self.index[size] = every[order], np.repeat([k for k, _ in own], [len(seeds) for _, seeds in own])[order]
+
+    def _coverable(self, items: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Those of ``items`` whose word pairs in the text could cover enough."""
+        known = np.unique(_known_runs(ids, 2)[1])
+        pairs = np.concatenate([self.pairs[k] for k in items])
+        found = _among(pairs, known) & (pairs != 0)
+        starts = np.cumsum([0] + [len(self.pairs[k]) for k in items[:-1]])
+        covered = np.add.reduceat(np.append(found[:-1] | found[1:], False), starts, dtype=np.int64)
+        return items[covered >= self.min_coverage * np.array([len(self.items[k][1]) for k in items])]
+
+    def leaks(self, words: list[bytes]) -> Iterator[tuple[int, float, int, int]]:
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.cumsum(ids < 0, dtype=np.int32)
-        at = np.flatnonzero(unknown[self.min_match - 1:] == np.concatenate(([0], unknown[:-self.min_match])))
-        if not len(at):
-            return
-        runs = spread(ids)[at[:, None] + np.arange(self.min_match)]
-        hashes = windows(runs.T, self.min_match)[0]
-        hit = self.seeds[np.searchsorted(self.seeds[:-1], hashes)] == hashes
-        at, shared = at[hit], np.unique(hashes[hit])
-        if not len(at):
+        places, owners = {}, []
+        for size, (seeds, owner) in self.index.items():
+            at, hashes = _known_runs(ids, size)
+            hit = _among(hashes, seeds)
+            places[size] = at[hit], hashes[hit]
+            shared = np.unique(hashes[hit])
+            first, last = np.searchsorted(seeds, shared), np.searchsorted(seeds, shared, "right")
+            owners += [owner[a:b] for a, b in zip(first, last)]
+        if not owners:
             return
-        first, last = np.searchsorted(self.seeds, shared), np.searchsorted(self.seeds, shared, "right")
-        owners = np.concatenate([self.owner[a:b] for a, b in zip(first, last)])
-        covered = np.zeros(len(ids) + 1, np.int64)
-        np.add.at(covered, at, 1)
-        np.add.at(covered, at + self.min_match, -1)
-        covered = np.cumsum(covered)[:-1] > 0
-        # only words that a seed covers can be in a tile; one break stands for what lies between them
-        text = np.where(covered, ids, -1)[covered | np.concatenate(([False], covered[:-1]))]
-        for k, seeds in zip(*np.unique(owners, return_counts=True)):
-            item_id, item = self.items[k]
-            if seeds * self.min_match < min_coverage * len(np.unique(item)):
-                continue  # even far apart, so few seeds cannot cover enough
-            found = tiles(item, text, self.min_match)
+        for k in self._coverable(np.unique(np.concatenate(owners)), ids):
+            item_id, item, size, seeds = self.items[k]
+            at, hashes = places[size]
+            at = at[_among(hashes, seeds)]
+            near = np.zeros(len(ids) + 1, np.int64)
+            np.add.at(near, np.maximum(at - len(item), 0), 1)
+            np.add.at(near, np.minimum(at + size + len(item), len(ids)), -1)
+            near = np.cumsum(near)[:-1] > 0
+            # one break stands for what lies between the parts near seeds
+            text = np.where(near, ids, -1)[near | np.concatenate(([False], near[:-1]))]
+            found = tiles(item, text, MIN_TILE)
             coverage = sum(n for *_, n in found) / len(item)
-            if coverage >= min_coverage:
+            if coverage >= self.min_coverage:
                 yield item_id, coverage, len(found), found[0][2]
 
 
@@ -133,18 +177,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH
     """One row per document and benchmark item that leaks into it: ``doc_id``, ``key`` (hash of the row),
     ``item_id``, ``coverage`` (share of the item's words), ``tiles`` and ``longest_tile`` (words).
 
-    Null and empty texts hold no leaks.  Items with fewer than ``min_match`` words say too little to
-    identify a leak and never match.  Repeated rows give repeated results.
+    Null and empty texts hold no leaks.  Items with fewer than ``min_match`` words (2 or more) say too
+    little to identify a leak and never match.  Repeated rows give repeated results.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), "text")
     context, found = docs.sparkSession.sparkContext, None
     for block in _blocks(benchmark):
-        shared = context.broadcast(Items([(i, words_of(t)) for i, t in block], min_match))
+        shared = context.broadcast(Items(block, min_match, min_coverage))
 
         def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [(d, k, *leak) for d, k, text in zip(batch["doc_id"], batch["key"], batch["text"])
-                        for leak in shared.value.leaks(words_of(text), min_coverage)]
+                        for leak in shared.value.leaks(words_of(text))]
                 yield pd.DataFrame(rows, columns=["doc_id", "key", "item_id", "coverage", "tiles", "longest_tile"])
 
         part = own.mapInPandas(scan, LEAKS)

@@ -118,6 +118,21 @@ def test_leaks_are_found_in_any_order(spark, odd, none):
     assert decontamination.find_leaks(odd, benchmark.where("false")).count() == 0
 
 
+def test_leaks_with_short_sentences_moved(spark):
+    """Sentences of 3, 2, 4 and 7 words, and an item that has only short ones."""
+    def cut(words, lengths):
+        return [" ".join(words.pop(0) for _ in range(n)) + "." for n in lengths]
+
+    mixed = cut(prose(110, 16).replace(".", "").split(" "), [3, 2, 4, 7])
+    short = cut(prose(111, 17).replace(".", "").split(" "), [4, 3, 4, 2, 4])
+    benchmark = spark.createDataFrame([(1, " ".join(mixed)), (2, " ".join(short))], "item_id long, text string")
+    around = prose(112, 200)
+    moved = [" ".join(parts[k] for k in order) for parts, order in ((mixed, [1, 3, 0, 2]), (short, [4, 2, 0, 3, 1]))]
+    rows = [(k, f"{around} {text} {around}") for k, text in enumerate(moved, 1)] + [(3, f"{around} {mixed[3]} {around}"), (4, around)]
+    got = {(r.doc_id, r.item_id): r.coverage for r in decontamination.find_leaks(table(spark, rows), benchmark).collect()}
+    assert got == {(1, 1): 1.0, (2, 2): 1.0}
+
+
 def test_segments_are_maximal():
     draw = random.Random(5)
 
