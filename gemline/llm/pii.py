@@ -29,7 +29,16 @@ _DIGITS = re.compile(r"[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"[^\s<>\"']+")
-_VALUE = re.compile(r"(?: ?(?:no|nr|number|id)\b\.?)?\s{0,2}[:=#]?\s{0,2}[\"']?([A-Za-z0-9][A-Za-z0-9-]{5,127})(?![A-Za-z0-9])", re.I)
+#: What may stand between a cue and its value; a value is not itself a cue that announces the next word.
+_GAP = (r"(?i:[\"']?(?: ?(?:no|nr|number|id)\b\.?)?\s{0,2}[:=#]?\s{0,2}"
+        rf"(?![\"']?(?:{'|'.join(CUES)})(?![A-Za-z0-9_.-])))")
+_VALUES = {
+    "account": re.compile(_GAP + r"[\"']?([A-Za-z0-9][A-Za-z0-9-]{5,}+)"),
+    # in quotes anything but blanks, otherwise the characters of keys, hashes and usual passwords
+    "secret": re.compile(_GAP + r"(?![\"']?[A-Za-z]++://)(?:\"([^\s\"]{6,}+)\"|'([^\s']{6,}+)'|"
+                         r"[\"']?((?:[A-Za-z0-9]|(?<=[\s:=#\"'])[_$/+!@%^~])[A-Za-z0-9_$/+!@%^~*.:=#?-]{5,}+))"),
+}
+_IBAN = re.compile(_GAP + r"[\"']?([A-Z]{2}[0-9]{2}(?:[ \xa0-]?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 
 
 def _anchors() -> ahocorasick.Automaton:
@@ -53,6 +62,32 @@ def luhn(digits: str) -> bool:
     return (total + sum(int(d) * 2 % 9 if d != "9" else 9 for d in digits[-2::-2])) % 10 == 0
 
 
+def _iban(text: str, at: int) -> tuple[int, int, bool] | None:
+    """The longest valid IBAN after a cue that ends at ``at``, in groups of any length."""
+    m = _IBAN.match(text, at)
+    value = m[1] if m else ""
+    while value:
+        plain = re.sub("[^A-Z0-9]", "", value)
+        if len(plain) >= 15 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return m.start(1), m.start(1) + len(value), True
+        # the last group may be the next word of the text
+        value = value[:max(value.rfind(c) for c in " \xa0-") + 1][:-1]
+    return None
+
+
+def _value(kind: str, text: str, at: int) -> tuple[int, int, bool] | None:
+    """The value after a cue that ends at ``at``, and whether it has the digits of an identifier."""
+    m = _VALUES[kind].match(text, at)
+    if not m:
+        return None
+    value = m[m.lastindex]
+    if m.lastindex == 3:
+        value = value.rstrip(".:?")  # ends of sentences
+    digits = sum(c in "0123456789" for c in value)
+    long_key = kind == "secret" and len(value) >= 20 and digits > 0
+    return m.start(m.lastindex), m.start(m.lastindex) + len(value), len(value) >= 6 and (digits >= 4 or long_key)
+
+
 def find(text: str | None) -> list[tuple[int, int, int]]:
     """Spans (start, place of the kind in ``KINDS``, end) in code points, sorted; none for null."""
     spans = []
@@ -91,10 +126,12 @@ def find(text: str | None) -> list[tuple[int, int, int]]:
                 end = last + 1 + len(m[0].rstrip(".,;:!?)"))
                 if end > last + 1:
                     spans.append((at, 4, end))
-        elif at >= done["value"] and not (at and text[at - 1].isalnum()) and (m := _VALUE.match(text, last + 1)):
-            done["value"] = m.end()
-            if sum(c in "0123456789" for c in m[1]) >= 4:
-                spans.append((m.start(1), KINDS.index(kind), m.end(1)))
+        elif (at >= done["value"] or last + 2 >= done["value"]) and not (at and text[at - 1].isalnum()):
+            if span := (kind == "account" and _iban(text, last + 1)) or _value(kind, text, last + 1):
+                start, end, valid = span
+                done["value"] = end
+                if valid:
+                    spans.append((start, KINDS.index(kind), end))
     return sorted(spans)
 
 

@@ -106,6 +106,21 @@ def test_personal_data_matches_plain_patterns(spark, odd, none):
     assert pii.find_personal_data(none).count() == 0
 
 
+def test_values_after_cues_are_whole():
+    """Invented keys and passwords, and sample bank accounts."""
+    hexed = "0123456789ab" * 11
+    cases = [("token = \"{}\"", "secret", hexed), ("Token: {}.", "secret", hexed), ("account {},", "account", hexed),
+             ("token = \"{}\"", "secret", "ghp_a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5P6q7R8"), ("secret {}", "secret", "eyJh1.eyJz2_dW3-IiO4/+x=="),
+             ("\"api_key\": \"{}\"", "secret", "sk-a,b;c(d)1234"), ("secret my_password: {}", "secret", "hunter1234!"),
+             ("IBAN {} BIC", "account", "DE89 3704 0044 0532 0130 00"), ("iban: {} BANK", "account", "GB29 NWBK 6016 1331 9268 19"),
+             ("account no. {} and", "account", "ES91 2100 0418 4502 0005 1332")]
+    for around, kind, value in cases:
+        text = around.format(value)
+        assert [(pii.KINDS[k], text[a:b]) for a, k, b in pii.find(text) if k > 4] == [(kind, value)]
+    for text in ("IBAN DE88 3704 0044 0532 0130 00", "token_count=12345678", "the secret ingredient: 4 eggs", "secret https://a.example/1234"):
+        assert not [s for s in pii.find(text) if s[1] > 4]
+
+
 def slow_measures(text: str) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     runs = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
