@@ -4,7 +4,8 @@ Turns become ``<|turn|>role``, a line feed, the text, ``<|end|>`` and a line fee
 could pass for control marks of this or other common templates get a backslash, which reading takes away.
 
 A window holds whole turns.  When the next turn would exceed the token budget, a new window starts with the system turn
-and as much recent history as a smaller budget allows.  Running sums of turn tokens decide both.
+and as much recent history as a smaller budget allows.  Running sums of turn tokens decide both.  An answer brings
+along at least the turn before it, however long, if the window has room for it.
 Repeated turns are context only.  The loss covers each assistant text once, where it is new.
 """
 
@@ -67,11 +68,13 @@ class _Windows:
         turn = (role, head, body, tokens)
         if len(self.turns) > self.repeated and sum(t[3] for t in self.turns) + tokens > self.budget:
             yield self.close()
-            room = self.budget - tokens
-            kept = [self.system] if self.system and self.system[3] <= room else []
-            room = min(self.history, room - sum(t[3] for t in kept))
-            kept += [t for before, t in self.recent if self.total - before <= room and t is not self.system]
-            self.turns, self.repeated = kept, len(kept)
+            kept = [self.system] if self.system else []
+            room = self.budget - tokens - sum(t[3] for t in kept)
+            recent = [t for before, t in self.recent if self.total - before <= min(self.history, room) and t is not self.system]
+            last = self.turns[-1]
+            if not recent and role == TARGET_ROLE and last is not self.system and last[3] <= room:
+                recent = [last]
+            self.turns, self.repeated = kept + recent, len(kept + recent)
         if not self.total and role == SYSTEM_ROLE:
             self.system = turn
         self.recent.append((self.total, turn))
@@ -102,7 +105,7 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     context only), ``tokens`` and ``loss`` (spans in code points).
 
     Turns follow ``turn`` (nulls first), then role and text.  A null role or text counts as empty.  A turn
-    above ``budget`` gets a window of its own and stays whole.  Repeated rows are turns of their own.  Rows come
+    that does not fit into ``budget`` beside the system turn stays whole, in a window with that turn alone.  Repeated rows are turns of their own.  Rows come
     sorted by conversation and window in their partition, and a long conversation streams through its task.
     """
     shared = turns.sparkSession.sparkContext.broadcast(

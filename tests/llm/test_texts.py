@@ -74,6 +74,20 @@ def test_windows_keep_every_turn_once(spark):
     assert chat.read_back(chat.format_conversations(turns.where("false"))).count() == 0
 
 
+def test_long_turns_keep_their_context(spark):
+    """Made-up conversations: a turn above the budget, and a question longer than the history."""
+    rows = [(1, 0, "system", "be brief"), (1, 1, "user", "hello"), (1, 2, "assistant", prose(1, 400)), (1, 3, "user", "thanks"),
+            (2, 0, "system", "be brief"), (2, 1, "user", prose(2, 20)), (2, 2, "assistant", prose(3, 20)),
+            (2, 3, "user", prose(4, 35)), (2, 4, "assistant", prose(5, 20))]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(turns, budget=250, history=40).collect()
+    assert all(chat.turns_of(w.text)[0] == ("system", "be brief") for w in windows)
+    assert any(w.tokens > 250 for w in windows if w.conv_id == 1)
+    answers = [(w, k) for w in windows if w.conv_id == 2 for k, (role, _) in enumerate(chat.turns_of(w.text)) if role == "assistant" and k >= w.repeated]
+    assert len(answers) == 2 and max(w.window for w, _ in answers) > 0
+    assert all(chat.turns_of(w.text)[k - 1][0] == "user" and w.tokens <= 250 for w, k in answers)
+
+
 def luhn_by_hand(digits: str) -> bool:
     doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
     return sum(x - 9 if x > 9 else x for x in doubled) % 10 == 0
