@@ -106,7 +106,7 @@ def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
 class Items:
     """A block of benchmark items with an index of their seeds for each seed length."""
 
-    def __init__(self, items: list[tuple[int, str]], min_match: int, min_coverage: float):
+    def __init__(self, items: list[tuple[int | None, str]], min_match: int, min_coverage: float):
         self.min_coverage = min_coverage
         self.vocabulary: dict[bytes, int] = {}
         number = self.vocabulary.setdefault
@@ -136,7 +136,7 @@ class Items:
         covered = np.add.reduceat(np.append(found[:-1] | found[1:], False), starts, dtype=np.int64)
         return items[covered >= self.min_coverage * np.array([len(self.items[k][1]) for k in items])]
 
-    def leaks(self, words: list[bytes]) -> Iterator[tuple[int, float, int, int]]:
+    def leaks(self, words: list[bytes]) -> Iterator[tuple[int | None, float, int, int]]:
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
         places, owners = {}, []
         for size, (seeds, owner) in self.index.items():
@@ -164,8 +164,8 @@ class Items:
                 yield item_id, coverage, len(found), found[0][2]
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = 1 + size * 2 // BLOCK_CHARS
     for k in range(n):
@@ -177,7 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH
     """One row per document and benchmark item that leaks into it: ``doc_id``, ``key`` (hash of the row),
     ``item_id``, ``coverage`` (share of the item's words), ``tiles`` and ``longest_tile`` (words).
 
-    Null and empty texts hold no leaks.  Items with fewer than ``min_match`` words (2 or more) say too
+    Null and empty texts hold no leaks.  Items without an id count, with a null ``item_id``.  Items with fewer than ``min_match`` words (2 or more) say too
     little to identify a leak and never match.  Repeated rows give repeated results.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), "text")
@@ -189,7 +189,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH
             for batch in batches:
                 rows = [(d, k, *leak) for d, k, text in zip(batch["doc_id"], batch["key"], batch["text"])
                         for leak in shared.value.leaks(words_of(text))]
-                yield pd.DataFrame(rows, columns=["doc_id", "key", "item_id", "coverage", "tiles", "longest_tile"])
+                found = pd.DataFrame(rows, columns=["doc_id", "key", "item_id", "coverage", "tiles", "longest_tile"])
+                yield found.assign(item_id=pd.array([r[2] for r in rows], "Int64"))
 
         part = own.mapInPandas(scan, LEAKS)
         found = part if found is None else found.union(part)

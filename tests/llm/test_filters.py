@@ -133,6 +133,13 @@ def test_leaks_with_short_sentences_moved(spark):
     assert got == {(1, 1): 1.0, (2, 2): 1.0}
 
 
+def test_items_without_id_leak_too(spark):
+    benchmark = spark.createDataFrame([(None, prose(120, 30)), (2**60 + 1, prose(121, 30))], "item_id long, text string")
+    docs = table(spark, [(1, f"{prose(120, 30)} {prose(121, 30)}"), (2, prose(122, 60))])
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(1, None), (1, 2**60 + 1)}
+    assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [2]
+
+
 def test_segments_are_maximal():
     draw = random.Random(5)
 
