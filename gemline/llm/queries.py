@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemline.llm import (decontamination, licenses, mixing, pii, quality_model, repetition, simhash, token_shards,
-                         toxicity)
+from gemline.llm import (decontamination, exact_dedup, licenses, mixing, pii, quality_model, repetition, simhash,
+                         token_shards, toxicity, whitening)
 from gemline.sources.tables import read_table
 
 
@@ -54,3 +54,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
     """Repetition measures of every document, and whether it passes the rules."""
     return repetition.check_repetition(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading components of every embedding, with variance one."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which of equal texts stays, for every document."""
+    return exact_dedup.find_copies(read_table(spark, root, "documents"))

@@ -11,6 +11,13 @@ from gemline.runtime import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z lower-cased and every other character as it is."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = F.octet_length(text) == F.length(text)  # ASCII, which the faster function treats alike
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
 def row_key() -> Column:
     """A hash of what identifies a document: its id, source and text (nulls differ from empty text)."""
     parts = [F.col("doc_id").cast("string"), F.col("source").cast("string"), F.col("text")]
