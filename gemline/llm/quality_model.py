@@ -29,6 +29,8 @@ LABELLERS = ("symbols", "capitals", "punctuation", "echo", "vocabulary", "length
 _SHAPES = bytes(ord("A") if 65 <= b <= 90 else ord("0") if 48 <= b <= 57 else ord("a") if b >= 128 or 97 <= b <= 122 else b
                 for b in range(256))
 _RUN = re.compile(rb"(.)\1+", re.S)
+#: First bytes of the characters U+3000 to U+DFFF in UTF-8.
+_UNSPACED = bytes(range(0xE3, 0xEE))
 
 
 def _vote(value: float, good: float, bad: float) -> int:
@@ -45,6 +47,8 @@ def votes(text: bytes | None) -> int:
     small, large, digits = (shape.count(c) for c in b"aA0")
     space = sum(text.count(c) for c in b" \n\t\r\x0b\x0c")
     marks = len(text) - small - large - digits - space
+    # Chinese, Japanese and Korean stand without spaces, two characters to a word
+    n += (len(text) - len(text.translate(None, _UNSPACED))) // 2
     symbols = sum(text.count(c) for c in b"#*$%&<>{}\\^~")
     per = 1 / max(n, 1)
     said = (
@@ -52,7 +56,7 @@ def votes(text: bytes | None) -> int:
         _vote(large / max(small + large, 1), 0.1, 0.4),
         _vote(marks * per, 0.4, 1.2),
         _vote(sum(map(eq, words, words[1:])) * per, 0.02, 0.2),
-        _vote(-len(set(words)) / max(n, 1) ** 0.75, -1.2, -0.4) if n > 30 else NOTHING,
+        _vote(-len(set(words)) / len(words) ** 0.75, -1.2, -0.4) if len(words) > 30 else NOTHING,
         _vote(-n, -60, -2),
         _vote(abs((small + large) * per - 6.5), 2.5, 5),
         GOOD if text.rstrip()[-1:] in (b".", b"!", b"?") else NOTHING,
@@ -85,8 +89,8 @@ class _Buckets(dict):
     """Bucket of each word shape; runs of one class count as one."""
 
     def __missing__(self, shape: bytes) -> int:
-        at = crc32(_RUN.sub(rb"\1", shape[:64])) % (BUCKETS - 3)
-        if len(self) < 100_000:
+        at = crc32(_RUN.sub(rb"\1", shape)) % (BUCKETS - 3)
+        if len(self) < 100_000 and len(shape) <= 64:  # the cache stays small; longer shapes are hashed each time
             self[shape] = at
         return at
 

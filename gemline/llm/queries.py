@@ -16,8 +16,7 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents, with the share of each item that a document holds."""
-    found = decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
-    return found.drop("key")
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
 def training_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +37,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and toxic passages of every document."""
-    return toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels")).drop("key")
+    return toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -22,15 +22,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gemline.llm.rows import packed, row_key, stored
+from gemline.llm.rows import packed, stored
 
 STEM = 4
-#: The model keeps so many tokens at most, the most significant first.  It is sent to every task.
-MODEL_TOKENS = 50_000
-#: Words are learned from about so many labelled documents, drawn evenly by hash; every document is scored.
+#: The model is fitted on about so many labelled documents, drawn evenly by hash; every document is scored.
 SAMPLE_DOCS = 50_000
 _WORDS = re.compile(r"[^\W\d_]+")
 MODEL_SCHEMA = "token string, toxic long, clean long"
@@ -96,7 +95,7 @@ def learn(labelled: DataFrame, prior: float = 4.0, least_z: float = 3.0, least_o
     chosen = (own.where((F.col("z") >= least_z) & (F.col("odds") >= least_odds) | telling)
               .select("token", "odds", "z", "y1", "y0")
               .union(stems.where(telling).select(F.concat("stem", F.lit("*")), "so", "sz", F.lit(0), F.lit(0))))
-    rows = chosen.orderBy(F.abs("z").desc(), "token").limit(MODEL_TOKENS).collect()
+    rows = chosen.orderBy("token").collect()  # significant words of a bounded sample
     weights = {r.token: r.odds for r in rows}
     by_chance = [(r.y0 / n0, r.odds) for r in rows if r.y0 and r.odds > 0]
     ordinary = math.log1p(-density) - math.log1p(-min(0.5, sum(p for p, _ in by_chance)))
@@ -123,6 +122,7 @@ def segments(scores: Iterable[tuple[int, float]], length: int, ordinary: float)
     ``ordinary``, the negative score of all others.
     """
     found: list[tuple[int, int, float, float]] = []  # start, end, total before, total at the end
+    rising: list[int] = []  # those that a later segment may join; their totals before rise from one to the next
     total, done = 0.0, 0
     for at, score in scores:
         total += ordinary * (at - done)
@@ -132,36 +132,36 @@ def segments(scores: Iterable[tuple[int, float]], length: int, ordinary: float)
             continue
         start, left = at, before
         while True:
-            # the last segment that began lower than this one does
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= left:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
+            # up to the last segment that began lower than this one does; whatever joins this one passes over the others
+            while rising and found[rising[-1]][2] >= left:
+                rising.pop()
+            if not rising or found[rising[-1]][3] >= total:
                 break
+            k = rising.pop()
             start, left = found[k][0], found[k][2]
             del found[k:]
+        rising.append(len(found))
         found.append((start, at + 1, left, total))
     return [(a, b, t - l) for a, b, l, t in found]
 
 
-def passages(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``key``, ``n`` (words) and ``passages`` (first word, end, score) of every document."""
-    schema = "doc_id long, key long, n long, passages array<struct<start:long,end:long,score:double>>"
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def passages(text: Column, model: Model, context: SparkContext) -> Column:
+    """``n`` (words) and ``passages`` (first word, end, score) of ``text``."""
+    shared = context.broadcast(model)
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n long, passages array<struct<start:long,end:long,score:double>>")
+    def scan(texts: pd.Series) -> pd.DataFrame:
         m = shared.value
         heads = {w[:STEM] for w in m.weights}
-        for batch in batches:
-            counts, found = [], []
-            for text in batch.pop("text"):
-                words = words_of(text)
-                scores = [(i, m.of(w)) for i, w in enumerate(words) if w[:STEM] in heads]
-                counts.append(len(words))
-                found.append([{"start": a, "end": b, "score": s} for a, b, s in segments(scores, len(words), m.ordinary)])
-            yield batch.assign(n=counts, passages=found)
+        counts, found = [], []
+        for text in texts:
+            words = words_of(text)
+            scores = [(i, m.of(w)) for i, w in enumerate(words) if w[:STEM] in heads]
+            counts.append(len(words))
+            found.append([{"start": a, "end": b, "score": s} for a, b, s in segments(scores, len(words), m.ordinary)])
+        return pd.DataFrame({"n": counts, "passages": found})
 
-    return docs.select("doc_id", "key", "text").mapInPandas(scan, schema)
+    return scan(text)
 
 
 def _fit(points: list[tuple[float, int, int]], ridge: float = 0.5) -> tuple[float, float]:
@@ -185,43 +185,59 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+class Scorer:
+    """A fitted model: turns ``text`` into its toxic passages, and those into a score from 0 to 1."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, sample_docs: int):
+        marks = (labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy(F.col("doc_id").alias("_id"))
+                 .agg(F.max("toxic").cast("int").alias("toxic")))
+        share = min(1.0, sample_docs / max(marks.count(), 1))
+        # the ids drawn are few at any size, so they go to the texts and no text is shuffled
+        drawn = marks.where(F.shiftrightunsigned(F.xxhash64("_id", F.lit(3)), 11) / F.lit(float(1 << 53)) < share)
+        sample = stored(docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("text", "toxic"), "toxicity")
+        self.context = docs.sparkSession.sparkContext
+        self.model = learn(sample)
+        found = stored(sample.select("toxic", self.passages(F.col("text")).alias("found")), "toxicity")
+
+        # how many segments clean text shows by chance, for each word scanned
+        rate = self.model.rate
+        chance = found.where("toxic = 0").agg(F.sum(F.aggregate(
+            "found.passages", F.lit(0.0), lambda a, s: a + F.exp(F.least(rate * s["score"], F.lit(20.0))))), F.sum("found.n")).first()
+        self.scale = ((chance[0] or 0.0) + 1) / ((chance[1] or 0) + 1)
+        points = (found.groupBy(self.evidence(F.col("found")).alias("evidence"))
+                  .agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).collect())  # 501 rows at most
+        self.slope, self.base = _fit([tuple(p) for p in points])
+
+    def passages(self, text: Column) -> Column:
+        return passages(text, self.model, self.context)
+
+    def evidence(self, found: Column) -> Column:
+        """How far the passages exceed chance, in tenths up to 50."""
+        usual = F.log(F.greatest(self.scale * found["n"], F.lit(1e-9)))
+        total = F.aggregate(found["passages"], F.lit(0.0),
+                            lambda a, s: a + F.greatest(self.model.rate * s["score"] - usual, F.lit(0.0)))
+        return F.round(F.least(total, F.lit(50.0)), 1)
+
+    def score(self, found: Column) -> Column:
+        return 1 / (1 + F.exp(-(self.slope * self.evidence(found) + self.base)))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Per document: ``doc_id``, ``key``, ``held_out``, ``score``, ``predicted`` and its toxic ``passages``.
+    """Per document: ``doc_id``, ``held_out``, ``score``, ``predicted`` and its toxic ``passages``.
 
-    Learns words from about ``sample_docs`` of the labelled documents that are not held out, and the
-    statistics of passages from all of them.  Empty and null
+    The model is fitted on about ``sample_docs`` of the labelled documents that are not held out.  Empty and null
     texts have no evidence and get the lowest score.  Repeated rows stay
     repeated.  Without a usable label every document counts as clean.
     """
-    marks = (labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.max("toxic").cast("int").alias("toxic")))
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), "text")
-    share = min(1.0, sample_docs / max(marks.count(), 1))
-    # the ids drawn are few at any size, so they go to the texts and no text is shuffled
-    drawn = marks.where(F.shiftrightunsigned(F.xxhash64("_id", F.lit(3)), 11) / F.lit(float(1 << 53)) < share)
-    model = learn(own.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("text", "toxic"))
-    found = stored(passages(own, model), "toxicity")
-
-    # how many segments clean text shows by chance, for each word scanned
-    chance = (found.join(marks.where("toxic = 0"), F.col("doc_id") == F.col("_id"))
-              .agg(F.sum(F.aggregate("passages", F.lit(0.0), lambda a, s: a + F.exp(F.least(model.rate * s["score"], F.lit(20.0))))),
-                   F.sum("n")).first())
-    scale = ((chance[0] or 0.0) + 1) / ((chance[1] or 0) + 1)
-
-    def excess(s: Column) -> Column:
-        return model.rate * s["score"] - F.log(F.greatest(scale * F.col("n"), F.lit(1e-9)))
-
-    evidence = F.aggregate("passages", F.lit(0.0), lambda a, s: a + F.greatest(excess(s), F.lit(0.0)))
-    found = found.withColumn("evidence", F.round(F.least(evidence, F.lit(50.0)), 1))
-    points = (found.join(marks, F.col("doc_id") == F.col("_id")).groupBy("evidence")
-              .agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).collect())  # 501 rows at most
-    slope, base = _fit([tuple(p) for p in points])
-    score = 1 / (1 + F.exp(-(slope * F.col("evidence") + base)))
-    return found.select("doc_id", "key", held_out().alias("held_out"), score.alias("score"),
-                        (score >= 0.5).cast("int").alias("predicted"), "passages")
-
-
-def clean_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those predicted toxic."""
-    toxic = score_toxicity(docs, labels).where("predicted = 1").select("key").distinct()
-    return packed(docs, row_key().alias("key")).join(toxic, "key", "left_anti").select("row.*")
+    fitted = Scorer(docs, labels, sample_docs)
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), fitted.passages(F.col("text")).alias("found"))
+    score = fitted.score(F.col("found"))
+    return found.select("doc_id", held_out().alias("held_out"), score.alias("score"),
+                        (score >= 0.5).cast("int").alias("predicted"), "found.passages")
+
+
+def clean_documents(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+    """``docs`` without those predicted toxic.  Each text is judged within its own row, so nothing is shuffled."""
+    fitted = Scorer(docs, labels, sample_docs)
+    judged = packed(docs, fitted.passages(F.col("text")).alias("found"))
+    return judged.where(fitted.score(F.col("found")) < 0.5).select("row.*")

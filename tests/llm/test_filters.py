@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -133,6 +134,52 @@ def test_leaks_with_short_sentences_moved(spark):
     assert got == {(1, 1): 1.0, (2, 2): 1.0}
 
 
+def test_moved_sentences_are_found_however_far_apart(spark):
+    """An item of four sentences with 0 to 200 words between them; half of it, or its words in another order, is no leak."""
+    words = prose(130, 16).replace(".", "").split(" ")
+    parts = [" ".join(words[a:b]) + "." for a, b in ((0, 7), (7, 10), (10, 13), (13, 16))]
+    benchmark = spark.createDataFrame([(1, " ".join(parts))], "item_id long, text string")
+    rows = []
+    for gap in range(0, 201, 10):
+        between = [prose(1000 + gap * 5 + k, gap) for k in range(5)]
+        rows.append((gap, " ".join(x for k, i in enumerate((2, 0, 3, 1)) for x in (between[k], ".", parts[i])) + between[4]))
+        rows.append((1000 + gap, " ".join(x for k, i in enumerate((2, 0)) for x in (between[k], parts[i])) + between[4]))
+        rows.append((2000 + gap, " ".join(sorted(words)) + between[4]))
+    docs = table(spark, rows)
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted(r.doc_id for r in found) == list(range(0, 201, 10)) and all(r.coverage == 1 for r in found)
+    assert all(r.doc_id >= 1000 for r in decontamination.without_leaks(docs, benchmark).collect())
+
+
+def test_candidates_miss_no_leak():
+    """Every item whose tiles over the whole text cover enough, sentence by sentence, is also found by way of its seeds."""
+    draw = random.Random(9)
+    vocabulary = [w for w in prose(131, 30).replace(".", "").split(" ")]
+    texts = [". ".join(" ".join(draw.choices(vocabulary, k=draw.randint(2, 6))) for _ in range(4)) for _ in range(60)]
+    items = decontamination.Items(list(enumerate(texts)), 5, 0.8)
+    for _ in range(60):
+        sentences = texts[draw.randrange(60)].split(". ")
+        draw.shuffle(sentences)
+        doc = " xx ".join(x for s in sentences for x in (s, " ".join(draw.choices(vocabulary, k=draw.choice((0, 3, 60))))))
+        want = set()
+        for k, text in enumerate(texts):
+            own = [decontamination.words_of(s) for s in text.split(". ")]
+            held = sum(len(s) for s in own if b" " + b" ".join(s) + b" " in b" " + b" ".join(decontamination.words_of(doc)) + b" ")
+            if held >= 0.8 * sum(map(len, own)) and sum(map(len, own)) >= 5:
+                want.add(k)
+        found = {k for k, *_ in items.leaks(decontamination.words_of(doc))}
+        assert want and want <= found
+
+
+def test_several_benchmark_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 400)
+    items = [(k, prose(140 + k, 30)) for k in range(9)]
+    docs = table(spark, [*items, (20, prose(160, 50))])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()) == [(k, k) for k in range(9)]
+    assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [20]
+
+
 def test_items_without_id_leak_too(spark):
     benchmark = spark.createDataFrame([(None, prose(120, 30)), (2**60 + 1, prose(121, 30))], "item_id long, text string")
     docs = table(spark, [(1, f"{prose(120, 30)} {prose(121, 30)}"), (2, prose(122, 60))])
@@ -158,6 +205,14 @@ def test_segments_are_maximal():
         assert [s for *_, s in got] == pytest.approx([s for *_, s in want])
 
 
+def test_scattered_words_take_linear_time():
+    scores = [(20 * k, 5.0) for k in range(100_000)]
+    start = time.perf_counter()
+    assert len(toxicity.segments(scores, 2_000_000, -0.5)) == 100_000
+    assert len(toxicity.segments(scores, 2_000_000, -0.1)) == 1
+    assert time.perf_counter() - start < 2
+
+
 def test_toxicity_on_held_out_rows(spark, odd, none):
     """Mild insults stand for toxic words here."""
     insults = ["blockhead", "nitwit", "dimwit"]
@@ -173,6 +228,8 @@ def test_toxicity_on_held_out_rows(spark, odd, none):
     got = toxicity.score_toxicity(table(spark, rows), marks).where("held_out").collect()
     assert len(got) > 50
     assert all(r.predicted == (r.doc_id % 4 == 0) and 0 <= r.score <= 1 for r in got)
+    clean = toxicity.clean_documents(table(spark, rows), marks).collect()
+    assert sorted(r.doc_id for r in clean) == [i for i in range(400) if i % 4]
     kept = toxicity.clean_documents(odd, marks)
     assert kept.columns == odd.columns and kept.count() == len(ODD)
     assert toxicity.score_toxicity(odd, marks.where("false")).where("predicted = 0").count() == len(ODD)

@@ -166,6 +166,28 @@ def test_quality_is_learned_without_labels(spark, odd, none):
     assert quality_model.score_quality(none).count() == 0
 
 
+def test_whole_words_and_unspaced_texts_count():
+    """A long word that differs only after its 64th letter, and made-up text without spaces."""
+    buckets = quality_model._Buckets()
+    plain, late = (quality_model.features(w, buckets) for w in (b"aB" * 200, b"aB" * 190 + b"0-" * 10))
+    assert plain.argmax() != late.argmax()
+    text = "数据处理系统可以读取所有文件并且写出结果。" * 20
+    names = quality_model.LABELLERS
+    cast = {name: quality_model.votes(text.encode()) // 3 ** k % 3 for k, name in enumerate(names)}
+    assert quality_model.BAD not in cast.values() and cast["length"] == quality_model.GOOD
+
+
+def test_quality_agrees_with_labels(spark):
+    """Labels are never read in training, so all labelled documents are held out."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("documents", "labels"))
+    both = quality_model.score_quality(docs).join(labels.where("quality IS NOT NULL"), "doc_id").collect()
+    bad = [r.kept for r in both if r.quality == 0]
+    good = [r.kept for r in both if r.quality == 1]
+    assert len(bad) > 5 and sum(bad) <= 0.1 * len(bad)
+    assert len(good) > 20 and sum(good) >= 0.9 * len(good)
+
+
 def test_licences_follow_their_rules(spark, odd, none):
     bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that\n"
            "the following conditions are met:\n\n"
