@@ -120,6 +120,22 @@ def media_purge_manifest(urls: DataFrame, objects: DataFrame) -> DataFrame:
     return listed.unionByName(single).distinct()
 
 
+def storage_check(stock: DataFrame, files: DataFrame, keys: Sequence[str] = MEDIA_KEYS) -> DataFrame:
+    """Stored files that no stone refers to (``orphan``) and paths of stones without a stored file (``missing``).
+
+    ``files`` has ``object_key``.  A path is any media attribute except null, '' and 'N'.  Gives ``object_key``, ``issue`` and ``stones``, how
+    many stones name the path.  Both sides fold together by key, so a path that very many stones share is counted before the shuffle.
+    """
+    paths = F.array_distinct(F.filter(F.array(*[F.col("attr")[k] for k in keys]), lambda p: p.isNotNull() & ~p.isin("", "N")))
+    named = stock.select(F.explode(paths).alias("object_key"), "stock_idn").distinct().groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("stones"))
+    both = named.withColumn("stored", F.lit(False)).unionByName(
+        files.select("object_key", F.lit(0).cast("long").alias("stones"), F.lit(True).alias("stored")))
+    folded = both.groupBy("object_key").agg(F.sum("stones").alias("stones"), F.bool_or("stored").alias("stored"))
+    issue = F.when(F.col("stones") == 0, "orphan").when(~F.col("stored"), "missing")
+    return folded.select("object_key", issue.alias("issue"), "stones").where("issue IS NOT NULL")
+
+
 PRIVATE_GROUP = "pri"
 TRANSFER_GROUPS = ("cs", "mkt", "lab")
 PRIVATE_EXCLUDED_STATUSES = ("MX_AV", "PCHK", "PLAN_CHK", "PROINV", "MKSL1")

@@ -37,3 +37,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there, on whatever file system it names."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def any_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file matches ``pattern``, on whatever file system it names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(at)
+    return found is not None and len(found) > 0
