@@ -67,6 +67,16 @@ def stream_unanswered_requests(spark: SparkSession, root: str, out_dir: str | No
                                            max_files))
 
 
+def stream_request_responses(spark: SparkSession, root: str, out_dir: str | None = None,
+                             timeout_minutes: int = requests.DEFAULT_TIMEOUT_MINUTES, max_files: int | None = None) -> DataFrame:
+    """Requests and responses read as two streams and matched: each request without a response in time, once.
+
+    The latest requests come out in a later run, when the streams have passed their due time.
+    """
+    out_dir, log = out_dir or new_run_dir(spark, "stream_request_responses"), table_path(root, "appl_access_log")
+    return spark.read.parquet(requests.match(spark, log, log, out_dir, timeout_minutes, max_files=max_files))
+
+
 # Quotes walked per tenant and currency in poll_id order; last_acc and last_ts belong to the last accepted quote.
 STREAM_FX_WALK_CTE = """
 RECURSIVE q AS (
@@ -139,3 +149,15 @@ def stream_unanswered_requests_sql(timeout_minutes: int = requests.DEFAULT_TIMEO
 
 def stream_feed_late_rows_sql(lateness_minutes: int = feed_changes.DEFAULT_LATENESS_MINUTES) -> str:
     return render(STREAM_FEED_LATE_ROWS_SQL, lateness=int(lateness_minutes))
+
+
+# a request is settled once both streams are past its due time by the lateness allowed
+STREAM_REQUEST_RESPONSES_SQL = """
+SELECT access_log_idn, form_nme, request_method, request_ts, request_ts + INTERVAL $timeout MINUTE AS due
+FROM appl_access_log, (SELECT least(max(request_ts), max(response_ts)) - INTERVAL $lateness MINUTE AS passed FROM appl_access_log)
+WHERE NOT coalesce(response_ts BETWEEN request_ts AND request_ts + INTERVAL $timeout MINUTE, false)
+  AND request_ts + INTERVAL $timeout MINUTE < passed"""
+
+
+def stream_request_responses_sql(timeout_minutes: int = requests.DEFAULT_TIMEOUT_MINUTES) -> str:
+    return render(STREAM_REQUEST_RESPONSES_SQL, timeout=int(timeout_minutes), lateness=requests.DEFAULT_LATENESS_MINUTES)

@@ -8,15 +8,16 @@ was cut into batches; here each micro-batch is scanned in order (a
 parallel prefix maximum) starting from the greatest ``ts`` of the batches
 before it, so any cut gives the same rows.
 
-Per batch, the kept changes fold into one partial per stone and period
-(latest change, whether some change left a listed status); partials of
-different batches combine with the same fold.  The batch also writes its
-late rows and its greatest ``ts``.  Outputs go through a ``BatchLog``, so a
-restart from the checkpoint repeats nothing.
+Per batch, the kept changes fold into one row per stone and period
+(latest change, whether some change left a listed status), together with the periods still open.
+A period that ended before the watermark can get no further change.  It is closed: its row is
+written once and never folded again.  So the work of a batch depends on its changes and the open periods, however
+long the stream has been running.  The batch also writes its late rows and its greatest ``ts``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark import StorageLevel
@@ -25,78 +26,104 @@ from pyspark.sql import functions as F
 
 from gemline.operators.common import running_max_before
 from gemline.operators.feeds import LISTED_STATUSES
-from gemline.streaming.batch_log import BatchLog
+from gemline.runtime import cut_lineage
+from gemline.streaming.batches import read_batches, write_batch
 from gemline.streaming.sources import file_stream
 
 PERIOD = "15 minutes"
 DEFAULT_LATENESS_MINUTES = 60
 
-MARK_SCHEMA = "max_ts timestamp_ntz, _batch bigint"
-PARTIAL_SCHEMA = ("pkt_code string, window_start timestamp_ntz, latest struct<ts:timestamp_ntz,change_id:bigint,"
-                  "status:string>, left_listing boolean, _batch bigint")
-LATE_SCHEMA = "change_id bigint, co_idn int, pkt_code string, ts timestamp_ntz, watermark timestamp_ntz, _batch bigint"
+MARK_SCHEMA = "max_ts timestamp_ntz"
+PERIOD_SCHEMA = ("pkt_code string, window_start timestamp_ntz, window_end timestamp_ntz, "
+                 "latest struct<ts:timestamp_ntz,change_id:bigint,status:string>, left_listing boolean")
+LATE_SCHEMA = "change_id bigint, co_idn int, pkt_code string, ts timestamp_ntz, watermark timestamp_ntz"
+_LATEST_KEY = ("latest.ts", "latest.change_id")
 
 
-def _partials(kept: DataFrame, listed) -> DataFrame:
-    return kept.groupBy(F.trim("pkt_code").alias("pkt_code"),
-                        F.window("ts", PERIOD).start.alias("window_start")).agg(
-        F.max_by(F.struct("ts", "change_id", "status"), F.struct("ts", "change_id")).alias("latest"),
-        F.bool_or(F.coalesce(F.col("old_status").isin(*listed), F.lit(False))).alias("left_listing"))
+class Outputs:
+    """The stream's tables under one folder."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, os.path.join(self.root, name), batch_id)
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        return read_batches(self.spark, os.path.join(self.root, name), schema)
+
+    def open_periods(self, before: int | None = None) -> tuple[DataFrame, dt.datetime | None]:
+        """The periods still open after the last batch (before ``before``), and the greatest ``ts`` so far."""
+        marks = self.read("marks", MARK_SCHEMA)
+        if before is not None:
+            marks = marks.where(F.col("_batch") < before)
+        last, seen = marks.agg(F.max("_batch"), F.max("max_ts")).first()
+        return self.read("open", PERIOD_SCHEMA).where(F.col("_batch") == F.lit(last)).drop("_batch"), seen
 
-def combine_partials(partials: DataFrame, listed=LISTED_STATUSES) -> DataFrame:
-    """One routed row per stone and period from partials of any number of batches."""
-    listed = list(listed)
-    folded = partials.groupBy("pkt_code", "window_start").agg(
-        F.max_by("latest", F.struct("latest.ts", "latest.change_id")).alias("latest"),
-        F.bool_or("left_listing").alias("left_listing"))
-    status = F.col("latest.status")
-    route = (F.when(status.isin(*listed), F.lit("upsert"))
-             .when(F.col("left_listing"), F.lit("delete")).otherwise(F.lit("status")))
-    return folded.select("pkt_code", "window_start", status.alias("status"), route.alias("route"))
 
+def _periods(kept: DataFrame, listed) -> DataFrame:
+    window = F.window("ts", PERIOD)
+    return kept.select(F.trim("pkt_code").alias("pkt_code"), window.start.alias("window_start"), window.end.alias("window_end"),
+                       F.struct("ts", "change_id", "status").alias("latest"),
+                       F.coalesce(F.col("old_status").isin(*listed), F.lit(False)).alias("left_listing"))
 
-def route_batch(log: BatchLog, batch: DataFrame, batch_id: int, lateness_minutes: int, listed=LISTED_STATUSES):
-    """Process one micro-batch of changes: drop late rows, write partials, late rows and the batch mark."""
-    if log.is_committed(batch_id):
-        return
+
+def _folded(periods: DataFrame) -> DataFrame:
+    return periods.groupBy("pkt_code", "window_start", "window_end").agg(
+        F.max_by("latest", F.struct(*_LATEST_KEY)).alias("latest"), F.bool_or("left_listing").alias("left_listing"))
+
+
+def route_batch(out: Outputs, batch: DataFrame, batch_id: int, lateness_minutes: int, listed=LISTED_STATUSES):
+    """Process one micro-batch of changes: set late rows apart, fold the others, and close the periods that have ended."""
     listed = list(listed)
-    seen = log.read("marks", MARK_SCHEMA, before=batch_id).agg(F.max("max_ts").alias("m")).collect()[0]["m"]
+    still_open, seen = out.open_periods(before=batch_id)
     scanned = running_max_before(batch, "change_id", "ts", "_seen", distinct=True)
     if seen is not None:
         scanned = scanned.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(seen).cast("timestamp_ntz")))
-    watermark = F.col("_seen") - F.make_dt_interval(mins=F.lit(int(lateness_minutes)))
-    scanned = scanned.withColumn("watermark", watermark).withColumn(
+    lateness = F.make_dt_interval(mins=F.lit(int(lateness_minutes)))
+    scanned = scanned.withColumn("watermark", F.col("_seen") - lateness).withColumn(
         "_late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)))
-    # three outputs read the scanned batch; keep it instead of scanning the files three times
+    # several outputs read the scanned batch; keep it instead of scanning the files again for each
     scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        late = scanned.filter("_late").select("change_id", "co_idn", "pkt_code", "ts", "watermark")
         kept = scanned.filter(~F.col("_late"))
-        mark = scanned.agg(F.max("ts").alias("max_ts"))
-        log.write(batch_id, {"partials": _partials(kept, listed), "late": late, "marks": mark, "kept": kept.select("change_id")})
+        latest = scanned.agg(F.max("ts")).first()[0]
+        latest = max((t for t in (latest, seen) if t is not None), default=None)
+        ended = F.coalesce(F.col("window_end") <= F.lit(latest).cast("timestamp_ntz") - lateness, F.lit(False))
+        folded = cut_lineage(_folded(_periods(kept, listed).union(still_open)), out.spark)
+        out.write("closed", folded.where(ended), batch_id)
+        out.write("open", folded.where(~ended), batch_id)
+        out.write("late", scanned.filter("_late").select("change_id", "co_idn", "pkt_code", "ts", "watermark"), batch_id)
+        out.write("kept", kept.select("change_id"), batch_id)
+        mark = out.spark.createDataFrame([(latest,)], MARK_SCHEMA)
+        out.write("marks", mark, batch_id)  # last: a batch counts once it has a mark
     finally:
         scanned.unpersist()
 
 
 def run(spark: SparkSession, changes_path: str, out_dir: str, lateness_minutes: int = DEFAULT_LATENESS_MINUTES,
-        max_files: int | None = None, listed=LISTED_STATUSES) -> BatchLog:
+        max_files: int | None = None, listed=LISTED_STATUSES) -> Outputs:
     """Run the stream over everything present now, then stop; a later call resumes after it."""
-    log = BatchLog(spark, os.path.join(out_dir, "out"))
+    out = Outputs(spark, os.path.join(out_dir, "out"))
     query = (file_stream(spark, changes_path, max_files).writeStream
-             .foreachBatch(lambda df, bid: route_batch(log, df, bid, lateness_minutes, listed))
+             .foreachBatch(lambda df, bid: route_batch(out, df, bid, lateness_minutes, listed))
              .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return log
+    return out
 
 
-def routes(log: BatchLog, listed=LISTED_STATUSES) -> DataFrame:
-    """The routed result over every committed batch."""
-    return combine_partials(log.read("partials", PARTIAL_SCHEMA).drop("_batch"), listed)
+def routes(out: Outputs, listed=LISTED_STATUSES) -> DataFrame:
+    """One routed row per stone and period: the closed periods, and the open ones as far as they are known."""
+    status = F.col("latest.status")
+    route = (F.when(status.isin(*listed), F.lit("upsert"))
+             .when(F.col("left_listing"), F.lit("delete")).otherwise(F.lit("status")))
+    periods = out.read("closed", PERIOD_SCHEMA).drop("_batch").union(out.open_periods()[0])
+    return periods.select("pkt_code", "window_start", status.alias("status"), route.alias("route"))
 
 
-def late_rows(log: BatchLog) -> DataFrame:
+def late_rows(out: Outputs) -> DataFrame:
     """Changes dropped as late, each change once.  A repeated delivery of a change that was kept is not late."""
-    late = log.read("late", LATE_SCHEMA).drop("_batch").dropDuplicates(["change_id"])
-    return late.join(log.read("kept", "change_id bigint, _batch bigint"), "change_id", "left_anti").select(late.columns)
+    late = out.read("late", LATE_SCHEMA).drop("_batch").dropDuplicates(["change_id"])
+    return late.join(out.read("kept", "change_id bigint"), "change_id", "left_anti").select(late.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from gemline.operators.common import running_max_before
 from gemline.plans import streams
 from gemline.sources.tables import table_path
+from gemline.streaming import feed_changes, fx_guard
 from tests.conftest import data_root, rows_of, same_bag, sql_rows
 
 SCALES = ["sf0.001", "odd"]
@@ -37,6 +39,12 @@ def test_unanswered_requests_stream_matches_reference_sql(spark, scale):
                     sql_rows(root, streams.stream_unanswered_requests_sql()))
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_matched_responses_match_reference_sql(spark, scale):
+    root = data_root(scale)
+    assert same_bag(rows_of(streams.stream_request_responses(spark, root)), sql_rows(root, streams.stream_request_responses_sql()))
+
+
 def _landing(spark, root, table, key, parts):
     """Split a table by ``key`` into ``parts`` files landing one after another in a new folder."""
     folder = tempfile.mkdtemp(prefix=f"landing-{table}-")
@@ -58,6 +66,7 @@ def _landing(spark, root, table, key, parts):
     ("stream_fx_guard", "fx_quotes", "poll_id"),
     ("stream_feed_changes", "stock_changes", "change_id"),
     ("stream_unanswered_requests", "appl_access_log", "access_log_idn"),
+    ("stream_request_responses", "appl_access_log", "access_log_idn"),
 ])
 def test_restart_from_checkpoint_repeats_nothing(spark, job, table, key):
     root = data_root("sf0.001")
@@ -123,3 +132,49 @@ def test_change_delivered_again_is_not_late(spark):
         spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(table_path(folder, "stock_changes"))
         late = streams.stream_feed_late_rows(spark, folder, out_dir=out_dir).collect()
     assert [r.change_id for r in late] == [3]
+
+
+def test_slices_of_one_currency_agree_with_one_by_one(spark):
+    """A made-up series with jumps that stay and late quotes, cut into many slices, with and without a first rate."""
+    draw, t0 = random.Random(11), dt.datetime(2024, 1, 1)
+    rows, rate = [], 830_000
+    for k in range(600):
+        rate += draw.choice((0, 900, -900, 14_000, -14_000)) + (16_000 if k % 97 == 0 else 0)
+        late = draw.randint(0, 40) if k % 5 == 0 else 0
+        rows.append((k, 1, "INR", t0 + dt.timedelta(minutes=k - late), draw.choice((rate, rate, rate, 0, None, rate + 40_000))))
+    quotes = spark.createDataFrame(rows, "poll_id long, co_idn int, currency string, ts timestamp_ntz, rate_u long")
+    schema = "co_idn int, currency string, last struct<rate_u:bigint,ts:timestamp_ntz,poll_id:bigint>"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for first in (None, (835_000, t0 + dt.timedelta(minutes=30), -5)):
+            last, want = first, {}
+            for poll, _, _, ts, r in rows:
+                if last and ts < last[1]:
+                    outcome = "late"
+                elif not r:
+                    outcome = "missing" if last else "no_current"
+                else:
+                    outcome = "accepted" if not last or fx_guard.accepts(r, last[0]) else "rejected"
+                want[poll] = (outcome, last[2] if last and outcome == "accepted" else None)
+                last = (r, ts, poll) if outcome == "accepted" else last
+            judged = fx_guard.judge_slices(quotes, spark.createDataFrame([(1, "INR", first)] if first else [], schema))
+            assert {r.poll_id: (r.outcome, r.prev_accepted) for r in judged.collect()} == want
+            assert {"late", "missing", "rejected", "accepted"} <= {o for o, _ in want.values()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_ended_periods_are_closed_once(spark):
+    root, out_dir = data_root("sf0.001"), tempfile.mkdtemp(prefix="feed-")
+    folder, parts = _landing(spark, root, "stock_changes", "change_id", 4)
+    staged = tempfile.mkdtemp(prefix="tables-")
+    os.symlink(folder, table_path(staged, "stock_changes"))
+    for p in parts:
+        p.coalesce(1).write.mode("append").parquet(folder)
+        routed = streams.stream_feed_changes(spark, staged, out_dir=out_dir)
+    out = feed_changes.Outputs(spark, os.path.join(out_dir, "out"))
+    closed, still_open = out.read("closed", feed_changes.PERIOD_SCHEMA), out.open_periods()[0]
+    assert closed.select("_batch").distinct().count() == 4
+    assert closed.count() == closed.select("pkt_code", "window_start").distinct().count()
+    assert 0 < still_open.count() < 0.1 * closed.count()
+    assert closed.count() + still_open.count() == routed.count()
