@@ -217,6 +217,13 @@ def running_max_before(df: DataFrame, order: str, value: str, name: str, distinc
             .drop("_part", name + "_local", "_before"))
 
 
+def set_where(table: DataFrame, hits: DataFrame, keys: Sequence[str], column: str, value: str) -> DataFrame:
+    """``table`` with ``column`` set to ``value`` on the rows that ``hits`` names by ``keys``."""
+    hit = hits.select(*keys).distinct().withColumn("_hit", F.lit(True))
+    return table.join(hit, list(keys), "left").withColumn(
+        column, F.when(F.col("_hit"), F.lit(value)).otherwise(F.col(column))).select(*table.columns)
+
+
 def name_lookup(df: DataFrame, names: DataFrame, id_col: str, name_col: str = "nme",
                 names_id: str = "nme_idn") -> DataFrame:
     """Add ``name_col``: the display name of ``id_col`` from ``names(names_id, name_col)``, null when unknown.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gemline.functions.bags import bag_value
 from gemline.functions.decimals import trunc_to
-from gemline.operators.common import sequence_within
+from gemline.operators.common import sequence_within, set_where
 
 AVAILABLE_STATUSES = ("MKAV", "BRAV", "LB_PRI", "MKIS", "MKWH", "MKEI")
 PARCEL_TYPES = ("MIX", "SMX")
@@ -116,40 +116,45 @@ def latest_invoice(stock: DataFrame, lines: DataFrame, headers: DataFrame, reque
         .agg(F.max("inv_id").alias("inv_id"))
 
 
-def return_packets(requests: DataFrame, stock: DataFrame, lines: DataFrame, headers: DataFrame,
-                   memos: DataFrame) -> dict[str, DataFrame]:
-    """Returns: the latest invoice line becomes 'RT', then its memo line, then the stone 'MKAV'.
+def packets_to_return(requests: DataFrame, stock: DataFrame, lines: DataFrame, headers: DataFrame,
+                      memos: DataFrame) -> DataFrame:
+    """What a return does to each requested packet: its latest invoice and memo, and which of them get marked.
 
-    A packet on several memos returns the one with the highest invoice id.  Each step needs the one before to have matched.  Returns the next
-    versions of ``lines``, ``memos`` and ``stock`` and one outcome per
-    requested packet.
+    A packet on several memos returns the one with the highest invoice id.  Each step needs the one before to have matched.
     """
     rt = requests.filter(F.col("req_status") == "RT")
     newest = F.max(F.struct("inv_id", "memo_id", "stock_idn")).alias("_latest")
     inv = latest_invoice(stock, lines, headers, rt).groupBy("req_id", "pkt_id").agg(newest) \
         .select("req_id", "pkt_id", "_latest.*")
     memo_hit = inv.join(memos.filter(F.col("status").isin(*INVOICE_STATUSES)).select("memo_id", "stock_idn"),
-                        ["memo_id", "stock_idn"], "left_semi")
-    keys_inv = inv.select("inv_id", "stock_idn", F.lit(True).alias("_hit")).distinct()
-    keys_memo = memo_hit.select("memo_id", "stock_idn", F.lit(True).alias("_hit")).distinct()
-    keys_stock = memo_hit.select("stock_idn", F.lit(True).alias("_hit")).distinct()
-
-    def mark(df, keys, on, column, value):
-        j = df.join(keys, on, "left")
-        return j.withColumn(column, F.when(F.col("_hit"), F.lit(value)).otherwise(F.col(column))) \
-            .drop("_hit").select(*df.columns)
-
-    outcome = requested_ids(rt).join(
-        inv.select("req_id", "pkt_id", "inv_id", "memo_id", "stock_idn"), ["req_id", "pkt_id"], "left").join(
-        memo_hit.select("req_id", "pkt_id", F.lit(True).alias("memo_marked")), ["req_id", "pkt_id"], "left")
-    outcome = outcome.select("req_id", "pkt_id", "stock_idn", "inv_id",
-                             F.col("inv_id").isNotNull().alias("invoice_marked"),
-                             F.coalesce("memo_marked", F.lit(False)).alias("memo_marked"),
-                             F.coalesce("memo_marked", F.lit(False)).alias("stock_available"))
-    return {"lines": mark(lines, keys_inv, ["inv_id", "stock_idn"], "status", "RT"),
-            "memos": mark(memos, keys_memo, ["memo_id", "stock_idn"], "status", "RT"),
-            "stock": mark(stock, keys_stock, ["stock_idn"], "status", "MKAV"),
-            "outcome": outcome}
+                        ["memo_id", "stock_idn"], "left_semi").select("req_id", "pkt_id", F.lit(True).alias("_on_memo"))
+    return requested_ids(rt).join(inv, ["req_id", "pkt_id"], "left").join(memo_hit, ["req_id", "pkt_id"], "left").select(
+        "req_id", "pkt_id", "stock_idn", "inv_id", "memo_id", F.col("inv_id").isNotNull().alias("invoice_marked"),
+        F.coalesce("_on_memo", F.lit(False)).alias("memo_marked"))
+
+
+def return_lines(lines: DataFrame, returned: DataFrame) -> DataFrame:
+    return set_where(lines, returned.where("invoice_marked"), ["inv_id", "stock_idn"], "status", "RT")
+
+
+def return_memos(memos: DataFrame, returned: DataFrame) -> DataFrame:
+    return set_where(memos, returned.where("memo_marked"), ["memo_id", "stock_idn"], "status", "RT")
+
+
+def release_stock(stock: DataFrame, returned: DataFrame) -> DataFrame:
+    return set_where(stock, returned.where("memo_marked"), ["stock_idn"], "status", "MKAV")
+
+
+def return_packets(requests: DataFrame, stock: DataFrame, lines: DataFrame, headers: DataFrame,
+                   memos: DataFrame) -> dict[str, DataFrame]:
+    """Returns: the latest invoice line becomes 'RT', then its memo line, then the stone 'MKAV'.
+
+    Gives the next versions of ``lines``, ``memos`` and ``stock`` and one outcome per
+    requested packet.
+    """
+    done = packets_to_return(requests, stock, lines, headers, memos)
+    return {"lines": return_lines(lines, done), "memos": return_memos(memos, done), "stock": release_stock(stock, done),
+            "outcome": done.drop("memo_id").withColumn("stock_available", F.col("memo_marked"))}
 
 
 def approve_packets(requests: DataFrame, stock: DataFrame, offers: DataFrame, terms: DataFrame,

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gemline.operators.common import set_where
+
 OPEN = ("IS", "CF")
 RETURNED, NO_MEMO, NO_INVOICE = "returned", "no_memo", "no_invoice"
 
@@ -30,25 +32,18 @@ def decide_returns(requests: DataFrame, lines: DataFrame) -> DataFrame:
     return found.select("transaction_sales_idn", "stock_idn", "alc_memo", "inv_id", outcome.alias("outcome"))
 
 
-def _marked(table: DataFrame, hits: DataFrame, keys: list[str], column: str, value: str) -> DataFrame:
-    """``table`` with ``column`` set to ``value`` on the rows that ``hits`` names by ``keys``."""
-    hit = hits.select(*keys).distinct().withColumn("_hit", F.lit(True))
-    return table.join(hit, keys, "left").withColumn(
-        column, F.when(F.col("_hit"), F.lit(value)).otherwise(F.col(column))).select(*table.columns)
-
-
 def return_invoice_lines(lines: DataFrame, decisions: DataFrame) -> DataFrame:
     """Invoice lines with those of returned stones marked, also where the memo line is missing."""
-    return _marked(lines, decisions.where(F.col("outcome").isin(RETURNED, NO_MEMO)), ["inv_id", "stock_idn"], "stt", "RT")
+    return set_where(lines, decisions.where(F.col("outcome").isin(RETURNED, NO_MEMO)), ["inv_id", "stock_idn"], "stt", "RT")
 
 
 def return_memo_lines(lines: DataFrame, decisions: DataFrame) -> DataFrame:
     """Memo lines of returned stones marked; a memo line that was never made stays missing."""
-    made = _marked(lines.withColumn("_new", F.col("memo_stt")), decisions.where(F.col("outcome") == RETURNED),
+    made = set_where(lines.withColumn("_new", F.col("memo_stt")), decisions.where(F.col("outcome") == RETURNED),
                    ["alc_memo", "stock_idn"], "_new", "RT")
     return made.withColumn("memo_stt", F.when(F.col("memo_stt").isNotNull(), F.col("_new"))).drop("_new")
 
 
 def release_stones(stock: DataFrame, decisions: DataFrame, status: str = "MKAV") -> DataFrame:
     """Returned stones become available again."""
-    return _marked(stock, decisions.where(F.col("outcome") == RETURNED), ["stock_idn"], "status", status)
+    return set_where(stock, decisions.where(F.col("outcome") == RETURNED), ["stock_idn"], "status", status)

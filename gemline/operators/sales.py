@@ -135,9 +135,14 @@ def stone_facts(headers: DataFrame, lines: DataFrame, stock: DataFrame, process:
     Folding lines before the stone join is a partial aggregation inside each
     map task: a hot stone reaches the shuffle as one row per task.
     """
-    hl = _line_measures(header_lines(headers, lines, process, co, start, end, process_names))
+    facts = _folded_lines(header_lines(headers, lines, process, co, start, end, process_names), keys)
+    s = eligible_stones(stock, co)
+    return facts.join(s, (facts.stock_idn == s.stock_idn) & (facts.co_idn == s.s_co_idn)).drop(s.stock_idn).drop("s_co_idn")
+
+
+def _folded_lines(header_lines: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     group = [F.col("co_idn"), F.col("stock_idn"), F.col("nme"), *[F.col(k) if isinstance(k, str) else k for k in keys]]
-    facts = hl.groupBy(*group).agg(
+    return _line_measures(header_lines).groupBy(*group).agg(
         F.sum("qty").alias("qty"),
         F.sum("weight").alias("weight"),
         F.sum("w").alias("w"),
@@ -150,8 +155,6 @@ def stone_facts(headers: DataFrame, lines: DataFrame, stock: DataFrame, process:
         F.sum("v_parcel_fx").alias("v_parcel_fx"),
         F.sum("v_sale_rate").alias("v_sale_rate"),
     )
-    s = eligible_stones(stock, co)
-    return facts.join(s, (facts.stock_idn == s.stock_idn) & (facts.co_idn == s.s_co_idn)).drop(s.stock_idn).drop("s_co_idn")
 
 
 def shape_of(sh: Column | str) -> Column:
@@ -282,29 +285,79 @@ def distinct_buyers(headers, lines, terms, process, co=None, start=None, end=Non
     return b.agg(F.count(F.lit(1)).alias("buyers"))
 
 
-def summary_with_total(shapes: DataFrame, parcel: DataFrame, keys: Sequence[str] = (),
-                       tenants: DataFrame | None = None) -> DataFrame:
+def summary_with_total(shapes: DataFrame, parcel: DataFrame) -> DataFrame:
     """Shape rows, a 'Parcel' row when its quantity is set, and a 'Total' row.
 
-    The total adds the already truncated rows and cuts weight and value down
-    to 2 decimals.  With ``keys`` (per tenant), ``tenants`` lists the key
-    values that get a Total row even without any row above it.
+    The total adds the already truncated rows and cuts weight and value down to 2 decimals.
     """
-    rows = shapes.select(*keys, F.col("shape").alias("label"), "qty", F.col("crtwt").cast(CARATS).alias("crtwt"),
+    rows = shapes.select(F.col("shape").alias("label"), "qty", F.col("crtwt").cast(CARATS).alias("crtwt"),
                          F.col("vlu").cast(MONEY).alias("vlu"), F.lit(0).alias("_ord")).unionByName(
         parcel.filter(F.col("qty").isNotNull()).select(
-            *keys, F.lit("Parcel").alias("label"), "qty", F.col("crtwt").cast(CARATS).alias("crtwt"),
+            F.lit("Parcel").alias("label"), "qty", F.col("crtwt").cast(CARATS).alias("crtwt"),
             F.col("vlu").cast(MONEY).alias("vlu"), F.lit(1).alias("_ord")))
-    aggs = (F.sum("qty").cast("bigint").alias("qty"),
-            F.floor(F.sum("crtwt"), F.lit(2)).cast(CARATS).alias("crtwt"),
-            F.floor(F.sum("vlu"), F.lit(2)).cast(MONEY).alias("vlu"))
-    if keys:
-        total = rows.groupBy(*keys).agg(*aggs)
-        if tenants is not None:
-            total = tenants.select(*keys).distinct().join(total, list(keys), "left")
-    else:
-        total = rows.agg(*aggs)
-    total = total.select(*keys, F.lit("Total").alias("label"), "qty", "crtwt", "vlu", F.lit(2).alias("_ord"))
-    out = rows.unionByName(total)
-    label_order = F.when(F.col("_ord") == 0, F.lit(0)).otherwise(F.col("_ord"))
-    return out.orderBy(*keys, label_order, F.col("label").desc()).drop("_ord")
+    total = rows.agg(F.sum("qty").cast("bigint").alias("qty"), F.floor(F.sum("crtwt"), F.lit(2)).cast(CARATS).alias("crtwt"),
+                     F.floor(F.sum("vlu"), F.lit(2)).cast(MONEY).alias("vlu"))
+    total = total.select(F.lit("Total").alias("label"), "qty", "crtwt", "vlu", F.lit(2).alias("_ord"))
+    return rows.unionByName(total).orderBy("_ord", F.col("label").desc()).drop("_ord")
+
+
+def report_cells(headers: DataFrame, lines: DataFrame, stock: DataFrame, process: DataFrame, co=None, start=None,
+                 end=None) -> DataFrame:
+    """Every figure of the sales report from one aggregate over the lines.
+
+    Three grouping sets share the pass: report rows (``section``, ``label``), salespeople (``seller``) and buyers'
+    terms (``terms``).  ``part`` says which of them a row belongs to.
+    """
+    folded = _folded_lines(header_lines(headers, lines, process, co, start, end, ALL_SALE_PROCESSES), ("emp_idn", "buyer_terms_idn"))
+    stones = eligible_stones(stock, co).withColumnsRenamed({"stock_idn": "s_stock_idn"})
+    # lines of private or unknown stones count for the buyers only
+    facts = folded.join(stones, (F.col("stock_idn") == F.col("s_stock_idn")) & (F.col("co_idn") == F.col("s_co_idn")), "left")
+    single, parcel = F.col("stock_type").isin(*SINGLE_STONE_TYPES), F.col("stock_type").isin(*PARCEL_TYPES)
+
+    def done(names: Iterable[str]) -> Column:
+        return F.col("nme").isin(list(names))
+
+    section = (F.when(single & done(SALE_PROCESSES) | parcel & done(PARCEL_SALE_PROCESSES), "sold")
+               .when(single & done(DELIVERY_PROCESSES) | parcel & done(PARCEL_DELIVERY_PROCESSES), "delivered"))
+    facts = facts.withColumns({
+        "section": section, "label": F.when(parcel, "Parcel").otherwise(shape_of("sh")),
+        "seller": F.when(single & done(SALE_PROCESSES), F.struct(F.col("emp_idn").alias("id"))),
+        "terms": F.when(done(BUYER_PROCESSES), F.struct(F.col("buyer_terms_idn").alias("id")))})
+    sets = {"row": ["section", "label"], "seller": ["seller"], "terms": ["terms"]}
+    columns = ["co_idn", "section", "label", "seller", "terms"]
+    part = F.when(F.grouping("section") == 0, "row").when(F.grouping("seller") == 0, "seller").otherwise("terms")
+    sums = [F.sum(c).alias(c) for c in ("qty", "weight", "w", "w3", "v_unit", "v_exact", "v_parcel", "v_parcel_fx")]
+    cells = facts.groupingSets([["co_idn", *s] for s in sets.values()], *columns).agg(part.alias("part"), *sums)
+    return cells.where("section IS NOT NULL OR seller IS NOT NULL OR terms IS NOT NULL")
+
+
+def report_rows(cells: DataFrame, terms: DataFrame, tenants: DataFrame) -> DataFrame:
+    """The sales report ``(co_idn, section, label, qty, crtwt, vlu)`` of all ``tenants`` from ``report_cells``.
+
+    Each row has the money rule of its section.  A Total adds the rows above it as they are printed.
+    """
+    def thousands(value: str) -> Column:
+        return trunc_to(thousandths(F.col(value)), 2).cast(MONEY)
+
+    parcel, sold = F.col("label") == "Parcel", F.col("section") == "sold"
+    carats = F.when(parcel & sold, F.col("w").cast(CARATS)).when(parcel, trunc_to("w3", 3).cast(CARATS)).otherwise(
+        trunc_to("weight", 2).cast(CARATS))
+    value = F.when(parcel & sold, thousands("v_parcel")).when(parcel, thousands("v_parcel_fx")).otherwise(thousands("v_unit"))
+    qty = F.col("qty").cast("bigint").alias("qty")
+    rows = cells.where("part = 'row'").where(~parcel | F.col("qty").isNotNull()).select(
+        "co_idn", "section", "label", qty, carats.alias("crtwt"), value.alias("vlu"))
+    sections = tenants.select("co_idn", F.explode(F.array(F.lit("sold"), F.lit("delivered"))).alias("section"))
+    total = sections.join(rows.groupBy("co_idn", "section").agg(
+        F.sum("qty").cast("bigint").alias("qty"), F.floor(F.sum("crtwt"), F.lit(2)).cast(CARATS).alias("crtwt"),
+        F.floor(F.sum("vlu"), F.lit(2)).cast(MONEY).alias("vlu")), ["co_idn", "section"], "left")
+    sellers = cells.where("part = 'seller'").select(
+        "co_idn", F.lit("employee").alias("section"), F.coalesce(F.col("seller.id").cast("string"), F.lit("none")).alias("label"),
+        qty, trunc_to("weight", 2).cast(CARATS).alias("crtwt"), thousands("v_exact").alias("vlu"))
+    buyers = (cells.where("part = 'terms'").select("co_idn", F.col("terms.id").alias("buyer_terms_idn"))
+              .join(terms.select("buyer_terms_idn", "nme_idn"), "buyer_terms_idn").select("co_idn", "nme_idn").distinct()
+              .groupBy("co_idn").agg(F.count(F.lit(1)).alias("qty")))
+    buyers = tenants.join(buyers, "co_idn", "left").select(
+        "co_idn", F.lit("buyers").alias("section"), F.lit("Buyers").alias("label"), F.coalesce("qty", F.lit(0)).alias("qty"),
+        F.lit(None).cast(CARATS).alias("crtwt"), F.lit(None).cast(MONEY).alias("vlu"))
+    total = total.select("co_idn", "section", F.lit("Total").alias("label"), "qty", "crtwt", "vlu")
+    return rows.union(total).union(sellers).union(buyers)

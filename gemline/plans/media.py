@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gemline.operators import media as ops
+from gemline.sources.snapshots import publish, read_snapshot
 from gemline.sources.tables import Tables
 from gemline.sql import render
 
@@ -79,3 +81,14 @@ def media_purge(stock: DataFrame, templates: DataFrame, objects: DataFrame, co,
         "kinds", F.transform("kinds", lambda _: F.lit("N"))).alias("patch"))
     stamp = as_of if as_of is not None else dt.datetime.now()
     return manifest, attr_patch(stock, reset, stamp, user)
+
+
+def run_media_purge(stock: DataFrame, templates: DataFrame, objects: DataFrame, co, path: str, **params) -> DataFrame:
+    """Write the purge manifest under ``path``, then publish the stock with the purged media reset; returns the manifest.
+
+    The stock still names the media until the manifest is complete, so a stopped run can be repeated.
+    """
+    manifest, reset = media_purge(stock, templates, objects, co, **params)
+    publish(manifest, os.path.join(path, "manifest"))
+    publish(reset, os.path.join(path, "stock_m"))
+    return read_snapshot(stock.sparkSession, os.path.join(path, "manifest"))

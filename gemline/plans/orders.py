@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gemline.operators import orders as ops
@@ -20,6 +22,23 @@ def approval_memos(spark: SparkSession, root: str, path: str | None = None) -> D
     return append_new(memos, path or new_run_dir(spark, "approval_memos"), ["transaction_sales_idn", "stock_idn"])
 
 
+def approve_packets(requests: DataFrame, stock: DataFrame, offers: DataFrame, terms: DataFrame, last_inv_id: DataFrame, as_of,
+                    path: str) -> DataFrame:
+    """Approve ``requests`` and write what they create under ``path``: ``invoices``, ``invoice_lines`` and ``memos``.
+
+    There is one memo row for each stone invoiced to a request.  Rows that a table already holds are not written again, so a stopped run can be repeated.
+    Returns one outcome per request.
+    """
+    made = ops.approve_packets(requests, stock, offers, terms, last_inv_id, as_of)
+    invoices = append_new(made["headers"], os.path.join(path, "invoices"), ["req_id"])
+    lines = append_new(made["lines"].join(invoices.select("inv_id"), "inv_id", "left_semi"), os.path.join(path, "invoice_lines"),
+                       ["inv_id", "stock_idn"])
+    memos = lines.join(invoices.select("inv_id", "req_id", "terms_idn"), "inv_id").select(
+        "req_id", "stock_idn", "inv_id", "terms_idn", "qty", "crtwt", "status")
+    append_new(memos, os.path.join(path, "memos"), ["req_id", "stock_idn"])
+    return made["outcome"]
+
+
 APPROVAL_MEMOS_SQL = """
 WITH r AS (
   SELECT DISTINCT h.transaction_sales_idn, d.stock_idn, t.nme_idn, s.stock_type

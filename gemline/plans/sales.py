@@ -9,13 +9,14 @@ same result for DuckDB, on scaled integers so that every cut is exact.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemline.functions.dates import as_date
 from gemline.operators import sales as ops
-from gemline.runtime import cut_lineage
+from gemline.runtime import cut_lineage, new_run_dir
 from gemline.sources.tables import Tables
 from gemline.sql import period_params, render, tenant_condition
 
@@ -106,41 +107,30 @@ def period_label(as_of=None, days=None) -> str:
     return f"{kind} {start:%d-%m-%Y} to {end:%d-%m-%Y}"
 
 
-def sales_summary_report(spark: SparkSession, root: str, co=None, as_of=None, days=None) -> DataFrame:
+def sales_summary_report(spark: SparkSession, root: str, co=None, as_of=None, days=None, path: str | None = None) -> DataFrame:
     """The periodic sales report of each tenant as rows ``(co_idn, section, label, qty, crtwt, vlu)``.
 
     Sections: ``sold`` and ``delivered`` (shape rows, Parcel, Total),
     ``employee`` (one row per salesperson id, 'none' for a null id) and
-    ``buyers`` (the distinct-buyer count).  All sale sections come from one
-    fold of the lines per tenant, stone, process and salesperson, so the
-    line, header and stone tables are scanned once for them.
+    ``buyers`` (the distinct-buyer count).  Every figure comes from one aggregate, so each table is read once.
     ``co`` None reports every tenant that has processes.
+
+    Under ``path`` (a fresh folder in the checkpoint folder if not given) the run adds the rows to ``report``, by tenant
+    and period, one message per tenant with the period's label to ``messages``, and the number of rows to ``log``.
     """
     h, ln, s, p = _args(spark, root)
-    t = Tables(spark, root)
     start, end = report_period(as_of, days)
-    keys = ("co_idn",)
-    facts = ops.stone_facts(h, ln, s, p, co, start, end, ops.ALL_SALE_PROCESSES, keys=("emp_idn",))
-    # six sections read the fold; written once to the shared checkpoint folder, the lines are scanned once
-    facts = cut_lineage(facts, spark)
-    tenants = p.filter(ops.tenant_filter("co_idn", co)).select("co_idn").distinct()
-    sold = ops.summary_with_total(ops.sold_by_shape_from_facts(facts, keys), ops.parcel_sold_from_facts(facts, keys),
-                                  keys, tenants).withColumn("section", F.lit("sold"))
-    delivered = ops.summary_with_total(ops.delivered_by_shape_from_facts(facts, keys),
-                                       ops.parcel_delivered_from_facts(facts, keys), keys,
-                                       tenants).withColumn("section", F.lit("delivered"))
-    emp = ops.sales_by_employee_from_facts(facts, keys).select(
-        "co_idn", F.lit("employee").alias("section"),
-        F.coalesce(F.col("emp_idn").cast("string"), F.lit("none")).alias("label"), "qty",
-        F.col("crtwt").cast(ops.CARATS).alias("crtwt"), "vlu")
-    buyers = ops.distinct_buyers(h, ln, t.buyer_terms, p, co, start, end, keys=keys)
-    buyers = tenants.join(buyers, "co_idn", "left").select(
-        "co_idn", F.lit("buyers").alias("section"), F.lit("Buyers").alias("label"),
-        F.coalesce("buyers", F.lit(0)).cast("bigint").alias("qty"),
-        F.lit(None).cast(ops.CARATS).alias("crtwt"), F.lit(None).cast(ops.MONEY).alias("vlu"))
-    cols = ["co_idn", "section", "label", "qty", "crtwt", "vlu"]
-    return (sold.select(*cols).unionByName(delivered.select(*cols)).unionByName(emp.select(*cols))
-            .unionByName(buyers.select(*cols)))
+    p = cut_lineage(p.filter(ops.tenant_filter("co_idn", co)).select("process_idn", "co_idn", "nme"), spark)  # a lookup of a few rows
+    cells = cut_lineage(ops.report_cells(h, ln, s, p, co, start, end), spark)
+    tenants = p.select("co_idn").distinct()
+    rows = cut_lineage(ops.report_rows(cells, Tables(spark, root).buyer_terms, tenants), spark)
+
+    path, label = path or new_run_dir(spark, "sales_summary_report"), F.lit(period_label(as_of, days)).alias("period")
+    rows.select("*", label).write.mode("append").partitionBy("co_idn", "period").parquet(os.path.join(path, "report"))
+    counts = rows.groupBy("co_idn").agg(F.count(F.lit(1)).alias("rows"))
+    counts.select("co_idn", label).write.mode("append").parquet(os.path.join(path, "messages"))
+    counts.select("co_idn", label, "rows").write.mode("append").parquet(os.path.join(path, "log"))
+    return rows
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------------------------

@@ -122,7 +122,7 @@ def test_a_stopped_return_run_can_be_repeated(spark, scratch, monkeypatch, steps
         "inv_id long, mcust_idn long, stock_idn long, stt string, alc_memo long, memo_stt string")
     stock = spark.createDataFrame([(10, "MKSD", "a"), (11, "MKSD", "b"), (12, None, "c")], "stock_idn long, status string, note string")
     if steps < 3:
-        monkeypatch.setattr(return_jobs, "STEPS", return_jobs.STEPS[:steps])
+        monkeypatch.setattr(return_jobs, "MEMO_STEPS", return_jobs.MEMO_STEPS[:steps])
         return_jobs.return_from_memos(spark, requests, lines, stock, scratch)
         monkeypatch.undo()
     got = return_jobs.return_from_memos(spark, requests, lines, stock, scratch)
