@@ -210,3 +210,64 @@ def test_long_runs_in_licence_texts(spark):
     runs = [" ", "#", "\n# ", "# ", "1.", "//", "-- ", "\r\n", " \n", ". "]
     rows = [(i, "Licence " + run * 50_000 + "\n" + "Released under the MIT License.") for i, run in enumerate(runs)]
     assert all(r.licences == ["MIT"] for r in licenses.find_licences(table(spark, rows)).collect())
+
+
+GRANT = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following "
+         "conditions\n * are met:\n *\n * 1. Redistributions of source code must retain the above copyright\n *    notice, this list of "
+         "conditions and the following disclaimer.\n * 2. Redistributions in binary form must reproduce the above copyright\n *    notice, "
+         "this list of conditions and the following disclaimer in the\n *    documentation and/or other materials provided with the distribution.\n")
+NOTICES = {
+    "BSD-3-Clause": ["/*\n * Copyright (c) 2020, Example Inc.\n * All rights reserved.\n *\n * " + GRANT
+                     + " * 3. Neither the name of Example Inc. nor the names of its contributors may\n *    be used to endorse or promote "
+                     "products derived from this software\n *    without specific prior written permission.\n */\nint main() {}"],
+    "BSD-2-Clause": ["/*\n * " + GRANT + " */", "SPDX-License-Identifier: BSD-2-Clause"],
+    "LGPL-2.1-or-later": ["This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General "
+                          "Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) "
+                          "any later version.\n\nSee the GNU\nLesser General Public License for more details."],
+    "AGPL-3.0-only": ["// SPDX-License-Identifier: AGPL-3.0-only", "Licensed under the GNU Affero General Public License v3"],
+    "GPL-2.0-only": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                     "version 2 as published by the Free Software Foundation."],
+    "GPL-3.0-or-later": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that "
+            "the above\ncopyright notice and this permission notice appear in all copies."],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Apache-2.0": ['# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the '
+                   "License.\n# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n#\n# Unless required by "
+                   "applicable law or agreed to in writing, software\n# distributed under the License is distributed on an \"AS IS\" BASIS,\n# WITHOUT "
+                   "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."],
+}
+
+
+def test_each_notice_gives_one_licence(spark):
+    rows = [(name, k, text) for name, texts in NOTICES.items() for k, text in enumerate(texts)]
+    docs = table(spark, [(i, f"Intro text\n\n{r[2]}\n\nMore prose follows here.") for i, r in enumerate(rows)])
+    got = {r.doc_id: r.licences for r in licenses.find_licences(docs).collect()}
+    assert {rows[i][:2]: found for i, found in got.items()} == {r[:2]: [r[0]] for r in rows}
+    unclear = ["We asked whether it is licensed under the MIT License or not", "Neither the name nor the permission matters."]
+    assert all(r.licences == [] and r.n_unknown for r in licenses.find_licences(table(spark, list(enumerate(unclear)))).collect())
+
+
+def test_rules_match_a_plain_reading(spark):
+    """Random sequences of identifiers against a loop over the rules."""
+    draw = random.Random(12)
+    ids = ["reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "mit-grant", "mit-notice", "apache2", "apache2-copy", "MIT"]
+    rows = [(k, [draw.choice(ids) for _ in range(draw.randint(0, 12))]) for k in range(150)]
+    rows += [(200 + k, ids[a:b]) for k, (a, b) in enumerate((a, b) for a in range(9) for b in range(a, 11))]
+
+    def slow(left):
+        left, found = list(left), []
+        for name, rule in licenses.RULES:
+            at = 0
+            while at + len(rule) <= len(left):
+                if tuple(left[at:at + len(rule)]) == rule:
+                    left[at:at + len(rule)] = ["|"]
+                    found += [name] if name not in found else []
+                at += 1
+        return found
+
+    df = spark.createDataFrame(rows, "k long, ids array<string>")
+    got = {r.k: r.found for r in df.select("k", licenses.match_rules(df.ids).alias("found")).collect()}
+    assert got == {k: slow(i) for k, i in rows}
