@@ -140,7 +140,7 @@ def _told(spans: list[tuple[int, int, int]]) -> str:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256`` and ``spans``.
+    """Per document: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256``, ``spans`` and ``has_personal_data``.
 
     ``spans`` lists ``kind:start:end`` in code points, end exclusive, by start and then by kind.
     ``base_sha256`` is the digest of the same list of the four counted kinds alone.  Null counts as empty:
@@ -153,7 +153,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 batch[f"n_{kind}"] = [sum(s[1] == k for s in spans) for spans in found]
             base = (_told([s for s in spans if s[1] < len(BASE)]) for spans in found)
             yield batch.assign(base_sha256=[hashlib.sha256(b.encode()).hexdigest() for b in base],
-                               spans=[_told(s) for s in found])
+                               spans=[_told(s) for s in found], has_personal_data=[bool(s) for s in found])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        scan, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+        scan, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
+        "has_personal_data boolean")

@@ -22,6 +22,8 @@ LETTERS = r"[A-Za-zÀ-ÿ]++"
 LEAST_LETTERS, LEAST_COUNT = 7, 2
 #: How many times more frequent than a word its form is.
 FORM_RATIO = 10
+#: Words rotated in one task; each gives about twenty rows.
+TASK_WORDS = 100_000
 #: Stands behind the last letter of a word; no word contains it.
 END = "\u0000"
 
@@ -65,7 +67,8 @@ def neighbours(words: DataFrame) -> DataFrame:
         return F.filter("members", lambda x: (x["letter"] != m["letter"])
                         & (F.concat(x["letter"], m["letter"]) != F.right("rotation", F.lit(1))))
 
-    groups = rotations(words).groupBy("rotation").agg(F.collect_list(F.struct("letter", "n")).alias("members"))
+    # grouping brings equal rotations together by sorting; doing so before the fold spares a useless one in every task
+    groups = rotations(words).repartition("rotation").groupBy("rotation").agg(F.collect_list(F.struct("letter", "n")).alias("members"))
     each = (groups.where(F.size("members") > 1).select("rotation", "members", F.explode("members").alias("m"))
             .select("rotation", word(F.col("m")).alias("word"), near(F.col("m")).alias("near")).where(F.size("near") > 0))
     best = F.array_min(F.transform("near", lambda x: F.struct((-x["n"]).alias("minus_n"), word(x).alias("word"))))
@@ -92,8 +95,9 @@ def group_variants(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
     that forms lead to, or the word itself.  ``words`` must be distinct and not null.  An empty table gives an empty result.
     """
     words = stored(words, "spelling")
+    spread = words.repartition(1 + words.count() // TASK_WORDS, "word")
     alone = words.select("word", "n", F.lit(0).cast("long").alias("n_near"), F.lit(None).alias("best"))
-    found = (alone.unionByName(neighbours(words), allowMissingColumns=True).groupBy("word")
+    found = (alone.unionByName(neighbours(spread), allowMissingColumns=True).groupBy("word")
              .agg(F.max("n").alias("n"), F.sum("n_near").alias("n_near"), F.min("best").alias("best")))
     much = -F.col("best.minus_n") >= ratio * F.col("n")
     found = stored(found.select("word", "n", "n_near", F.when(much, F.col("best.word")).alias("form"),
