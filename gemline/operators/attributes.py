@@ -81,6 +81,42 @@ def attrs_to_map(eav: DataFrame, keys: Sequence[str], name_col: str = "mprp", va
     return kv.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_k", "_v"))).alias("attr"))
 
 
+#: A dictionary with so many codes at most is sent to every task.
+SMALL_DICTIONARY = 100_000
+
+
+def _dictionary(attr_def: DataFrame, attr_code: DataFrame, label: Column) -> DataFrame:
+    """One row per tenant: ``dictionary``, for each attribute its kind, decimals and the labels of its codes."""
+    labels = attr_code.where("code IS NOT NULL").groupBy("co_idn", "attr", F.col("code").cast("string").alias("code")).agg(
+        F.max(label).alias("label"))
+    labels = labels.groupBy("co_idn", "attr").agg(F.map_from_entries(F.collect_list(F.struct("code", "label"))).alias("labels"))
+    defs = attr_def.where("attr IS NOT NULL").groupBy("co_idn", "attr").agg(F.max(F.struct("kind", "decimals")).alias("d"))
+    entry = F.struct("attr", F.struct("d.kind", "d.decimals", "labels").alias("entry"))
+    found = defs.join(labels, ["co_idn", "attr"], "left").groupBy("co_idn").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("dictionary"))
+    return F.broadcast(found) if attr_code.count() <= SMALL_DICTIONARY else found
+
+
+def _shown(attr: Column, value: Column, entry: Column, parcel: Column, cut_carats: bool) -> Column:
+    """Display text of one value by the kind of its attribute."""
+    number_type = DecimalType(38, NUMBER_SCALE)
+    kind = entry["kind"]
+    num = F.coalesce(value.try_cast(number_type), F.lit(0).cast(number_type))
+    parcel_carats = (attr == CARAT_KEY) & parcel
+    digits = F.when(parcel_carats, F.lit(3)).otherwise(entry["decimals"])
+    if cut_carats:
+        num = F.when(parcel_carats, trunc_to(num, 2).cast(number_type)).otherwise(num)
+    fixed = F.concat(num.cast("string"), F.repeat(F.lit("0"), digits - NUMBER_SCALE))
+    for k in range(NUMBER_SCALE, -1, -1):
+        fixed = F.when(digits == k, F.floor(num, F.lit(k)).cast(DecimalType(38, k)).cast("string")).otherwise(fixed)
+    day = F.coalesce(F.when(F.length(value) == 8, F.try_to_date(value, "yyyyMMdd")),
+                     F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(value)))
+    blank = F.coalesce(value.isin("", "0"), kind == "c")  # a missing number is 0
+    return (F.when(blank & kind.isin("c", "n"), value).when(kind == "c", entry["labels"][value])
+            .when(kind == "d", F.coalesce(F.date_format(day, "dd-MMM-yyyy"), value))
+            .when((kind == "n") & digits.isNotNull(), fixed).otherwise(value))
+
+
 def decode_attributes(df: DataFrame, attr_def: DataFrame, attr_code: DataFrame, attrs: Sequence[str],
                       channel: str | None = None, partner: str | None = None, key: str = "stock_idn") -> DataFrame:
     """Decode bag values to display text per attribute kind.
@@ -88,41 +124,19 @@ def decode_attributes(df: DataFrame, attr_def: DataFrame, attr_code: DataFrame,
     Kinds: ``c`` coded (print label for channels ``qsol``/``qs``, else web
     label; with ``partner`` the partner's label, else the upper-cased print
     label), ``d`` date shown as ``dd-MMM-yyyy``, ``n`` number with the
-    configured decimals (3 for a parcel's carats; null as 0; no format keeps
+    configured decimals (3 for a parcel's carats; null and unreadable text as 0; no format keeps
     the text), anything else as is.  Blank and zero pass through; an unknown
     code gives null.  Output: ``key`` plus one column per attribute.
+
+    A tenant's dictionary folds into one map, so each stone is decoded within its row.
     """
-    long = df.select(key, "co_idn", "stock_type", F.explode(F.array(*[
-        F.struct(F.lit(a).alias("attr"), bag_value("attr", a).alias("value")) for a in attrs])).alias("_kv")) \
-        .select(key, "co_idn", "stock_type", "_kv.attr", "_kv.value")
-    defs = attr_def.select("co_idn", "attr", "kind", "decimals")
-    codes = attr_code.select("co_idn", "attr", F.col("code").cast("string").alias("value"), "print", "web",
-                             "out_map")
-    j = long.join(defs, ["co_idn", "attr"], "left").join(codes, ["co_idn", "attr", "value"], "left")
     if partner is not None:
         label = F.coalesce(F.nullif(F.col("out_map").getItem(partner), F.lit("")), F.upper("print"))
-    elif channel in ("qsol", "qs"):
-        label = F.col("print")
     else:
-        label = F.col("web")
-    passthrough = F.col("value").isNull() | (F.col("value") == "") | (F.col("value") == "0")
-    number_type = DecimalType(38, NUMBER_SCALE)
-    num = F.coalesce(F.col("value").try_cast(number_type), F.lit(0).cast(number_type))
-    parcel_carats = (F.col("attr") == CARAT_KEY) & F.col("stock_type").isin(*PARCEL_TYPES)
-    digits = F.when(parcel_carats, F.lit(3)).otherwise(F.col("decimals"))
-    if partner is None:  # a parcel's carats are cut to cents before they are shown with 3 decimals
-        num = F.when(parcel_carats, trunc_to(num, 2).cast(number_type)).otherwise(num)
-    fixed = F.concat(num.cast("string"), F.repeat(F.lit("0"), digits - NUMBER_SCALE))
-    for k in range(NUMBER_SCALE, -1, -1):
-        fixed = F.when(digits == k, F.floor(num, F.lit(k)).cast(DecimalType(38, k)).cast("string")).otherwise(fixed)
-    number = F.when(digits.isNull(), F.col("value")).otherwise(fixed)
-    shown = (F.when(F.col("kind") == "c", F.when(passthrough, F.col("value")).otherwise(label))
-             .when(F.col("kind") == "d", F.coalesce(
-                 F.date_format(F.coalesce(
-                     F.when(F.length("value") == 8, F.try_to_date(F.col("value"), "yyyyMMdd")),
-                     F.when(F.col("value").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(F.col("value")))),
-                     "dd-MMM-yyyy"), F.col("value")))
-             .when(F.col("kind") == "n", F.when(F.col("value").isin("", "0"), F.col("value")).otherwise(number))
-             .otherwise(F.col("value")))
-    decoded = j.select(key, "attr", shown.alias("shown"))
-    return decoded.groupBy(key).pivot("attr", list(attrs)).agg(F.first("shown"))
+        label = F.col("print") if channel in ("qsol", "qs") else F.col("web")
+    pairs = F.array(*[F.struct(F.lit(a).alias("attr"), bag_value("attr", a).alias("value")) for a in attrs])
+    parcel = F.coalesce(F.col("stock_type").isin(*PARCEL_TYPES), F.lit(False))
+    # before they are shown with 3 decimals, a parcel's carats are cut to cents, but not for partners
+    shown = F.transform(pairs, lambda p: _shown(p["attr"], p["value"], F.col("dictionary")[p["attr"]], parcel, partner is None))
+    decoded = df.join(_dictionary(attr_def, attr_code, label), "co_idn", "left").select(key, shown.alias("_shown"))
+    return decoded.select(key, *[F.col("_shown")[i].alias(a) for i, a in enumerate(attrs)])
