@@ -104,9 +104,10 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     """Windows of every conversation: ``conv_id``, ``window``, ``text``, ``repeated`` (leading turns that are
     context only), ``tokens`` and ``loss`` (spans in code points).
 
-    Turns follow ``turn`` (nulls first), then role and text.  A null role or text counts as empty.  A turn
-    that does not fit into ``budget`` beside the system turn stays whole, in a window with that turn alone.  Repeated rows are turns of their own.  Rows come
-    sorted by conversation and window in their partition, and a long conversation streams through its task.
+    Turns follow ``turn`` (nulls first), then role and text.  A null role or text counts as empty.  A turn that does
+    not fit into ``budget`` beside the system turn stays whole, in a window with that turn alone.  Repeated rows are
+    turns of their own.  Rows come sorted by conversation and window in their partition, and a long conversation
+    streams through its task.
     """
     shared = turns.sparkSession.sparkContext.broadcast(
         load_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)))

@@ -83,7 +83,9 @@ def tiles(item: np.ndarray, text: np.ndarray, min_match: int = MIN_MATCH) -> lis
 
 
 def seed_length(text: str, min_match: int, min_coverage: float) -> int:
-    """The greatest run length, up to ``min_match``, that whole sentences covering ``min_coverage`` of ``text`` must hold."""
+    """The greatest run length, up to ``min_match``, that whole sentences covering ``min_coverage`` of ``text`` must
+    hold.
+    """
     lengths = [len(words_of(sentence)) for sentence in _SENTENCE_END.split(text)]
     for size in range(min_match, MIN_TILE, -1):
         if sum(n for n in lengths if n >= size) > (1 - min_coverage) * sum(lengths):
@@ -200,8 +202,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH
     """One row per document and benchmark item that leaks into it: ``doc_id``,
     ``item_id``, ``coverage`` (share of the item's words), ``tiles`` and ``longest_tile`` (words).
 
-    Null and empty texts hold no leaks.  Items without an id count, with a null ``item_id``.  Items with fewer than ``min_match`` words (2 or more) say too
-    little to identify a leak and never match.  Repeated rows give repeated results.
+    Null and empty texts hold no leaks.  Items without an id count, with a null ``item_id``.  Items with fewer than
+    ``min_match`` words (2 or more) say too little to identify a leak and never match.  Repeated rows give repeated
+    results.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     context, found = docs.sparkSession.sparkContext, None
@@ -234,7 +237,9 @@ def _leak_test(shared: Broadcast) -> Callable[[str], Column]:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that a benchmark item leaks into.  Each text is judged within its own row, so nothing is shuffled."""
+    """``docs`` without those that a benchmark item leaks into.  Each text is judged within its own row, so nothing is
+    shuffled.
+    """
     context, blocks = docs.sparkSession.sparkContext, _Blocks(benchmark)
     for block in blocks:
         shared = context.broadcast(Items(block, MIN_MATCH, MIN_COVERAGE))

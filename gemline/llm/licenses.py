@@ -1,10 +1,10 @@
 """Licences stated in documents, recognised by their sentences.
 
 Known licence sentences have an identifier.  A text is searched for them where a line or a sentence begins, whatever
-signs and line ends stand between the words, and each find is mapped to its identifier.  Some sentences have a free part,
-such as the name of an organisation.  Ordered rules then read the sequence of identifiers: a licence is found where all sentences
-of its rule stand one after another.  Sentences that a rule has used are not read again,
-so a notice with an extra clause is not taken for the shorter licence.
+signs and line ends stand between the words, and each find is mapped to its identifier.  Some sentences have a free
+part, such as the name of an organisation.  Ordered rules then read the sequence of identifiers: a licence is found
+where all sentences of its rule stand one after another.  Sentences that a rule has used are not read again, so a
+notice with an extra clause is not taken for the shorter licence.
 
 Everything runs as column expressions within the row.
 """
@@ -150,8 +150,8 @@ def match_rules(identifiers: Column) -> Column:
 def find_licences(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``licences``, ``sentences`` (their identifiers) and ``n_unknown``.
 
-    ``n_unknown`` counts sentences that speak of licences but are not known.  Null and empty texts have empty lists and 0.  Repeated rows
-    stay repeated.
+    ``n_unknown`` counts sentences that speak of licences but are not known.  Null and empty texts have empty lists
+    and 0.  Repeated rows stay repeated.
     """
     empty = F.array().cast("array<string>")
     cued = F.coalesce(F.col("text").rlike(CUE), F.lit(False))

@@ -140,7 +140,8 @@ def _told(spans: list[tuple[int, int, int]]) -> str:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256``, ``spans`` and ``has_personal_data``.
+    """Per document: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256``, ``spans`` and
+    ``has_personal_data``.
 
     ``spans`` lists ``kind:start:end`` in code points, end exclusive, by start and then by kind.
     ``base_sha256`` is the digest of the same list of the four counted kinds alone.  Null counts as empty:

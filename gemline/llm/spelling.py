@@ -1,11 +1,10 @@
 """Spelling variants grouped by permuterm rotations.
 
-A word with a terminator behind it is rotated in every way.  Rotated until the edited
-letter comes last, two words that differ by one replaced letter are equal but for that last letter.  A word with one letter
-more than another is equal to a rotation of the shorter word once its last letter is skipped.  So
-all words one edit apart meet in groups that share a rotation, and no pair has to be guessed.
-A group holds one word for each letter at most, so it stays small however
-large the vocabulary grows.
+A word with a terminator behind it is rotated in every way.  Rotated until the edited letter comes last, two words
+that differ by one replaced letter are equal but for that last letter.  A word with one letter more than another is
+equal to a rotation of the shorter word once its last letter is skipped.  So all words one edit apart meet in groups
+that share a rotation, and no pair has to be guessed. A group holds one word for each letter at most, so it stays
+small however large the vocabulary grows.
 
 Each word then takes its most frequent neighbour as its form, if that one is much more frequent,
 and following the forms leads to the root.
@@ -91,8 +90,9 @@ def roots(forms: DataFrame) -> DataFrame:
 def group_variants(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
     """Per word of (``word``, ``n``): ``word``, ``n``, ``n_near``, ``form``, ``form_n`` and ``root``.
 
-    ``form`` is the most frequent word one edit away if it occurs ``ratio`` times as often or more, else null.  ``root`` is the last word
-    that forms lead to, or the word itself.  ``words`` must be distinct and not null.  An empty table gives an empty result.
+    ``form`` is the most frequent word one edit away if it occurs ``ratio`` times as often or more, else null.
+    ``root`` is the last word that forms lead to, or the word itself.  ``words`` must be distinct and not null.  An
+    empty table gives an empty result.
     """
     words = stored(words, "spelling")
     spread = words.repartition(1 + words.count() // TASK_WORDS, "word")

@@ -102,15 +102,17 @@ def _usable(vector: Column) -> Column:
 
 
 def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
-    """Per vector and component, from 1: ``vec_id``, ``component``, ``n``, ``deviation``, ``whitened``, ``explained``, ``identity_error``.
+    """Per vector and component, from 1: ``vec_id``, ``component``, ``n``, ``deviation``, ``whitened``, ``explained``,
+    ``identity_error``.
 
-    Takes ``vec_id`` and ``embedding``.  Rows whose vector is null or has null or non-finite entries are
-    left out, and so are vectors of another length than most (of the longest among equals).  All others are fitted, ``n`` of them.
-    ``deviation`` is the squared distance from the mean in ``n``-fold integer steps, null beyond the range of long.  ``explained`` is the
-    component's share of the variance.  ``identity_error`` is the greatest entry by which the covariance of the
-    whitened vectors differs from the identity.
+    Takes ``vec_id`` and ``embedding``.  Rows whose vector is null or has null or non-finite entries are left out, and
+    so are vectors of another length than most (of the longest among equals).  All others are fitted, ``n`` of them.
+    ``deviation`` is the squared distance from the mean in ``n``-fold integer steps, null beyond the range of long.
+    ``explained`` is the component's share of the variance.  ``identity_error`` is the greatest entry by which the
+    covariance of the whitened vectors differs from the identity.
 
-    Directions without variance give no component, so equal vectors, a single one or none give no rows.  Repeated rows stay repeated.
+    Directions without variance give no component, so equal vectors, a single one or none give no rows.  Repeated rows
+    stay repeated.
     """
     usable = embeddings.where(_usable(F.col("embedding")) & (F.size("embedding") > 0))
     size = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
