@@ -1,9 +1,9 @@
 """From raw documents to training shards, one stage after another.
 
-Each stage of ``STAGES`` takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables, and returns
-a DataFrame.  ``run`` writes every stage's result to the cluster's shared checkpoint folder and hands the reread
-table to the next stage, so a lost executor never sends the work back further than one stage.
-All stages but the last return the columns of ``docs``.
+Each stage of ``STAGES`` takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables, and
+returns a DataFrame.  ``run`` writes every stage's result to the cluster's shared checkpoint folder and hands the
+reread table to the next stage, so a lost executor never sends the work back further than one stage. All stages but
+the last return the columns of ``docs``.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Stones to offer to a buyer whose bid was rejected: the available ones closest in weight.
 
-Comparing every bid with every stone of its shape would grow with the square of the data.  Instead stones
-fold into cells, one for each tenant, shape and weight, and the cells are numbered by weight.  The closest stones to
-any weight lie in the next few cells on either side, which an equality join on the cell number finds.  A cell keeps only the
+Comparing every bid with every stone of its shape would grow with the square of the data.  Instead stones fold into
+cells, one for each tenant, shape and weight, and the cells are numbered by weight.  The closest stones to any weight
+lie in the next few cells on either side, which an equality join on the cell number finds.  A cell keeps only the
 stones that could be chosen, so neither a common shape nor a common weight makes a large group.
 """
 
@@ -24,7 +24,8 @@ def stones_on_offer(stock: DataFrame) -> DataFrame:
 
 
 def closest_stones(wanted: DataFrame, offers: DataFrame, count: int = 3) -> DataFrame:
-    """For each of ``wanted`` (``co_idn``, ``sh``, ``cts``): ``near``, the ``count`` + 1 closest of ``offers``, as (``diff``, ``stock_idn``, ``cts``).
+    """For each of ``wanted`` (``co_idn``, ``sh``, ``cts``): ``near``, the ``count`` + 1 closest of ``offers``, as
+    (``diff``, ``stock_idn``, ``cts``).
 
     One more than asked, because a wanted stone may itself be on offer.  Ties go to the lower id.
     """
@@ -47,10 +48,11 @@ def closest_stones(wanted: DataFrame, offers: DataFrame, count: int = 3) -> Data
 
 
 def rejected_bid_alternatives(bid_lines: DataFrame, stock: DataFrame, count: int = 3) -> DataFrame:
-    """Per rejected or ignored bid: ``alloc_d_idn``, ``place`` from 1, ``stock_idn`` and ``cts_diff`` of the closest available stones.
+    """Per rejected or ignored bid: ``alloc_d_idn``, ``place`` from 1, ``stock_idn`` and ``cts_diff`` of the closest
+    available stones.
 
-    Stones of the same tenant and shape as the wanted one, which must be a single stone with a shape and a weight.  The wanted stone itself is
-    not offered.  Fewer candidates give fewer rows.
+    Stones of the same tenant and shape as the wanted one, which must be a single stone with a shape and a weight.
+    The wanted stone itself is not offered.  Fewer candidates give fewer rows.
     """
     refused = bid_lines.where("alloc = 'rej' OR ignore_yn = 'yes'").select("alloc_d_idn", "stock_idn")
     stones = stock.where("stock_type = 'NR' AND weight_on_hand IS NOT NULL").select(

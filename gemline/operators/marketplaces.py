@@ -60,8 +60,9 @@ def catch_up(offered: DataFrame, shown: DataFrame, keys: Sequence[str] = ("file_
              compare: Sequence[str] = ("cts",)) -> DataFrame:
     """What a marketplace needs to be told, given what it shows now: ``keys``, ``action`` and ``compare``.
 
-    ``add`` a stone that is offered but not shown, ``withdraw`` one that is shown but no longer offered, ``correct`` one whose
-    ``compare`` columns differ (null equals only null).  It compares tables, not times of change, so a missed run loses nothing.
+    ``add`` a stone that is offered but not shown, ``withdraw`` one that is shown but no longer offered, ``correct``
+    one whose ``compare`` columns differ (null equals only null).  It compares tables, not times of change, so a
+    missed run loses nothing.
     """
     new = offered.select(*keys, F.struct(*compare).alias("new"))
     old = shown.select(*keys, F.struct(*compare).alias("old")).dropDuplicates([*keys])

@@ -123,8 +123,9 @@ def media_purge_manifest(urls: DataFrame, objects: DataFrame) -> DataFrame:
 def storage_check(stock: DataFrame, files: DataFrame, keys: Sequence[str] = MEDIA_KEYS) -> DataFrame:
     """Stored files that no stone refers to (``orphan``) and paths of stones without a stored file (``missing``).
 
-    ``files`` has ``object_key``.  A path is any media attribute except null, '' and 'N'.  Gives ``object_key``, ``issue`` and ``stones``, how
-    many stones name the path.  Both sides fold together by key, so a path that very many stones share is counted before the shuffle.
+    ``files`` has ``object_key``.  A path is any media attribute except null, '' and 'N'.  Gives ``object_key``,
+    ``issue`` and ``stones``, how many stones name the path.  Both sides fold together by key, so a path that very
+    many stones share is counted before the shuffle.
     """
     paths = F.array_distinct(F.filter(F.array(*[F.col("attr")[k] for k in keys]), lambda p: p.isNotNull() & ~p.isin("", "N")))
     named = stock.select(F.explode(paths).alias("object_key"), "stock_idn").distinct().groupBy("object_key").agg(

@@ -120,7 +120,8 @@ def packets_to_return(requests: DataFrame, stock: DataFrame, lines: DataFrame, h
                       memos: DataFrame) -> DataFrame:
     """What a return does to each requested packet: its latest invoice and memo, and which of them get marked.
 
-    A packet on several memos returns the one with the highest invoice id.  Each step needs the one before to have matched.
+    A packet on several memos returns the one with the highest invoice id.  Each step needs the one before to have
+    matched.
     """
     rt = requests.filter(F.col("req_status") == "RT")
     newest = F.max(F.struct("inv_id", "memo_id", "stock_idn")).alias("_latest")

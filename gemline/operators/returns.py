@@ -16,11 +16,13 @@ RETURNED, NO_MEMO, NO_INVOICE = "returned", "no_memo", "no_invoice"
 
 
 def decide_returns(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per request, stone and memo with open invoice lines: ``transaction_sales_idn``, ``stock_idn``, ``alc_memo``, ``inv_id``, ``outcome``.
+    """One row per request, stone and memo with open invoice lines: ``transaction_sales_idn``, ``stock_idn``,
+    ``alc_memo``, ``inv_id``, ``outcome``.
 
-    ``requests`` has ``transaction_sales_idn``, ``nme_idn`` (the customer) and ``stock_idn``; those without a customer are left out.  ``inv_id`` is the newest
-    open invoice of the stone on that memo.  A memo that has no line of the stone gives ``no_memo``.  A stone without open lines
-    gives one row ``no_invoice``.  Lines are folded per customer, stone and memo first, so repeated lines change nothing.
+    ``requests`` has ``transaction_sales_idn``, ``nme_idn`` (the customer) and ``stock_idn``; those without a customer
+    are left out.  ``inv_id`` is the newest open invoice of the stone on that memo.  A memo that has no line of the
+    stone gives ``no_memo``.  A stone without open lines gives one row ``no_invoice``.  Lines are folded per customer,
+    stone and memo first, so repeated lines change nothing.
     """
     memos = lines.where("alc_memo IS NOT NULL").groupBy("stock_idn", "alc_memo").agg(
         F.bool_or(F.col("memo_stt").isNotNull()).alias("on_memo"))

@@ -26,8 +26,8 @@ def approve_packets(requests: DataFrame, stock: DataFrame, offers: DataFrame, te
                     path: str) -> DataFrame:
     """Approve ``requests`` and write what they create under ``path``: ``invoices``, ``invoice_lines`` and ``memos``.
 
-    There is one memo row for each stone invoiced to a request.  Rows that a table already holds are not written again, so a stopped run can be repeated.
-    Returns one outcome per request.
+    There is one memo row for each stone invoiced to a request.  Rows that a table already holds are not written
+    again, so a stopped run can be repeated. Returns one outcome per request.
     """
     made = ops.approve_packets(requests, stock, offers, terms, last_inv_id, as_of)
     invoices = append_new(made["headers"], os.path.join(path, "invoices"), ["req_id"])

@@ -22,9 +22,9 @@ PACKET_STEPS: Sequence[Step] = (("invoice_lines", orders.return_lines), ("memo_l
 def run_steps(spark: SparkSession, decisions: DataFrame, tables: dict[str, DataFrame], steps: Sequence[Step], path: str) -> DataFrame:
     """Apply ``decisions`` to ``tables``, one step after another; returns the decisions.
 
-    The decisions are written first.  Each step then publishes the next version of its table under ``path``, from what the step before
-    left there.  A run that was stopped and is repeated with the same ``path`` finds its decisions and applies them again, which changes
-    nothing where they were already applied.  So it ends with the same tables.
+    The decisions are written first.  Each step then publishes the next version of its table under ``path``, from what
+    the step before left there.  A run that was stopped and is repeated with the same ``path`` finds its decisions and
+    applies them again, which changes nothing where they were already applied.  So it ends with the same tables.
     """
     decided = os.path.join(path, "decisions")
     if not has_version(spark, decided):
@@ -38,7 +38,9 @@ def run_steps(spark: SparkSession, decisions: DataFrame, tables: dict[str, DataF
 
 
 def return_from_memos(spark: SparkSession, requests: DataFrame, lines: DataFrame, stock: DataFrame, path: str) -> DataFrame:
-    """Return the requested stones from every memo: invoice line first, then memo line, then the stone; one outcome per memo."""
+    """Return the requested stones from every memo: invoice line first, then memo line, then the stone; one outcome
+    per memo.
+    """
     return run_steps(spark, ops.decide_returns(requests, lines), {"web_inv_dtl": lines, "stock_m": stock}, MEMO_STEPS, path)
 
 

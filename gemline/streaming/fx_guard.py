@@ -4,10 +4,11 @@ Quotes are judged in ``poll_id`` order within their tenant and currency, startin
 last rate accepted in earlier batches.  A quote older than the group's last accepted quote is
 ``late`` and changes nothing; every other quote follows the batch guard's rules.
 
-A micro-batch is judged in slices, side by side, so one currency spreads over many tasks.  Each slice needs to know the quote that was accepted
-last before it.  At first that is taken to be the one from earlier batches.  Once all slices are judged, each is told where the slices before it really
-ended, and judging is repeated until no start changes.  A slice forgets its start at the first quote it accepts, so two or
-three passes are enough as a rule; the first slice is right from the beginning and each pass settles one more at least.
+A micro-batch is judged in slices, side by side, so one currency spreads over many tasks.  Each slice needs to know
+the quote that was accepted last before it.  At first that is taken to be the one from earlier batches.  Once all
+slices are judged, each is told where the slices before it really ended, and judging is repeated until no start
+changes.  A slice forgets its start at the first quote it accepts, so two or three passes are enough as a rule; the
+first slice is right from the beginning and each pass settles one more at least.
 
 Accepted rows are the rate history's appends, one set per batch; ``rate_versions`` turns them into versions.
 """
@@ -62,7 +63,9 @@ def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def judge_slices(quotes: DataFrame, last: DataFrame) -> DataFrame:
-    """Outcomes of ``quotes`` (``poll_id, co_idn, currency, ts, rate_u``); ``last`` has the quote each group accepted before them."""
+    """Outcomes of ``quotes`` (``poll_id, co_idn, currency, ts, rate_u``); ``last`` has the quote each group accepted
+    before them.
+    """
     slices = time_slices(quotes, ["co_idn", "currency", "poll_id"])
     starts = (slices.select(*_SLICE).distinct().join(last.withColumnRenamed("last", "seed"), ["co_idn", "currency"], "left")
               .select(*_SLICE, "seed", F.col("seed").alias("start")))

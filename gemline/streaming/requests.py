@@ -43,8 +43,9 @@ def without_response(requests: DataFrame, responses: DataFrame, timeout_minutes:
                      lateness_minutes: int = DEFAULT_LATENESS_MINUTES) -> DataFrame:
     """Requests of one stream that no response of another answers in time, each once, with the due time.
 
-    Both streams have ``access_log_idn``; requests have ``request_ts`` and responses ``response_ts``.  Rows may arrive up to ``lateness_minutes`` after newer
-    ones.  A request comes out once both streams have passed its due time by that much, and its state is dropped then.
+    Both streams have ``access_log_idn``; requests have ``request_ts`` and responses ``response_ts``.  Rows may arrive
+    up to ``lateness_minutes`` after newer ones.  A request comes out once both streams have passed its due time by
+    that much, and its state is dropped then.
     """
     wait = f"INTERVAL {int(timeout_minutes)} MINUTES"
     late = f"{int(lateness_minutes)} minutes"

@@ -1,4 +1,6 @@
-"""Values of the plan snapshot, first checks, withdrawals, status batches, feed files and media jobs on small rows made up for the tests."""
+"""Values of the plan snapshot, first checks, withdrawals, status batches, feed files and media jobs on small rows
+made up for the tests.
+"""
 
 from __future__ import annotations
 
