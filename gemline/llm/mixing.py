@@ -7,7 +7,7 @@ undecided documents at a time along the direction that keeps both the expected
 words and the expected number of documents, until one of them is in or out.
 
 Each source is cut into slices that are settled side by side, in constant
-memory.  A few documents of each slice stay undecided and meet again by source.
+memory.  A few documents of each slice stay undecided.  They form new slices, until one is left for each source.
 The last ones of a source are a small landing problem: all their choices are tried
 and the one nearest the expected words is taken.
 """
@@ -134,27 +134,40 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_times: float
     No document is taken more than ``max_times`` times (rounded up).  Null and empty texts have size 0.  The
     choice depends on the rows and ``seed`` alone, so reruns agree.  Repeated rows are drawn one by one.
     """
-    sizes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"),
+    sizes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key(docs.columns).alias("key"),
                                F.col("source").cast("string").alias("source"), word_count().alias("size")), "mixing")
     targets = source_targets(sizes, weights, max_times).withColumnRenamed("source", "_source")
     often = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_times)))) \
         .otherwise(0.0)
-    luck = F.shiftrightunsigned(F.xxhash64(F.col("key"), F.lit(seed)), 11) / F.lit(float(1 << 53))
+
+    def luck(turn: int) -> F.Column:
+        return (F.shiftrightunsigned(F.xxhash64(F.col("key"), F.lit(seed), F.lit(turn)), 11) / F.lit(float(1 << 53))).alias("luck")
+
     units = (sizes.join(targets, F.col("source").eqNullSafe(F.col("_source")))
              .withColumn("often", often).withColumn("whole", F.floor("often"))
              .select("doc_id", "key", "size", "source", "source_size", "target", "whole",
-                     F.pmod("key", F.ceil(F.col("docs") / slice_rows)).cast("int").alias("slice"), luck.alias("luck"),
+                     F.pmod("key", F.ceil(F.col("docs") / slice_rows)).cast("int").alias("slice"), luck(0),
                      (F.col("often") - F.col("whole")).cast("double").alias("chance")))
+    whole, joined = F.col("chance").isin(0.0, 1.0), max(2, slice_rows // (LANDING + 2))
+    slices = -(-(targets.agg(F.max("docs")).first()[0] or 0) // slice_rows)
     flown = stored(_settle(units, ["source", "slice"], land=False), "mixing")
-    whole = F.col("chance").isin(0.0, 1.0)
-    settled = flown.where(whole).union(_settle(flown.where(~whole), ["source"], land=True))
+    settled, turn = flown.where(whole), 1
+    while slices > joined:
+        slices = -(-slices // joined)
+        again = flown.where(~whole).withColumns({"slice": F.pmod("slice", F.lit(slices)), "luck": luck(turn)})
+        flown = stored(_settle(again, ["source", "slice"], land=False), "mixing")
+        settled, turn = settled.union(flown.where(whole)), turn + 1
+    settled = settled.union(_settle(flown.where(~whole).withColumn("luck", luck(turn)), ["source"], land=True))
     return settled.select("doc_id", "key", "source", "size", "source_size", "target",
                           (F.col("whole") + F.col("chance")).cast("long").alias("times"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_times: float = 3) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it."""
-    times = mix(docs, weights, max_times).groupBy("key").agg(F.sum("times").alias("times")).where("times > 0")
-    # rows equal in id, source and text share a key; they are drawn together, so one of them stands for all
-    return (packed(docs, row_key().alias("key")).join(times, "key").dropDuplicates(["key"])
+    one = ["key", "id"]  # the id tells rows apart whose hashes are equal by chance
+    times = (mix(docs, weights, max_times).groupBy("key", F.coalesce("doc_id", F.lit(-1 << 63)).alias("id"))
+             .agg(F.sum("times").alias("times")).where("times > 0"))
+    # rows equal in every column are drawn together, so one of them stands for all
+    own = packed(docs, row_key(docs.columns).alias("key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("id"))
+    return (own.join(times, one).dropDuplicates(one)
             .select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("n")).select("row.*"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
 
 
-def row_key() -> Column:
-    """A hash of what identifies a document: its id, source and text (nulls differ from empty text)."""
+def row_key(columns: Sequence[str] = ()) -> Column:
+    """A hash of a document's id, source and text, and of its other ``columns`` if given (nulls differ from empty text)."""
     parts = [F.col("doc_id").cast("string"), F.col("source").cast("string"), F.col("text")]
-    return F.xxhash64(*[x for p in parts for x in (p.isNull(), p)])
+    others = [F.col(f"`{c}`") for c in columns if c.lower() not in ("doc_id", "source", "text")]
+    return F.xxhash64(*[x for p in parts for x in (p.isNull(), p)], *([F.to_json(F.struct(*others))] if others else []))
 
 
 def packed(docs: DataFrame, *more: Column) -> DataFrame:

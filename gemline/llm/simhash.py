@@ -224,7 +224,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the smallest ``doc_id``, null ids last."""
-    order = F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("i"), F.col("key").alias("k"))
-    kept = groups(docs, shingle_words, radius).groupBy("root").agg(F.min(order).alias("first")).select("first.k")
-    # rows equal in id, source and text share a key, and one of them stays
-    return (packed(docs, row_key().alias("k")).join(kept, "k").dropDuplicates(["k"]).select("row.*"))
+    order = F.struct(F.col("doc_id").isNull().alias("n"), F.coalesce("doc_id", F.lit(0)).alias("i"), F.col("key").alias("k"))
+    kept = groups(docs, shingle_words, radius).groupBy("root").agg(F.min(order).alias("first")).select("first.*")
+    # the id tells rows apart whose hashes are equal by chance; rows equal in id, source and text are one document
+    own = packed(docs, F.col("doc_id").isNull().alias("n"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("i"), row_key().alias("k"))
+    return own.join(kept, ["n", "i", "k"]).dropDuplicates(["n", "i", "k"]).select("row.*")

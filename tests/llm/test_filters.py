@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from gemline.llm import decontamination, mixing, simhash, toxicity
 from gemline.llm.components import smallest_reachable
@@ -260,3 +261,28 @@ def test_mix_meets_targets(spark, odd, none):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter(
         {i: n for i, n in Counter(r.doc_id for r in mixing.mix(odd).collect() for _ in range(r.times)).items()})
     assert mixing.mix(none).count() == 0
+
+
+def test_many_slices_meet_targets_too(spark):
+    draw = random.Random(7)
+    rows = [(i, "w " * draw.randint(0, 90), draw.choice(["a", "a", "a", "b", "c"])) for i in range(700)]
+    got = mixing.mix(table(spark, rows), slice_rows=20).collect()
+    assert sorted(r.doc_id for r in got) == list(range(700)) and {r.times for r in got} <= {0, 1, 2, 3}
+    for source in "abc":
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.size * r.times for r in own) - own[0].target) <= 5
+
+
+def test_rows_that_differ_in_any_column_stay_apart(spark):
+    docs = table(spark, [(1, "one text"), (1, "one text"), (1, "one text"), (2, None), (None, "two")])
+    docs = docs.unionByName(docs.withColumn("lang", F.lit("de")))
+    # a single source takes every row once
+    assert Counter(map(tuple, mixing.mixed_documents(docs).collect())) == Counter(map(tuple, docs.collect()))
+
+
+def test_equal_hashes_join_no_other_rows(spark, monkeypatch):
+    for module in (mixing, simhash):
+        monkeypatch.setattr(module, "row_key", lambda *_: F.lit(1).cast("long"))
+    docs = table(spark, [(i, prose(i % 3, 50)) for i in range(6)])
+    assert sorted(r.doc_id for r in simhash.one_per_group(docs).collect()) == [0, 1, 2]
+    assert sorted(r.doc_id for r in mixing.mixed_documents(docs).collect()) == list(range(6))
