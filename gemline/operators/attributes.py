@@ -46,15 +46,20 @@ def attr_project(stock: DataFrame, keys: Sequence[str], default: str | None = No
     return stock.select("stock_idn", *cols)
 
 
-def attr_patch(target: DataFrame, patches: DataFrame, as_of, user: str, key: str = "stock_idn",
+def attr_patch(target: DataFrame, patches: DataFrame | Column, as_of, user: str, key: str = "stock_idn",
                bag: str = "attr") -> DataFrame:
     """Shallow merge of ``patches(key, patch)`` into ``target.bag``; the patch wins.
 
     Patched rows get ``modified_ts = as_of`` and ``modified_by = user``; a null
     bag stays null; other rows pass unchanged.  Patches hold one row per key.  Applying a patch twice equals once.
+
+    ``patches`` may also be a column that computes each row's patch from the row itself, null for none.  Then
+    nothing is joined and the target is not shuffled.
     """
-    p = patches.select(key, F.col("patch").alias("_patch"))
-    joined = target.join(p, key, "left")
+    if isinstance(patches, Column):
+        joined = target.withColumn("_patch", patches)
+    else:
+        joined = target.join(patches.select(key, F.col("patch").alias("_patch")), key, "left")
     hit = F.col("_patch").isNotNull()
     cols = []
     for c in target.columns:

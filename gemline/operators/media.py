@@ -31,19 +31,33 @@ def _day_range(d: F.Column, as_of, from_days: int, to_days: int) -> F.Column:
     return d.between(F.date_sub(today, int(to_days)), F.date_sub(today, int(from_days)))
 
 
+def held_kinds(keys: Sequence[str] = MEDIA_KEYS) -> F.Column:
+    """The media keys of a stock row that hold a value, in the given order."""
+    return F.filter(F.array(*[F.when(_has_media(k), F.lit(k)) for k in keys]), lambda x: x.isNotNull())
+
+
+def _sold_within(co, as_of, from_days: int, to_days: int) -> F.Column:
+    sal = parse_yyyymmdd(bag_value("attr", "sal_dte"))
+    return ((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1) & (F.col("stock_type") == "NR")
+            & F.col("status").isin(*SOLD_STATUSES) & _day_range(sal, as_of, from_days, to_days))
+
+
+def purged_kinds(co, as_of=None, from_days: int = 0, to_days: int = 0, keys: Sequence[str] = MEDIA_KEYS) -> F.Column:
+    """``kinds`` of ``media_retention_candidates`` as a column of the stock, null for every other stone."""
+    kinds = held_kinds(keys)
+    return F.when(_sold_within(co, as_of, from_days, to_days) & (F.size(kinds) > 0), kinds)
+
+
 def media_retention_candidates(stock: DataFrame, co, as_of=None, from_days: int = 0, to_days: int = 0,
-                               keys: Sequence[str] = MEDIA_KEYS) -> DataFrame:
+                               keys: Sequence[str] = MEDIA_KEYS, also: Sequence[str] = ()) -> DataFrame:
     """Live sold single stones, sold within the day range, that still hold media.
 
     The sale date is 8-character ``yyyymmdd`` text; other text excludes the
     stone.  ``kinds`` lists the media keys holding a value, in the given order.
-    ``as_of`` None accepts any valid sale date.
+    ``as_of`` None accepts any valid sale date.  ``also`` names further stock columns to return.
     """
-    sal = parse_yyyymmdd(bag_value("attr", "sal_dte"))
-    kinds = F.filter(F.array(*[F.when(_has_media(k), F.lit(k)) for k in keys]), lambda x: x.isNotNull())
-    base = stock.filter((F.col("co_idn") == F.lit(co)) & (F.col("stt") == 1) & (F.col("stock_type") == "NR")
-                        & F.col("status").isin(*SOLD_STATUSES) & _day_range(sal, as_of, from_days, to_days))
-    return (base.select("stock_idn", bag_value("attr", "vnm").alias("vnm"), kinds.alias("kinds"))
+    base = stock.filter(_sold_within(co, as_of, from_days, to_days))
+    return (base.select("stock_idn", bag_value("attr", "vnm").alias("vnm"), held_kinds(keys).alias("kinds"), *also)
             .filter(F.size("kinds") > 0))
 
 
@@ -67,18 +81,21 @@ def media_missing(stock: DataFrame, statuses: DataFrame, co, groups: Sequence[st
     return base.join(st, "status", "left_semi")
 
 
-def media_urls(stones: DataFrame, templates: DataFrame, keys: Sequence[str] = MEDIA_KEYS) -> DataFrame:
+def media_urls(stones: DataFrame, templates: DataFrame, keys: Sequence[str] | F.Column = MEDIA_KEYS) -> DataFrame:
     """One row per stone and media kind with its expected URL and relative path.
 
+    ``keys`` names the kinds of all stones, or is a column with the list of each stone's own.
     ``templates(co_idn, kind, host, base, template)``: every ``vnm`` and then
     every ``cert_no`` in the template is replaced by the stone's values; the
     path is the URL without the base.  Kinds without a template keep null.
+    The templates, a few rows per tenant, are sent to every task, so the stones stay where they are.
     """
+    kind = keys if isinstance(keys, F.Column) else F.array(*[F.lit(k) for k in keys])
     kinds = stones.select("stock_idn", "co_idn", bag_value("attr", "vnm").alias("vnm"),
                           bag_value("attr", "certno").alias("cert_no"),
-                          F.explode(F.array(*[F.lit(k) for k in keys])).alias("kind"))
+                          F.explode(kind).alias("kind"))
     t = templates.select("co_idn", "kind", "host", "base", "template")
-    j = kinds.join(t, ["co_idn", "kind"], "left")
+    j = kinds.join(F.broadcast(t), ["co_idn", "kind"], "left")
     url = F.replace(F.replace(F.col("template"), F.lit("vnm"), F.coalesce("vnm", F.lit(""))),
                     F.lit("cert_no"), F.coalesce("cert_no", F.lit("")))
     path = F.when(F.startswith(url, F.col("base")), F.substr(url, F.length("base") + 1)).otherwise(url)

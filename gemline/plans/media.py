@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gemline.operators import media as ops
 from gemline.sources.snapshots import publish, read_snapshot
@@ -62,25 +63,34 @@ def media_audit(stock: DataFrame, statuses: DataFrame, templates: DataFrame, obj
                                                                                             "assets_found")
 
 
+def _one_row_per_stone(stock: DataFrame) -> bool:
+    return stock.groupBy("stock_idn").count().where("count > 1 OR stock_idn IS NULL").isEmpty()
+
+
+def _reset(kinds: Column) -> Column:
+    """The patch that sets the media keys in ``kinds`` to 'N'."""
+    return F.map_from_arrays(kinds, F.transform(kinds, lambda _: F.lit("N")))
+
+
 def media_purge(stock: DataFrame, templates: DataFrame, objects: DataFrame, co, as_of=None, from_days: int = 0,
                 to_days: int = 0, user: str = "MEDIA", keys=ops.MEDIA_KEYS) -> tuple[DataFrame, DataFrame]:
     """The media purge: object keys to delete for sold stones, and the stock with their media keys set to 'N'.
 
-    Only the kinds a stone still holds are purged and reset.
+    Only the kinds a stone still holds are purged and reset.  With one row per stone, each row tells what to purge and
+    the stock is not shuffled.  Where a ``stock_idn`` repeats, all its rows are purged and reset, which takes a join.
     """
-    from pyspark.sql import functions as F
-
     from gemline.operators.attributes import attr_patch
 
-    cands = ops.media_retention_candidates(stock, co, as_of, from_days, to_days, keys)
-    stones = stock.join(cands.select("stock_idn", "kinds"), "stock_idn", "left_semi")
-    urls = ops.media_urls(stones, templates, keys).join(
-        cands.select("stock_idn", F.explode("kinds").alias("kind")), ["stock_idn", "kind"], "left_semi")
-    manifest = ops.media_purge_manifest(urls, objects)
-    reset = cands.select("stock_idn", F.map_from_arrays(
-        "kinds", F.transform("kinds", lambda _: F.lit("N"))).alias("patch"))
+    stones = ops.media_retention_candidates(stock, co, as_of, from_days, to_days, keys, also=["co_idn", "attr"])
+    if _one_row_per_stone(stock):
+        patches = _reset(ops.purged_kinds(co, as_of, from_days, to_days, keys))
+    else:
+        kinds = stones.select("stock_idn", "kinds")
+        stones = stock.select("stock_idn", "co_idn", "attr").join(kinds, "stock_idn")
+        patches = kinds.select("stock_idn", _reset(F.col("kinds")).alias("patch"))
+    manifest = ops.media_purge_manifest(ops.media_urls(stones, templates, F.col("kinds")), objects)
     stamp = as_of if as_of is not None else dt.datetime.now()
-    return manifest, attr_patch(stock, reset, stamp, user)
+    return manifest, attr_patch(stock, patches, stamp, user)
 
 
 def run_media_purge(stock: DataFrame, templates: DataFrame, objects: DataFrame, co, path: str, **params) -> DataFrame:

@@ -123,6 +123,31 @@ def test_purge_lists_files_and_resets_the_stock(spark, scratch):
     assert after[1].attr == {**bag, "img": "N"} and after[1].modified_by == "MEDIA" and after[2].attr["img"] == "S1/a.jpg"
 
 
+def test_purge_leaves_the_stock_in_place(spark, capsys):
+    bag = {"vnm": "S1", "sal_dte": "20240501", "img": "S1/a.jpg"}
+    stock = spark.createDataFrame([(i, 1, 1, "NR", "MKSD", bag, None, None) for i in (1, 2)], MEDIA)
+    templates = spark.createDataFrame([(1, "img", "h", "https://h/img/", "https://h/img/vnm/a.jpg")],
+                                      "co_idn int, kind string, host string, base string, template string")
+    files = spark.createDataFrame([("h", "img/S1/a.jpg")], "host string, key string")
+    _, after = media_jobs.media_purge(stock, templates, files, 1, as_of=DAY, to_days=30)
+    after.explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Join" not in plan and "Exchange" not in plan
+    assert [r.attr["img"] for r in after.collect()] == ["N", "N"]
+
+
+def test_purge_covers_every_row_of_a_repeated_stone(spark):
+    bag = {"vnm": "S1", "sal_dte": "20240501", "img": "S1/a.jpg"}
+    rows = [(1, "MKSD", bag), (1, "MKAV", {**bag, "vnm": "S2"}), (2, "MKAV", {**bag, "vnm": "S3"}), (None, "MKSD", {**bag, "vnm": "S4"})]
+    stock = spark.createDataFrame([(i, 1, 1, "NR", status, attr, None, None) for i, status, attr in rows], MEDIA)
+    templates = spark.createDataFrame([(1, "img", "h", "https://h/img/", "https://h/img/vnm/a.jpg")],
+                                      "co_idn int, kind string, host string, base string, template string")
+    files = spark.createDataFrame([("h", f"img/S{i}/a.jpg") for i in (1, 2, 3, 4)], "host string, key string")
+    manifest, after = media_jobs.media_purge(stock, templates, files, 1, as_of=DAY, to_days=30)
+    assert {tuple(r) for r in manifest.collect()} == {(1, "h", "img/S1/a.jpg"), (1, "h", "img/S2/a.jpg")}
+    assert {r.attr["vnm"]: r.attr["img"] for r in after.collect()} == {"S1": "N", "S2": "N", "S3": "S1/a.jpg", "S4": "S1/a.jpg"}
+
+
 def test_audit_records_what_is_stored(spark):
     stock = spark.createDataFrame([(1, 1, 1, "NR", "MKAV", {"vnm": "S1", "recpt_dt": "20240509", "img": ""}, None, None),
                                    (2, 1, 1, "NR", "MKAV", {"vnm": "S2", "recpt_dt": "20240509"}, None, None)], MEDIA)
