status_dwell_times: changes are cut into slices once and no longer shuffled to pass values on

Symptom: status_dwell_times moved each stock change through a shuffle about a dozen times.
Evidence: On 600,000 changes it wrote 207 MB of shuffle data and read 272 MB. Each "last value before this row" step shuffled all rows three times, the last time only to join one value per stone, and the ranks of the stay lengths were joined back to every stay, which derived the stays three times over.
Fix: Both steps share one set of slices. Only the last group of a slice can go on in the next one, so one row per slice is broadcast instead of joining by shuffle. Ranks can be returned per distinct length with its number of stays, and totals and medians come from those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 485 s, shuffle 2.18 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 170 -> 169 MB; at 6 GB of input CPU 2441 -> 1299 s, shuffle 12.98 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.55 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 688 -> 503 MB; with hot keys, at 1 GB of input CPU 872 -> 464 s, shuffle 2.15 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 202 -> 169 MB.

@@ -103,24 +103,27 @@ def time_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def last_within(df: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str,
-                itself: bool = False) -> DataFrame:
+                itself: bool = False, sliced: bool = False) -> DataFrame:
     """Add ``name``: the last ``value`` that is not null among the rows before each row of its group in ``order``.
 
     ``itself`` counts the row's own value too.  ``order`` must be unique within a group.  Each range of rows is
-    scanned in a task of its own, and one row per range and group hands the last value on to later ranges, so
-    a group that holds a third of all rows is never in one task.
+    scanned in a task of its own, so a group that holds a third of all rows is never in one task.  Only the last
+    group of a range can go on in the next one, so one row per range hands the last value on.
+
+    ``sliced`` says that ``df`` is ``time_slices(..., [*group, *order])`` or some rows of it.  Such rows are not cut
+    again, and ``_part`` stays, so several calls share the slices.
     """
-    slices = time_slices(df.withColumn("_value", value), [*group, *order])
-    keys = ["_part", *group]
-    near = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    tails = slices.groupBy(*keys).agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_tail"))
-    tails = tails.withColumn("_tail", F.last("_tail", ignorenulls=True).over(earlier)).withColumnsRenamed(
-        {c: f"_t{c}" for c in keys})
+    slices = (df if sliced else time_slices(df, [*group, *order])).withColumn("_value", value)
+    near = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
+    place = F.struct(*group, F.col("_value").isNotNull(), *order)
+    ends = slices.groupBy("_part").agg(F.max_by(F.struct(*group, "_value"), place).alias("_end")).select("_part", "_end.*")
+    so_far = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    tails = ends.select(F.lead("_part").over(Window.orderBy("_part")).alias("_t_part"), *[F.col(c).alias(f"_t{c}") for c in group],
+                        F.last("_value", ignorenulls=True).over(so_far).alias("_tail"))
     local = slices.withColumn("_near", F.last("_value", ignorenulls=True).over(near))
-    return (local.join(tails, [F.col(c).eqNullSafe(F.col(f"_t{c}")) for c in keys])
+    return (local.join(F.broadcast(tails), [F.col(c).eqNullSafe(F.col(f"_t{c}")) for c in ["_part", *group]], "left")
             .withColumn(name, F.coalesce("_near", "_tail"))
-            .drop("_value", "_near", "_tail", "_part", *[f"_t{c}" for c in keys]))
+            .drop("_value", "_near", "_tail", "_t_part", *[f"_t{c}" for c in group], *([] if sliced else ["_part"])))
 
 
 def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "seq") -> DataFrame:
@@ -146,7 +149,7 @@ def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], n
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank",
-                nulls_last: bool = True) -> DataFrame:
+                nulls_last: bool = True, distinct: bool = False) -> DataFrame:
     """Add ``name``: SQL ``rank()`` within each group in ascending ``order``; ties share a rank.
 
     A row's rank is 1 plus the number of rows of its group with a smaller
@@ -167,12 +170,16 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name:
     local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before_w), F.lit(0)))
     slices = ranged.groupBy("_part", *group).agg(F.sum("_n").alias("_slice_n"))
     offset_w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn("_offset", F.coalesce(F.sum("_slice_n").over(offset_w), F.lit(0))).drop("_slice_n")
-    ranks = (local.join(offsets, [local[c].eqNullSafe(offsets[c]) for c in ["_part", *group]])
-             .select(*[local[c].alias(f"_k{i}") for i, c in enumerate(keys)],
-                     (F.col("_offset") + F.col("_before") + F.lit(1)).cast("int").alias(name)))
+    # ranges keep a group together, so at most one group of a slice goes on from earlier ones
+    offsets = (slices.withColumn("_offset", F.sum("_slice_n").over(offset_w)).where(F.col("_offset").isNotNull())
+               .drop("_slice_n"))
+    ranks = (local.join(F.broadcast(offsets), [local[c].eqNullSafe(offsets[c]) for c in ["_part", *group]], "left")
+             .select(*[local[c].alias(f"_k{i}") for i, c in enumerate(keys)], "_n",
+                     (F.coalesce("_offset", F.lit(0)) + F.col("_before") + F.lit(1)).cast("int").alias(name)))
+    if distinct:
+        return ranks.select(*[F.col(f"_k{i}").alias(c) for i, c in enumerate(keys)], name, F.col("_n").alias("rows"))
     cond = [df[c].eqNullSafe(ranks[f"_k{i}"]) for i, c in enumerate(keys)]
-    return df.join(ranks, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
+    return df.join(ranks.drop("_n"), cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
 
 
 def running_max_before(df: DataFrame, order: str, value: str, name: str, distinct: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gemline.operators.common import last_within, rank_within
+from gemline.operators.common import last_within, rank_within, time_slices
 from gemline.operators.sales import SALE_PROCESSES, qualifying_headers
 
 OFFERED_STATUSES = ("MKAV", "BRAV", "LB_PRI")
@@ -39,22 +39,25 @@ def status_dwell_times(changes: DataFrame) -> DataFrame:
 
     Changes count once each and in time order; changes to the status a stone already has prolong its stay.  The
     median is the smallest length that at least half of the closed stays do not exceed.  It comes from exact
-    ranks, so no task holds all lengths of a status.
+    ranks, so no task holds all lengths of a status.  The changes are cut into slices once, for all passes over them,
+    and the stays are counted per length before anything is summed or ranked.
     """
-    stone, order = ["co_idn", "pkt_code"], ["ts", "change_id"]
+    stone, order, group = ["co_idn", "pkt_code"], ["ts", "change_id"], ["co_idn", "status"]
     c = (changes.dropDuplicates(["change_id"])
          .select("change_id", "co_idn", F.trim("pkt_code", F.lit(WHITE_SPACE)).alias("pkt_code"), "status", "ts"))
-    entered = last_within(c, stone, order, F.col("status"), "before").where(~F.col("before").eqNullSafe(F.col("status")))
-    stays = last_within(entered, stone, order, F.struct("status", "ts"), "left")
+    c = time_slices(c, [*stone, *order])
+    changed = last_within(c, stone, order, F.col("status"), "before", sliced=True)
+    entered = changed.where(~F.col("before").eqNullSafe(F.col("status")))
+    stays = last_within(entered, stone, order, F.struct("status", "ts"), "left", sliced=True)
     closed = stays.where(F.col("left").isNotNull()).select(
         "co_idn", F.col("left.status").alias("status"),
         F.timestamp_diff("SECOND", F.col("left.ts"), F.col("ts")).alias("seconds"))
     is_open = (c.groupBy(*stone).agg(F.max_by("status", F.struct(*order)).alias("status"))
-               .groupBy("co_idn", "status").agg(F.count(F.lit(1)).alias("still_open")))
-    group = ["co_idn", "status"]
-    totals = closed.groupBy(*group).agg(F.count(F.lit(1)).alias("closed"), F.sum("seconds").alias("total_seconds"))
-    middle = (rank_within(closed, group, ["seconds"]).join(totals, group)
-              .where(2 * (F.col("rank") - 1) < F.col("closed")).groupBy(*group).agg(F.max("seconds").alias("median_seconds")))
-    return (totals.join(middle, group).join(is_open, group, "full")
+               .groupBy(*group).agg(F.count(F.lit(1)).alias("still_open")))
+    lengths = rank_within(closed, group, ["seconds"], distinct=True)
+    totals = lengths.groupBy(*group).agg(F.sum("rows").alias("closed"), F.sum(F.col("rows") * F.col("seconds")).alias("total_seconds"))
+    medians = (lengths.join(totals, group).where(2 * (F.col("rank") - 1) < F.col("closed"))
+               .groupBy(*group, "closed", "total_seconds").agg(F.max("seconds").alias("median_seconds")))
+    return (medians.join(is_open, group, "full")
             .fillna(0, ["closed", "still_open", "total_seconds"])
             .select(*group, "closed", "still_open", "total_seconds", "median_seconds"))

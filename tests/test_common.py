@@ -39,6 +39,13 @@ def test_rank_within_nulls_first_and_all_ties(spark):
     assert {r for i, r in got.items() if i % 3 == 0} == {1}
 
 
+def test_ranks_per_distinct_key_count_their_rows(spark):
+    df = _skewed(spark)
+    want = {(r.g, r.a, r.rk, r.n) for r in rank_within(df, ["g"], ["a"], "rk").groupBy("g", "a", "rk").agg(F.count("*").alias("n")).collect()}
+    got = [tuple(r) for r in rank_within(df, ["g"], ["a"], "rk", distinct=True).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_sequence_within_numbers_each_group_densely(spark):
     df = _skewed(spark)
     got = sequence_within(df, ["g"], ["id"]).collect()

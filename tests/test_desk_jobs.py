@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,37 @@ def test_stays_join_repeated_changes_and_stay_open_at_the_end(spark):
     assert sorted(rows_of(stock_control.status_dwell_times(changes))) == [(1, "new", 2, 0, 31, 1), (1, "sold", 0, 2, 0, None)]
 
 
+def test_stays_of_a_busy_stone_are_right_in_many_slices(spark, many_slices, scratch):
+    draw = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    rows = [{"change_id": i, "co_idn": 1, "pkt_code": "busy" if i % 3 else f"S{draw.randrange(40)}", "old_status": None,
+             "status": draw.choice(["new", "held", "sold"]), "ts": start + dt.timedelta(seconds=draw.randrange(5000))} for i in range(900)]
+    pq.write_table(pa.Table.from_pylist(rows + rows[::9]), f"{scratch}/stock_changes.parquet")
+    assert same_bag(rows_of(stock.status_dwell_times(spark, scratch)), sql_rows(scratch, stock.STATUS_DWELL_TIMES_SQL))
+
+
+def test_stays_with_missing_values(spark):
+    at = [dt.datetime(2024, 1, 1, 0, 0, s) for s in range(0, 60, 10)]
+    schema = "change_id long, co_idn int, pkt_code string, status string, ts timestamp_ntz"
+    changes = spark.createDataFrame(
+        [(1, 1, "A", "new", at[0]), (2, 1, "A", None, at[1]), (2, 1, "A", None, at[1]), (3, 1, "A", "new", at[2]),
+         (4, 1, "A", "sold", at[4]), (5, 1, None, "new", at[0]), (6, 1, None, "sold", at[3]), (7, None, "B", "new", at[1]),
+         (8, None, "B", "sold", at[2]), (9, 1, "C", "new", None), (10, 1, "C", "sold", at[5])], schema)
+    assert same_bag(rows_of(stock_control.status_dwell_times(changes)),
+                    [(1, "new", 3, 0, 40, 30), (1, "sold", 0, 3, 0, None), (None, "sold", 0, 1, 0, None)])
+    assert rows_of(stock_control.status_dwell_times(spark.createDataFrame([], schema))) == []
+
+
+def test_last_values_are_carried_on_without_shuffling_the_rows_again(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with slices too large to send to every task
+    try:
+        df = spark.range(1000).select((F.col("id") % 7).alias("g"), F.col("id").alias("i"), F.col("id").alias("v"))
+        plan = last_within(df, ["g"], ["i"], F.col("v"), "last")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_memos_are_written_once(spark, scratch):
     first = orders.approval_memos(spark, data_root("sf0.001"), scratch + "/memos").count()
     assert first and orders.approval_memos(spark, data_root("sf0.001"), scratch + "/memos").count() == first
