sales_summary_report: lines join their stones before they are summed, and only once

Symptom: sales_summary_report wrote several times more shuffle data than its tables hold.
Evidence: On 2.6 million sale lines it wrote and read 483 MB. Lines were summed per stone, salesperson and buyer before the stone join, but 1,968,968 lines gave 1,963,736 groups. Each group carries eight wide sums, and these moved twice (180 and 182 MB).
Fix: The lines themselves join the stones, and one aggregate makes all sums. The rate and the exchange rate of a line are settled before its first join, so two columns move instead of four.
Effect: at 1 GB of input CPU 911 -> 568 s, shuffle 5.03 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 822 -> 378 MB; at 6 GB of input CPU 3324 -> 2067 s, shuffle 32.71 -> 14.38 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 1011 -> 843 MB; with hot keys, at 1 GB of input CPU 783 -> 595 s, shuffle 4.27 -> 1.83 GB, spill 0.08 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 1377 -> 512 MB.

@@ -6,6 +6,8 @@ stone (``stock_m``).  The aggregates first fold the lines per tenant, stone,
 process and salesperson - a map-side combine that also collapses a stone
 sold far more often than the rest - and only then join the stone, so the
 stone join sees one row per stone and process instead of one per line.
+The sales report also needs salesperson and buyer, by which lines hardly fold,
+so there the lines join the stone first and are summed once.
 
 Money rules, all exact decimals:
 
@@ -73,11 +75,15 @@ def qualifying_headers(headers: DataFrame, process: DataFrame, co=None, start=No
 
 def header_lines(headers: DataFrame, lines: DataFrame, process: DataFrame, co=None, start=None, end=None,
                  process_names: Iterable[str] | None = None) -> DataFrame:
-    """Confirmed or issued lines of qualifying headers, one row per line (repeats kept)."""
+    """Confirmed or issued lines of qualifying headers, one row per line (repeats kept).
+
+    ``rate`` and ``fx`` are settled before the join, so that the four columns behind them need not move with the lines.
+    """
     h = qualifying_headers(headers, process, co, start, end, process_names)
     ln = lines.filter(F.col("status").isin(*OPEN_LINE_STATUSES)).select(
         "transaction_sales_idn", "stock_idn", "qty", "weight", "sal_rte", "quot", "sal_exh_rte",
-        "quot_exh_rte", bag_value("issval", "wt_diff").alias("wt_diff"))
+        "quot_exh_rte", bag_value("issval", "wt_diff").alias("wt_diff"), F.coalesce("sal_rte", "quot").alias("rate"),
+        F.nullif(F.coalesce("sal_exh_rte", "quot_exh_rte"), F.lit(0)).alias("fx"))
     return ln.join(h, "transaction_sales_idn")
 
 
@@ -108,8 +114,7 @@ def sales_lines(headers: DataFrame, lines: DataFrame, stock: DataFrame, process:
 
 def _line_measures(df: DataFrame) -> DataFrame:
     """Per-line money terms used by the different summaries."""
-    rate = F.coalesce("sal_rte", "quot")
-    fx = F.nullif(F.coalesce("sal_exh_rte", "quot_exh_rte"), F.lit(0))
+    rate, fx = F.col("rate"), F.col("fx")
     w = F.col("weight") + F.coalesce(F.col("wt_diff").try_cast(DecimalType(12, 3)), F.lit(0))
     return df.select(
         "*",
@@ -135,14 +140,15 @@ def stone_facts(headers: DataFrame, lines: DataFrame, stock: DataFrame, process:
     Folding lines before the stone join is a partial aggregation inside each
     map task: a hot stone reaches the shuffle as one row per task.
     """
-    facts = _folded_lines(header_lines(headers, lines, process, co, start, end, process_names), keys)
+    facts = _folded_lines(header_lines(headers, lines, process, co, start, end, process_names), ["co_idn", "stock_idn", "nme", *keys])
     s = eligible_stones(stock, co)
     return facts.join(s, (facts.stock_idn == s.stock_idn) & (facts.co_idn == s.s_co_idn)).drop(s.stock_idn).drop("s_co_idn")
 
 
-def _folded_lines(header_lines: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    group = [F.col("co_idn"), F.col("stock_idn"), F.col("nme"), *[F.col(k) if isinstance(k, str) else k for k in keys]]
-    return _line_measures(header_lines).groupBy(*group).agg(
+def _folded_lines(lines: DataFrame, group: Sequence[str | Column], sets: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """Sums of the line measures per ``group``, or per each of the grouping ``sets`` of its columns."""
+    measured = _line_measures(lines)
+    return (measured.groupingSets(sets, *group) if sets else measured.groupBy(*group)).agg(
         F.sum("qty").alias("qty"),
         F.sum("weight").alias("weight"),
         F.sum("w").alias("w"),
@@ -306,12 +312,13 @@ def report_cells(headers: DataFrame, lines: DataFrame, stock: DataFrame, process
     """Every figure of the sales report from one aggregate over the lines.
 
     Three grouping sets share the pass: report rows (``section``, ``label``), salespeople (``seller``) and buyers'
-    terms (``terms``).  ``part`` says which of them a row belongs to.
+    terms (``terms``).  ``part`` says which of them a row belongs to.  Lines meet their stones before any sums are
+    made: few lines share stone, salesperson and buyer, and a line is much narrower than its sums.
     """
-    folded = _folded_lines(header_lines(headers, lines, process, co, start, end, ALL_SALE_PROCESSES), ("emp_idn", "buyer_terms_idn"))
+    lines = header_lines(headers, lines, process, co, start, end, ALL_SALE_PROCESSES)
     stones = eligible_stones(stock, co).withColumnsRenamed({"stock_idn": "s_stock_idn"})
     # lines of private or unknown stones count for the buyers only
-    facts = folded.join(stones, (F.col("stock_idn") == F.col("s_stock_idn")) & (F.col("co_idn") == F.col("s_co_idn")), "left")
+    facts = lines.join(stones, (F.col("stock_idn") == F.col("s_stock_idn")) & (F.col("co_idn") == F.col("s_co_idn")), "left")
     single, parcel = F.col("stock_type").isin(*SINGLE_STONE_TYPES), F.col("stock_type").isin(*PARCEL_TYPES)
 
     def done(names: Iterable[str]) -> Column:
@@ -323,12 +330,12 @@ def report_cells(headers: DataFrame, lines: DataFrame, stock: DataFrame, process
         "section": section, "label": F.when(parcel, "Parcel").otherwise(shape_of("sh")),
         "seller": F.when(single & done(SALE_PROCESSES), F.struct(F.col("emp_idn").alias("id"))),
         "terms": F.when(done(BUYER_PROCESSES), F.struct(F.col("buyer_terms_idn").alias("id")))})
-    sets = {"row": ["section", "label"], "seller": ["seller"], "terms": ["terms"]}
     columns = ["co_idn", "section", "label", "seller", "terms"]
-    part = F.when(F.grouping("section") == 0, "row").when(F.grouping("seller") == 0, "seller").otherwise("terms")
-    sums = [F.sum(c).alias(c) for c in ("qty", "weight", "w", "w3", "v_unit", "v_exact", "v_parcel", "v_parcel_fx")]
-    cells = facts.groupingSets([["co_idn", *s] for s in sets.values()], *columns).agg(part.alias("part"), *sums)
-    return cells.where("section IS NOT NULL OR seller IS NOT NULL OR terms IS NOT NULL")
+    cells = _folded_lines(facts, columns, [["co_idn", "section", "label"], ["co_idn", "seller"], ["co_idn", "terms"]])
+    part = (F.when(F.col("section").isNotNull(), "row").when(F.col("seller").isNotNull(), "seller")
+            .when(F.col("terms").isNotNull(), "terms"))
+    return cells.select(*columns, part.alias("part"), "qty", "weight", "w", "w3", "v_unit", "v_exact", "v_parcel",
+                        "v_parcel_fx").where("part IS NOT NULL")
 
 
 def report_rows(cells: DataFrame, terms: DataFrame, tenants: DataFrame) -> DataFrame:

@@ -137,6 +137,31 @@ def test_null_buyer_counts_once(spark):
     assert ops.distinct_buyers(h, d, terms, p, 1).collect()[0]["buyers"] == 2
 
 
+def _report(spark, lines, stones, terms):
+    h, d, s, p = _tables(spark, lines, stones)
+    cells = ops.report_cells(h, d, s, p)
+    buyers = spark.createDataFrame(terms, "buyer_terms_idn bigint, nme_idn bigint")
+    return cells, rows_of(ops.report_rows(cells, buyers, p.select("co_idn").distinct()))
+
+
+def test_report_with_missing_values_and_unknown_stones(spark):
+    # two equal lines count twice, and the line of an unknown stone counts for the buyers only
+    sale = dict(process="sale", weight="1", sal="1000", fx="1")
+    lines = [sale | dict(stock=1, emp=None, terms=None), sale | dict(stock=1, emp=None, terms=None), sale | dict(stock=9, terms=2),
+             sale | dict(stock=2, sal=None, quot="3000", fx="0", terms=3), dict(process="mix_delivery", stock=3, weight="2", sal="500", fx="2")]
+    _, got = _report(spark, lines, [(1, "NR", "10"), (2, "NR", None), (3, "SMX", "10")], [(1, 1), (2, None), (3, 5), (None, 6)])
+    one, two, three = Decimal("1.000"), Decimal("2.000"), Decimal("3.000")
+    assert same_bag(got, [
+        (1, "sold", "Round", 2, two, Decimal("2.00")), (1, "sold", "Fancy", 1, one, None), (1, "sold", "Total", 3, three, Decimal("2.00")),
+        (1, "delivered", "Parcel", 1, two, Decimal("0.50")), (1, "delivered", "Total", 1, two, Decimal("0.50")),
+        (1, "employee", "none", 2, two, Decimal("2.00")), (1, "employee", "7", 1, one, None), (1, "buyers", "Buyers", 2, None, None)])
+
+
+def test_report_sums_lines_once(spark):
+    cells, _ = _report(spark, [dict(process="sale", stock=1, weight="1", sal="10")], [(1, "NR", "10")], [(1, 1)])
+    assert cells._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     root = data_root("sf0.01")
     a = rows_of(sales.sold_by_shape_daily(spark, root))
