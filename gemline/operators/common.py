status_dwell_times: carried values join by slice number, and values move once with their rows

Symptom: With a busy stone, the largest task of status_dwell_times had taken more memory than before the slices were shared.
Evidence: On 6 million changes, a fifth of them of one stone, the largest task took 118 MB instead of 106 MB. Two joins kept hash tables on tenant and stone code for a few rows, and each row carried its status twice.
Fix: There is one carried row per slice, so it joins on the slice number alone, and its tenant and stone are compared afterwards. The value is read from the row's own columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 485 s, shuffle 2.18 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 170 -> 169 MB; at 6 GB of input CPU 2441 -> 1299 s, shuffle 12.98 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.55 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 688 -> 503 MB; with hot keys, at 1 GB of input CPU 872 -> 464 s, shuffle 2.15 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 202 -> 169 MB.

@@ -113,17 +113,17 @@ def last_within(df: DataFrame, group: Sequence[str], order: Sequence[str], value
     ``sliced`` says that ``df`` is ``time_slices(..., [*group, *order])`` or some rows of it.  Such rows are not cut
     again, and ``_part`` stays, so several calls share the slices.
     """
-    slices = (df if sliced else time_slices(df, [*group, *order])).withColumn("_value", value)
+    slices = df if sliced else time_slices(df, [*group, *order])
     near = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
-    place = F.struct(*group, F.col("_value").isNotNull(), *order)
-    ends = slices.groupBy("_part").agg(F.max_by(F.struct(*group, "_value"), place).alias("_end")).select("_part", "_end.*")
-    so_far = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
-    tails = ends.select(F.lead("_part").over(Window.orderBy("_part")).alias("_t_part"), *[F.col(c).alias(f"_t{c}") for c in group],
+    local = slices.withColumn("_near", F.last(value, ignorenulls=True).over(near))
+    end = F.max_by(F.struct(F.struct(*group).alias("_group"), value.alias("_value")), F.struct(*group, value.isNotNull(), *order))
+    ends = slices.groupBy("_part").agg(end.alias("_end")).select("_part", "_end.*")
+    so_far = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    tails = ends.select(F.lead("_part").over(Window.orderBy("_part")).alias("_part"), "_group",
                         F.last("_value", ignorenulls=True).over(so_far).alias("_tail"))
-    local = slices.withColumn("_near", F.last("_value", ignorenulls=True).over(near))
-    return (local.join(F.broadcast(tails), [F.col(c).eqNullSafe(F.col(f"_t{c}")) for c in ["_part", *group]], "left")
-            .withColumn(name, F.coalesce("_near", "_tail"))
-            .drop("_value", "_near", "_tail", "_t_part", *[f"_t{c}" for c in group], *([] if sliced else ["_part"])))
+    carried = F.when(F.struct(*group).eqNullSafe(F.col("_group")), F.col("_tail"))
+    return (local.join(F.broadcast(tails), "_part", "left").withColumn(name, F.coalesce("_near", carried))
+            .drop("_near", "_group", "_tail", *([] if sliced else ["_part"])))
 
 
 def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "seq") -> DataFrame:
